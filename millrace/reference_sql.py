@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
+
+Each statement reads the tables as views under their own names.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}
