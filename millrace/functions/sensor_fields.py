@@ -35,7 +35,9 @@ TRUNCATABLE_PATTERN = r"^[+-]?\d+(\.\d*)?\z"
 # ... and sign, point, digits, which truncate to zero.
 FRACTION_ONLY_PATTERN = r"^[+-]?\.\d+\z"
 
-EPOCH = F.timestamp_seconds(F.lit(0))
+def epoch() -> Column:
+    """1970-01-01 00:00:00 UTC, the time given to readings without one."""
+    return F.timestamp_seconds(F.lit(0))
 
 
 def line_fields(line: Column) -> Column:

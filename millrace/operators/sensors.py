@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sensor_fields import (
     strict_event_time,
-    EPOCH,
+    epoch,
     average_text,
     is_java_double,
     lenient_event_time,
@@ -59,7 +59,7 @@ def with_parse_result(lines: DataFrame, value_col: str = "value") -> DataFrame:
             "NS": F.get(fields, 0),
             "SensorID": F.when(n == 1, F.lit("")).otherwise(F.get(fields, 1)),
             "Value": F.when(short, F.lit("")).otherwise(F.get(fields, 2)),
-            "Timestamp": F.when(short, EPOCH).otherwise(event_time),
+            "Timestamp": F.when(short, epoch()).otherwise(event_time),
             "reason": F.when(line.isNull(), F.lit(NULL_VALUE))
             .when((n == 0) | (n == 3), F.lit(BAD_SHAPE))
             .when((n >= 4) & event_time.isNull(), F.lit(BAD_TIME)),
