@@ -45,7 +45,7 @@ def line_fields(line: Column) -> Column:
 
     A line of only ';' gives an empty array; the empty line gives one empty field.
     """
-    stripped = F.regexp_replace(line, r";+\z", "")
+    stripped = F.rtrim(line, F.lit(";"))
     return F.when((stripped == "") & (line != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, ";", -1)
     )
@@ -59,7 +59,7 @@ def lenient_event_time(text: Column) -> Column:
     The matched prefix is extracted once and split into its seven numbers.
     """
     matched = F.regexp_extract(text, LENIENT_TIME_PATTERN, 0)
-    numbers = F.filter(F.split(matched, "[^0-9]+", -1), lambda part: part != "")
+    numbers = F.array_remove(F.split(matched, "[^0-9]+", -1), "")
     year, month, day, hour, minute, second, millis = (
         F.get(numbers, i).try_cast("long") for i in range(7)
     )
@@ -68,7 +68,9 @@ def lenient_event_time(text: Column) -> Column:
     first_of_month = F.add_months(F.make_date(year.cast("int"), F.lit(1), F.lit(1)), (month - 1).cast("int"))
     days = F.unix_date(first_of_month).cast("long") + day - 1
     micros = (((days * 24 + hour) * 60 + minute) * 60 + second) * 1_000_000 + millis * 1_000
-    return F.when(matched != "", F.timestamp_micros(micros))
+    # No CASE around this: text without a match has no numbers, so every part and the result
+    # are NULL, and a conditional branch would keep Spark from sharing the split between parts.
+    return F.timestamp_micros(micros)
 
 
 def strict_event_time(text: Column) -> Column:

@@ -34,11 +34,13 @@ ON_ERROR_MODES = ("fail", "drop")
 def _computed_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
     """Adds ``expression`` as column ``name``, evaluated once per row.
 
-    The value goes through a one-element ``explode``; Catalyst neither inlines a generated
-    column into later expressions nor pushes filters on it below the generator, so the
-    regular expressions behind it run once per row however often it is used.
+    The value is computed in an ordinary projection, where Spark shares repeated
+    subexpressions, and then passed through a one-element ``explode``. Catalyst neither
+    inlines a generated column into later expressions nor pushes a filter on it below the
+    generator, so the regular expressions behind it run once per row however often it is used.
     """
-    return df.select("*", F.explode(F.array(expression)).alias(name))
+    staged = f"{name}_computed"
+    return df.withColumn(staged, expression).select("*", F.explode(F.array(staged)).alias(name)).drop(staged)
 
 
 def with_parse_result(lines: DataFrame, value_col: str = "value") -> DataFrame:

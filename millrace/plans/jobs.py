@@ -20,7 +20,8 @@ from millrace.operators.sensors import (
     readings_as_int,
 )
 from millrace.plans import sensor_batch
-from millrace.sinks.tables import VersionedTable, copy_table, load_table, write_json_lines, write_text_lines
+from millrace.sinks.tables import VersionedTable, copy_table, write_json_lines, write_text_lines
+from millrace.sources.tables import load_table
 from millrace.sources.topics import MESSAGE_ID, TopicSource, decode_snapshot, decoded, distinct_messages, read_topic
 from millrace.streaming import sensor_jobs, topic_jobs
 from millrace.streaming.runner import UNTIL_CAUGHT_UP

@@ -25,12 +25,13 @@ from millrace.operators.sensors import (
     with_parse_result,
 )
 from millrace.sources.files import read_lines
-from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages, read_topic
+from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages, read_topic, spread_over_slots
 
 
 def _message_values(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Message identity and ``value`` decoded from UTF-8; only these columns are scanned."""
-    return read_topic(spark, source).select(*MESSAGE_ID, F.col("value").cast("string").alias("value"))
+    messages = read_topic(spark, source).select(*MESSAGE_ID, F.col("value").cast("string").alias("value"))
+    return spread_over_slots(messages)
 
 
 def topic_lines(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -107,7 +108,7 @@ def average_text_files(
     spark: SparkSession, path: str, on_error: str = "fail", observation: Observation | None = None
 ) -> DataFrame:
     """``NS, SensorID, AvgValue`` from landed text files holding one sensor line per line."""
-    return average_lines(read_lines(spark, path), on_error=on_error, observation=observation)
+    return average_lines(spread_over_slots(read_lines(spark, path)), on_error=on_error, observation=observation)
 
 
 def replay_lines(spark: SparkSession, path: str, sink, partitions: int) -> None:

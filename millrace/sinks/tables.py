@@ -71,11 +71,6 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
-def load_table(spark: SparkSession, format: str, **options: str) -> DataFrame:
-    """A stored table through its source format, with the schema the store supplies."""
-    return spark.read.format(format).options(**options).load()
-
-
 def copy_table(source: DataFrame, format: str, **options: str) -> None:
     """Copies rows into a new table; fails, leaving the target alone, if it already exists."""
     source.write.format(format).options(**options).mode("errorifexists").save()

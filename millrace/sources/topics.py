@@ -129,3 +129,16 @@ def decode_snapshot(messages: DataFrame) -> DataFrame:
         "value",
         F.unix_seconds("timestamp").alias("ts_seconds"),
     )
+
+
+def spread_over_slots(messages: DataFrame) -> DataFrame:
+    """Spreads a bounded input with fewer splits than task slots over all slots.
+
+    Parsing is CPU-bound, so a topic landed as one unsplittable file would otherwise be
+    parsed by a single task. Inputs that already have at least as many splits as the
+    cluster has slots (any large topic) are returned unchanged, without a shuffle.
+    """
+    slots = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.isStreaming or messages.rdd.getNumPartitions() >= slots:
+        return messages
+    return messages.repartition(slots)
