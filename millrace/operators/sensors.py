@@ -142,3 +142,37 @@ def event_times(lines: DataFrame, strict: bool = False, value_col: str = "value"
     parse = strict_event_time if strict else lenient_event_time
     others = [c for c in lines.columns if c != value_col]
     return with_four.select(*others, text.alias("time_text"), parse(text).alias("event_time"))
+
+
+def reject_summary(rejects: DataFrame, time_col: str = "broker_time") -> DataFrame:
+    """Malformed messages per day of ``time_col`` and reason: ``day, reason, messages``.
+
+    Name the broker time anything but ``timestamp``: Spark matches names without regard to
+    case, and parsing adds a ``Timestamp`` column.
+    """
+    return rejects.groupBy(F.to_date(time_col).alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+def lateness(readings: DataFrame, allowed: str = "20 minutes") -> DataFrame:
+    """Per sensor, how late readings reach the broker compared with their event time.
+
+    ``readings`` needs ``NS, SensorID, Timestamp`` (event time) and ``timestamp`` renamed to
+    ``broker_time``. Result: ``NS, SensorID, readings, late_readings`` (more than ``allowed``
+    behind), ``max_delay_seconds``. Readings without a time of their own are not counted.
+    """
+    delay = (F.unix_micros("broker_time") - F.unix_micros("Timestamp")) / F.lit(1_000_000.0)
+    limit = _interval_seconds(allowed)
+    timed = readings.filter(F.col("Timestamp") != epoch())
+    return timed.groupBy(*SENSOR_KEY).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(delay > limit, True)).alias("late_readings"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
+def _interval_seconds(text: str) -> float:
+    amount, unit = text.split()
+    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return float(amount) * seconds

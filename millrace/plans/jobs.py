@@ -16,8 +16,12 @@ from millrace.operators import counts, documents, snapshots, workers
 from millrace.operators.ranking import first_rows, with_position
 from millrace.operators.sensors import (
     event_times,
+    lateness,
     numeric_readings,
+    parse_sensor_lines,
     readings_as_int,
+    reject_summary,
+    sensor_line_rejects,
 )
 from millrace.plans import sensor_batch
 from millrace.sinks.tables import VersionedTable, copy_table, write_json_lines, write_text_lines
@@ -88,6 +92,22 @@ def average_sensor_topic(spark: SparkSession, tables: str, observation: Observat
     return sensor_batch.average_topic(spark, topic(tables, SENSOR_TOPIC), on_error="drop", observation=observation)
 
 
+def summarize_sensor_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Malformed sensor messages per day of broker time and reason."""
+    messages = read_topic(spark, topic(tables, SENSOR_TOPIC)).select(
+        *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value")
+    )
+    return reject_summary(sensor_line_rejects(distinct_messages(messages)))
+
+
+def sensor_reading_lateness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sensor: readings, readings later than the 20-minute watermark, largest delay."""
+    messages = read_topic(spark, topic(tables, SENSOR_TOPIC)).select(
+        *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value")
+    )
+    return lateness(parse_sensor_lines(distinct_messages(messages), on_error="drop"))
+
+
 # --- sensor streams ---------------------------------------------------------------------
 
 def stream_sensor_snapshots(spark: SparkSession, tables: str) -> DataFrame:

@@ -189,3 +189,24 @@ SELECT path, doc->>'$._id' AS id, doc->>'$.FirstName' AS firstName, doc->>'$.Las
 FROM c WHERE reason IS NULL"""
 
 WORKER_DOCUMENT_REJECTS_SQL = f"WITH {_WORKER_DOCS} SELECT path, reason FROM c WHERE reason IS NOT NULL"
+
+SENSOR_REJECTS_PER_DAY_SQL = f"""WITH
+    m AS (SELECT DISTINCT topic, "partition", "offset", timestamp, decode(value) AS line FROM sensor_topic),
+    f AS (SELECT *, CASE WHEN line IS NULL THEN NULL
+                         WHEN regexp_replace(line, ';+$', '') = '' AND line <> '' THEN []::VARCHAR[]
+                         ELSE string_split(regexp_replace(line, ';+$', ''), ';') END AS fields
+          FROM m),
+    t AS (SELECT *, len(fields) AS n, fields[4] AS tt FROM f),
+    r AS (SELECT *, CASE WHEN line IS NULL THEN 'null_value'
+                         WHEN n = 0 OR n = 3 THEN 'bad_shape'
+                         WHEN n >= 4 AND ({_lenient('tt')}) IS NULL THEN 'bad_time' END AS reason FROM t)
+SELECT CAST(timestamp AS DATE) AS day, reason, count(*) AS messages FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+SENSOR_LATENESS_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED},
+    b AS (SELECT DISTINCT topic, "partition", "offset", timestamp AS broker_time FROM sensor_topic),
+    d AS (SELECT NS, SensorID, (epoch_us(broker_time) - epoch_us(Timestamp)) / 1000000.0 AS delay
+          FROM readings JOIN b USING (topic, "partition", "offset")
+          WHERE Timestamp <> TIMESTAMP '1970-01-01 00:00:00')
+SELECT NS, SensorID, count(*) AS readings, count(*) FILTER (WHERE delay > 1200) AS late_readings,
+       max(delay) AS max_delay_seconds
+FROM d GROUP BY NS, SensorID"""
