@@ -26,7 +26,15 @@ from millrace.operators.sensors import (
 from millrace.plans import sensor_batch
 from millrace.sinks.tables import VersionedTable, copy_table, write_json_lines, write_text_lines
 from millrace.sources.tables import load_table
-from millrace.sources.topics import MESSAGE_ID, TopicSource, decode_snapshot, decoded, distinct_messages, read_topic
+from millrace.sources.topics import (
+    MESSAGE_ID,
+    TopicSource,
+    decode_snapshot,
+    decoded,
+    distinct_messages,
+    read_partition,
+    read_topic,
+)
 from millrace.streaming import sensor_jobs, topic_jobs
 from millrace.streaming.runner import UNTIL_CAUGHT_UP
 from millrace.workspace import fresh_folder
@@ -171,7 +179,7 @@ def decode_topics(spark: SparkSession, tables: str) -> DataFrame:
 
 def replay_partition(spark: SparkSession, tables: str, partition: int = 0) -> DataFrame:
     """One partition of the label topic from its first offset, ranked by offset."""
-    messages = read_topic(spark, topic(tables, LABEL_TOPIC)).filter(F.col("partition") == partition)
+    messages = read_partition(spark, topic(tables, LABEL_TOPIC), partition)
     rows = decoded(distinct_messages(messages.select("partition", "offset", "key", "value", "topic"))).drop("topic")
     ranked = with_position(rows, ["offset"])
     return ranked.select(F.col("position").cast("long"), "partition", "offset", "key", "value")

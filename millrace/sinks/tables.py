@@ -29,14 +29,13 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
 
+    def _numbers(self) -> list[int]:
+        """Numbers of every version folder, complete or left behind by a failed write."""
+        return sorted(int(m.group(1)) for m in map(_VERSION.match, list_children(self.spark, self.root)) if m)
+
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
-        found = []
-        for name in list_children(self.spark, self.root):
-            match = _VERSION.match(name)
-            if match and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                found.append(int(match.group(1)))
-        return sorted(found)
+        return [n for n in self._numbers() if path_exists(self.spark, f"{self._folder(n)}/_SUCCESS")]
 
     def latest_version(self) -> int | None:
         versions = self.versions()
@@ -53,10 +52,11 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> int:
         """Writes ``df`` as the next version and returns its number.
 
-        The write fails rather than replace a folder that is already there.
+        The number follows every existing folder, so a version left incomplete by a failed
+        write is skipped rather than reused; the write fails rather than replace a folder.
         """
-        latest = self.latest_version()
-        version = 0 if latest is None else latest + 1
+        numbers = self._numbers()
+        version = numbers[-1] + 1 if numbers else 0
         df.write.format(self.format).mode("errorifexists").save(self._folder(version))
         return version
 

@@ -8,6 +8,7 @@ message; :func:`distinct_messages` keeps one per ``(topic, partition, offset)``.
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass, field
 
@@ -86,6 +87,19 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
     return spark.read.format(source.format).options(**source.options).load(source.path)
 
 
+def read_partition(spark: SparkSession, source: TopicSource, partition: int) -> DataFrame:
+    """All messages of one partition, from its first offset, ignoring any saved position.
+
+    On a broker the partition is assigned directly, so no other partition is fetched; on a
+    landed topic the partition filter reaches the file scan.
+    """
+    if source.format == "kafka":
+        reader = spark.read.format("kafka").options(**source.options)
+        reader = reader.option("assign", json.dumps({source.topic: [partition]}))
+        return reader.option("startingOffsets", "earliest").option("endingOffsets", "latest").load()
+    return read_topic(spark, source).filter(F.col("partition") == partition)
+
+
 def stream_topic(spark: SparkSession, source: TopicSource, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream from the earliest offsets."""
     if source.format == "kafka":

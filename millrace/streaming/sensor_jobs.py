@@ -21,6 +21,7 @@ Sinks, one per job:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +51,40 @@ def _micros(stamp: dt.datetime) -> int:
     return int(stamp.timestamp() * 1_000_000)
 
 
-def start_snapshot_stream(spark: SparkSession, source: TopicSource, snapshots: str, checkpoint: str,
+def jdbc_snapshot_writer(url: str, table: str, properties: dict[str, str] | None = None,
+                         batch_size: int = 10_000) -> Callable[[DataFrame, int], None]:
+    """A snapshot writer that appends each batch to a relational table over JDBC.
+
+    Rows are sent in batches of ``batch_size`` per statement from every task, with the
+    batch id as a column so readers can find the latest snapshot and drop replays (a JDBC
+    append is at-least-once: a batch replayed after a crash is appended again).
+    """
+    def write(snapshot: DataFrame, batch_id: int) -> None:
+        rows = snapshot.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties or {})
+
+    return write
+
+
+def start_snapshot_stream(spark: SparkSession, source: TopicSource, snapshots: str | None, checkpoint: str,
                           run_ts: dt.datetime, on_error: str = "drop", trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None):
-    """Runs the flagship job: every trigger appends all current averages, stamped ``run_ts``."""
+                          max_files_per_trigger: int | None = None,
+                          write_snapshot: Callable[[DataFrame, int], None] | None = None):
+    """Runs the flagship job: every trigger appends all current averages, stamped ``run_ts``.
+
+    By default each batch becomes the folder ``<snapshots>/run_ts=<stamp>/batch_id=<n>``;
+    ``write_snapshot`` (for example :func:`jdbc_snapshot_writer`) sends the stamped snapshot of
+    each batch elsewhere instead. A failed write fails the batch and stops the query.
+    """
     stamp = F.lit(run_ts).cast("timestamp")
-    run_folder = f"{snapshots.rstrip('/')}/run_ts={_micros(run_ts)}"
+    run_folder = f"{(snapshots or '').rstrip('/')}/run_ts={_micros(run_ts)}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        averages_as_snapshot(batch, stamp).write.mode("overwrite").parquet(f"{run_folder}/batch_id={batch_id}")
+        snapshot = averages_as_snapshot(batch, stamp)
+        if write_snapshot is not None:
+            write_snapshot(snapshot, batch_id)
+        else:
+            snapshot.write.mode("overwrite").parquet(f"{run_folder}/batch_id={batch_id}")
 
     averages = running_averages(spark, source, on_error, max_files_per_trigger)
     writer = averages.writeStream.outputMode("complete").foreachBatch(publish)

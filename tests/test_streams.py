@@ -96,3 +96,28 @@ def test_word_count_upsert_keeps_other_rows(spark):
     topic_jobs.start_word_count_upsert_stream(spark, TopicSource.landed(f"{folder}/*/*.parquet"), table,
                                               fresh_folder(spark, "cp"), trigger=UNTIL_CAUGHT_UP)
     assert sorted(tuple(r) for r in table.read().collect()) == sorted([("test", 3), ("Test", 1), ("old", None)])
+
+
+def test_custom_snapshot_writer_gets_stamped_batches(spark):
+    folder = fresh_folder(spark, "writer-topic")
+    land(spark, folder, "b0", [(0, 0, "n1;s;10;2019-03-25 12:00:00.000"), (0, 1, "n1;s;21.5;2019-03-25 12:00:00.000")])
+    seen = []
+    sensor_jobs.start_snapshot_stream(
+        spark, TopicSource.landed(f"{folder}/*/*.parquet"), None, fresh_folder(spark, "cp"), RUN,
+        trigger=UNTIL_CAUGHT_UP, write_snapshot=lambda df, batch_id: seen.append((batch_id, [tuple(r) for r in df.collect()])),
+    )
+    assert seen == [(0, [("n1", "s", "15.5", RUN.replace(tzinfo=None))])]
+
+
+def test_failed_snapshot_write_fails_the_query(spark):
+    """A JDBC target that cannot be reached must stop the stream, not skip the batch."""
+    import pytest
+
+    folder = fresh_folder(spark, "failing-topic")
+    land(spark, folder, "b0", [(0, 0, "n1;s;10;2019-03-25 12:00:00.000")])
+    write = sensor_jobs.jdbc_snapshot_writer("jdbc:nowhere://db/plant", "opcdata")
+    with pytest.raises(Exception, match="(?i)driver"):
+        sensor_jobs.start_snapshot_stream(
+            spark, TopicSource.landed(f"{folder}/*/*.parquet"), None, fresh_folder(spark, "cp"), RUN,
+            trigger=UNTIL_CAUGHT_UP, write_snapshot=write,
+        )

@@ -39,3 +39,14 @@ def test_copy_refuses_existing_target(spark):
     with pytest.raises(Exception):
         copy_table(source.limit(1), "parquet", path=target)
     assert load_table(spark, "parquet", path=target).count() == source.count()
+
+
+def test_incomplete_version_is_skipped(spark):
+    root = fresh_folder(spark, "versions")
+    table = VersionedTable(spark, root)
+    table.commit(spark.createDataFrame([(1,)], "a int"))
+    # A folder without a success marker, as a write that died half-way leaves it.
+    spark.createDataFrame([(9,)], "a int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/v=00000001")
+    assert table.versions() == [0]
+    assert table.commit(spark.createDataFrame([(2,)], "a int")) == 2
+    assert [r.a for r in table.read().collect()] == [2]
