@@ -115,8 +115,7 @@ def _merge(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
 
 def _report(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     summary, seen = _combined(batches, k)
-    slack = (seen - int(summary.sum())) // (k + 1)
-    yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.to_numpy(dtype="int64") + slack})
+    yield estimates(summary, seen, k)
 
 
 def frequent_word_counts(values: DataFrame, min_share: float = 0.001, value_col: str = "value",
@@ -130,10 +129,30 @@ def frequent_word_counts(values: DataFrame, min_share: float = 0.001, value_col:
     in a tree, ``fan_in`` per task, so no task holds more than fan_in * k words.
     """
     k = int(1 / min_share)
-    tokens = words(values, value_col, pattern, stop_words)
-    level = tokens.mapInPandas(partial(_summarize, k=k), _SUMMARY_SCHEMA)
+    level = partial_summaries(words(values, value_col, pattern, stop_words), k)
     parts = level.rdd.getNumPartitions()
     while parts > 1:
         parts = -(-parts // fan_in)
         level = level.repartition(parts).mapInPandas(partial(_merge, k=k), _SUMMARY_SCHEMA)
     return level.mapInPandas(partial(_report, k=k), "word string, count long")
+
+
+def partial_summaries(words_df: DataFrame, k: int) -> DataFrame:
+    """One Misra-Gries summary per task: at most k ``word, n`` rows plus a row with ``seen``.
+
+    Works on bounded tables and streams alike (``mapInPandas`` is stateless).
+    """
+    return words_df.select("word").mapInPandas(partial(_summarize, k=k), _SUMMARY_SCHEMA)
+
+
+def merge_into(summary: pd.Series, seen: int, batches: Iterator[pd.DataFrame], k: int) -> tuple[pd.Series, int]:
+    """Merges summary rows (as made by :func:`partial_summaries`) into an existing summary."""
+    more, more_seen = _combined(batches, k)
+    combined = pd.concat([summary, more]).groupby(level=0).sum()
+    return _merge_summary(combined, k), seen + more_seen
+
+
+def estimates(summary: pd.Series, seen: int, k: int) -> pd.DataFrame:
+    """``word, count`` upper estimates: counter plus the bound on what the merges removed."""
+    slack = (seen - int(summary.sum())) // (k + 1)
+    return pd.DataFrame({"word": summary.index.astype(str), "count": summary.to_numpy(dtype="int64") + slack})

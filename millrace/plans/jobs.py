@@ -235,9 +235,19 @@ def count_words(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def count_frequent_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Frequent-word estimates over the bounded topic (tree of Misra-Gries summaries)."""
     return counts.frequent_word_counts(label_values(spark, tables).select("value"))
 
 
+def stream_frequent_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Frequent-word estimates kept as bounded streaming state; returns the estimates after the topic."""
+    root = fresh_folder(spark, "frequent-words")
+    topic_jobs.start_frequent_word_stream(
+        spark, topic(tables, LABEL_TOPIC), root, fresh_folder(spark, "frequent-words-checkpoint"), trigger=UNTIL_CAUGHT_UP
+    )
+    return VersionedTable(spark, root).read()
+
+
 def stream_word_counts_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Publishes changed word counts to an output topic; returns its last message per word."""
     from millrace.sinks.topics import TopicSink

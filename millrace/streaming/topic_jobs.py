@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import NON_WORD_PATTERN, STOP_WORDS
-from millrace.operators.counts import ANIMAL_LABELS, label_table, words
+from millrace.operators.counts import ANIMAL_LABELS, estimates, label_table, merge_into, partial_summaries, words
 from millrace.sinks.tables import VersionedTable
 from millrace.sinks.topics import TopicSink, publish
 from millrace.sources.topics import MESSAGE_ID, TopicSource, decoded, distinct_messages, stream_topic
@@ -159,3 +159,46 @@ def delivered(spark: SparkSession, deliveries: str, consumer: str) -> DataFrame:
     if not list_children(spark, target):
         return spark.createDataFrame([], "topic string, partition int, offset bigint, key string, value string, timestamp timestamp")
     return spark.read.parquet(target).drop("batch_id")
+
+
+_STATE_SCHEMA = "words array<string>, counts array<long>, seen long"
+
+
+def start_frequent_word_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
+                               min_share: float = 0.001, trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None):
+    """Keeps estimated counts of every word that may reach ``min_share`` of all words, in bounded state.
+
+    Each task of a micro-batch reduces its words to a Misra-Gries summary of
+    k = floor(1/min_share) counters; the summaries are merged into one running summary kept
+    as streaming state (k counters, whatever the vocabulary). After every batch the
+    estimates (true count <= estimate <= true count + min_share * words so far) are stored
+    as a new version of ``table_root``.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    k = int(1 / min_share)
+    values = decoded_stream(spark, source, max_files_per_trigger).select("value")
+    summaries = partial_summaries(words(values, "value"), k).withColumn("_all", F.lit(0))
+
+    def merge(key, batches, state):
+        if state.exists:
+            kept_words, kept_counts, seen = state.get
+            summary = pd.Series(list(kept_counts), index=list(kept_words), dtype="int64")
+        else:
+            summary, seen = pd.Series(dtype="int64"), 0
+        summary, seen = merge_into(summary, seen, batches, k)
+        state.update((list(summary.index.astype(str)), [int(c) for c in summary.to_numpy()], int(seen)))
+        yield estimates(summary, seen, k)
+
+    table = VersionedTable(spark, table_root)
+    running = summaries.groupBy("_all").applyInPandasWithState(
+        merge, COUNT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch)
+
+    writer = running.writeStream.outputMode("update").foreachBatch(store)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)

@@ -57,3 +57,29 @@ def test_frequent_words_merge_tree(spark):
             assert word in got
     for word, e in got.items():
         assert exact[word] <= e <= exact[word] + 0.01 * total
+
+
+def test_frequent_words_stream_keeps_the_bound(spark):
+    import os
+
+    from millrace.sinks.tables import VersionedTable
+    from millrace.sources.topics import TopicSource
+    from millrace.streaming.runner import UNTIL_CAUGHT_UP
+    from millrace.streaming.topic_jobs import start_frequent_word_stream
+    from millrace.workspace import fresh_folder
+
+    folder = fresh_folder(spark, "split-labels")
+    spark.read.parquet(f"{data_dir('sf0.01')}/label_topic.parquet").repartitionByRange(4, "timestamp").write.parquet(folder)
+    root = fresh_folder(spark, "frequent")
+    start_frequent_word_stream(spark, TopicSource.landed(folder), root, fresh_folder(spark, "cp"),
+                               min_share=0.001, trigger=UNTIL_CAUGHT_UP, max_files_per_trigger=1)
+    table = VersionedTable(spark, root)
+    assert len(table.versions()) == 4
+    got = {r.word: r["count"] for r in table.read().collect()}
+    exact = {r.word: r["count"] for r in jobs.count_words(spark, data_dir("sf0.01")).collect()}
+    total = sum(exact.values())
+    for word, c in exact.items():
+        if c >= 0.001 * total:
+            assert word in got
+    for word, e in got.items():
+        assert exact[word] <= e <= exact[word] + 0.001 * total
