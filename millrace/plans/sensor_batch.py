@@ -30,13 +30,19 @@ from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages,
 
 def _message_values(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Message identity and ``value`` decoded from UTF-8; only these columns are scanned."""
-    messages = read_topic(spark, source).select(*MESSAGE_ID, F.col("value").cast("string").alias("value"))
-    return spread_over_slots(messages)
+    return read_topic(spark, source).select(*MESSAGE_ID, F.col("value").cast("string").alias("value"))
 
 
 def topic_lines(spark: SparkSession, source: TopicSource) -> DataFrame:
-    """The distinct messages of a topic with their decoded ``value``."""
-    return distinct_messages(_message_values(spark, source), source)
+    """The distinct messages of a topic with their decoded ``value``.
+
+    The de-duplication shuffles on the message, so everything parsed from these lines runs
+    in all tasks even when the topic was landed as a single file.
+    """
+    messages = _message_values(spark, source)
+    if not source.may_hold_copies:
+        return spread_over_slots(messages)
+    return distinct_messages(messages, source)
 
 
 def topic_readings(spark: SparkSession, source: TopicSource, on_error: str = "fail") -> DataFrame:
@@ -70,6 +76,11 @@ def average_lines(
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
+    if identity and lines.isStreaming:
+        # The streaming de-duplication shuffles on the identity anyway; doing it on the raw
+        # lines first lets the parse run after that shuffle, in every task of the batch.
+        lines = lines.dropDuplicates(list(identity))
+        identity = ()
     parsed = with_parse_result(lines)
     reason = F.col("reason")
     usable = reason.isNull() & is_java_double(F.col("Value"))
@@ -79,7 +90,7 @@ def average_lines(
     )
     if identity:
         # Copies of a message are exact, so their parsed rows are equal too.
-        rows = rows.dropDuplicates(list(identity)) if rows.isStreaming else rows.distinct()
+        rows = rows.distinct()
     if observation is not None:
         rows = rows.observe(observation, F.count(reason).alias("malformed"))
     if on_error == "drop":
@@ -100,6 +111,12 @@ def average_topic(
 ) -> DataFrame:
     """``NS, SensorID, AvgValue`` over every distinct message of the topic."""
     messages = _message_values(spark, source)
+    slots = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < slots:
+        # Few input splits: de-duplicate the raw messages first; that shuffle also spreads
+        # the parse over every task.
+        return average_lines(topic_lines(spark, source), on_error=on_error, observation=observation)
+    # Many splits: parse where the data is read and shuffle only the narrow numeric rows.
     identity = MESSAGE_ID if source.may_hold_copies else ()
     return average_lines(messages, on_error=on_error, identity=identity, observation=observation)
 
