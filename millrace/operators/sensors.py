@@ -145,12 +145,13 @@ def event_times(lines: DataFrame, strict: bool = False, value_col: str = "value"
 
 
 def reject_summary(rejects: DataFrame, time_col: str = "broker_time") -> DataFrame:
-    """Malformed messages per day of ``time_col`` and reason: ``day, reason, messages``.
+    """Malformed messages per UTC day of ``time_col`` and reason: ``day, reason, messages``.
 
     Name the broker time anything but ``timestamp``: Spark matches names without regard to
     case, and parsing adds a ``Timestamp`` column.
     """
-    return rejects.groupBy(F.to_date(time_col).alias("day"), "reason").agg(
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(time_col) / F.lit(86_400)).cast("int"))
+    return rejects.groupBy(utc_day.alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("messages")
     )
 
