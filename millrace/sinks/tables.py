@@ -38,8 +38,11 @@ class VersionedTable:
         return [n for n in self._numbers() if path_exists(self.spark, f"{self._folder(n)}/_SUCCESS")]
 
     def latest_version(self) -> int | None:
-        versions = self.versions()
-        return versions[-1] if versions else None
+        """The newest complete version: one listing, then checks from the newest folder down."""
+        for number in reversed(self._numbers()):
+            if path_exists(self.spark, f"{self._folder(number)}/_SUCCESS"):
+                return number
+        return None
 
     def read(self, version: int | None = None) -> DataFrame:
         """A complete version, the latest by default."""

@@ -47,6 +47,12 @@ class TopicSource:
     security settings, ``topic`` is subscribed. Any other format reads a landed export at
     ``path`` with the broker's columns. ``may_hold_copies`` says whether the same message can
     appear twice (true for landed exports, false for a broker).
+
+    ``dedupe_horizon`` (for example ``"1 day"``) bounds the state a stream keeps to drop
+    copies: identities are forgotten once broker time has moved that far past them. Copies
+    share their broker time, so they are still caught; but a message whose file lands more
+    than the horizon behind the newest broker time seen is taken for late and dropped.
+    Without it the stream remembers every identity it has seen.
     """
 
     path: str | None = None
@@ -54,6 +60,7 @@ class TopicSource:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     may_hold_copies: bool = True
+    dedupe_horizon: str | None = None
 
     @staticmethod
     def kafka(bootstrap_servers: str, topic: str, **options: str) -> "TopicSource":
@@ -61,8 +68,8 @@ class TopicSource:
         return TopicSource(topic=topic, format="kafka", options=opts, may_hold_copies=False)
 
     @staticmethod
-    def landed(path: str) -> "TopicSource":
-        return TopicSource(path=path)
+    def landed(path: str, dedupe_horizon: str | None = None) -> "TopicSource":
+        return TopicSource(path=path, dedupe_horizon=dedupe_horizon)
 
 
 def _kafka_reader(reader, source: TopicSource, bounded: bool):
@@ -110,7 +117,7 @@ def stream_topic(spark: SparkSession, source: TopicSource, max_files_per_trigger
     return reader.load(_streamable_path(source.path))
 
 
-def distinct_messages(messages: DataFrame, source: TopicSource | None = None) -> DataFrame:
+def distinct_messages(messages: DataFrame, source: TopicSource | None = None, time_col: str = "timestamp") -> DataFrame:
     """One row per message identity ``(topic, partition, offset)``.
 
     Copies in a landed export are exact, so on a bounded table a plain ``distinct`` over
@@ -122,6 +129,9 @@ def distinct_messages(messages: DataFrame, source: TopicSource | None = None) ->
     if source is not None and not source.may_hold_copies:
         return messages
     if messages.isStreaming:
+        if source is not None and source.dedupe_horizon:
+            bounded = messages.withWatermark(time_col, source.dedupe_horizon)
+            return bounded.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
         return messages.dropDuplicates(list(MESSAGE_ID))
     return messages.distinct()
 

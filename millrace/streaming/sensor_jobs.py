@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from millrace.operators.sensors import SENSOR_KEY, averages_as_snapshot
 from millrace.plans.sensor_batch import average_lines
 from millrace.sinks.tables import VersionedTable
-from millrace.sources.topics import MESSAGE_ID, TopicSource, stream_topic
+from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages, stream_topic
 from millrace.streaming.runner import EVERY_FIVE_SECONDS, start
 
 WATERMARK = "20 minutes"
@@ -40,11 +40,15 @@ def running_averages(spark: SparkSession, source: TopicSource, on_error: str = "
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming ``NS, SensorID, AvgValue`` aggregate over the topic."""
     messages = stream_topic(spark, source, max_files_per_trigger).select(
-        *MESSAGE_ID, F.col("value").cast("string").alias("value")
+        *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value")
     )
-    identity = MESSAGE_ID if source.may_hold_copies else ()
-    return average_lines(messages, on_error=on_error, identity=identity, observation="sensor_lines",
-                         watermark=WATERMARK)
+    # Copies are dropped here, on the raw lines: the de-duplication shuffles on the message
+    # identity, so the parse after it runs in every task of the batch.
+    lines = distinct_messages(messages, source, time_col="broker_time").drop("broker_time")
+    # Spark allows one watermark per stream. With a de-duplication horizon that is the
+    # broker-time one; the event-time watermark evicts nothing here, so it is left out then.
+    watermark = None if source.may_hold_copies and source.dedupe_horizon else WATERMARK
+    return average_lines(lines, on_error=on_error, observation="sensor_lines", watermark=watermark)
 
 
 def _micros(stamp: dt.datetime) -> int:

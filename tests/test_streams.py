@@ -121,3 +121,23 @@ def test_failed_snapshot_write_fails_the_query(spark):
             spark, TopicSource.landed(f"{folder}/*/*.parquet"), None, fresh_folder(spark, "cp"), RUN,
             trigger=UNTIL_CAUGHT_UP, write_snapshot=write,
         )
+
+
+def test_bounded_dedupe_state_gives_the_same_averages(spark):
+    """Files land in broker-time order, one per trigger; copies inside them count once."""
+    tables = data_dir("sf0.001")
+    topic_rows = spark.read.parquet(f"{tables}/sensor_topic.parquet")
+    cuts = topic_rows.select(F.percentile_approx("timestamp", [0.33, 0.66]).alias("c")).first().c
+    folder = fresh_folder(spark, "horizon-topic")
+    source = TopicSource.landed(f"{folder}/*/*.parquet", dedupe_horizon="1 day")
+    root, checkpoint = fresh_folder(spark, "keyed"), fresh_folder(spark, "cp")
+    bounds = [None, *cuts, None]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        part = topic_rows
+        if lo is not None:
+            part = part.filter(F.col("timestamp") >= F.lit(lo))
+        if hi is not None:
+            part = part.filter(F.col("timestamp") < F.lit(hi))
+        part.write.parquet(f"{folder}/part{i}")
+        sensor_jobs.start_keyed_average_stream(spark, source, root, checkpoint, trigger=UNTIL_CAUGHT_UP)
+    assert_same_rows(spark_rows(VersionedTable(spark, root).read()), spark_rows(jobs.average_sensor_topic(spark, tables)))
