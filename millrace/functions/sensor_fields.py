@@ -1,10 +1,10 @@
 """Column expressions for ``NS;SensorID;Value;Time`` sensor lines.
 
-The plant's original consumer parsed each line with Java's ``String.split``, read the time
-with a lenient ``SimpleDateFormat`` and tested values with ``Double.parseDouble``. These
-expressions reproduce those rules with Spark's built-in functions, so they stay inside
-whole-stage code generation and never throw on dirty input, whatever order Catalyst
-evaluates them in.
+Sensor lines follow Java conventions: fields as ``String.split`` cuts them (trailing empty
+fields dropped), times as a lenient ``SimpleDateFormat`` reads them, numbers as
+``Double.parseDouble`` accepts them. These expressions state those rules with Spark's
+built-in functions, so they stay inside whole-stage code generation and never throw on
+dirty input, whatever order Catalyst evaluates them in.
 """
 
 from __future__ import annotations
