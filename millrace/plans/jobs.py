@@ -193,9 +193,18 @@ def export_message_lines(spark: SparkSession, tables: str) -> DataFrame:
     lines = rows.select(
         *MESSAGE_ID, message_line(F.col("topic"), F.col("partition"), F.col("offset"), F.col("key"), F.col("value")).alias("line")
     )
-    folder = fresh_folder(spark, "message-lines")
-    write_text_lines(lines, folder)
-    return lines
+    return _export_lines(spark, lines, "message-lines")
+
+
+def _export_lines(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    """Writes the ``line`` column as text files and returns the rows, computing them once.
+
+    The rows are checkpointed to the shared folder first; the text export and the returned
+    rows both read that copy.
+    """
+    kept = lines.checkpoint(eager=True)
+    write_text_lines(kept, fresh_folder(spark, name))
+    return kept
 
 
 def console_label_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -375,9 +384,7 @@ def worker_full_names(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_worker_lines(spark: SparkSession, tables: str, spaced: bool = True) -> DataFrame:
-    lines = workers.record_lines(_workers(spark, tables), spaced)
-    write_text_lines(lines, fresh_folder(spark, "worker-lines"))
-    return lines
+    return _export_lines(spark, workers.record_lines(_workers(spark, tables), spaced), "worker-lines")
 
 
 def worker_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -403,8 +410,9 @@ def worker_document_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def rename_worker_documents(spark: SparkSession, tables: str, first_name: str = "Test") -> DataFrame:
     edited = documents.with_first_name(documents.read_worker_documents(table(spark, tables, "worker_files")), first_name)
-    write_text_lines(edited.select(F.col("json").alias("line")), fresh_folder(spark, "worker-documents"))
-    return edited
+    kept = edited.checkpoint(eager=True)
+    write_text_lines(kept.select(F.col("json").alias("line")), fresh_folder(spark, "worker-documents"))
+    return kept
 
 
 def workers_as_json(spark: SparkSession, tables: str) -> DataFrame:
