@@ -25,7 +25,7 @@ from millrace.operators.sensors import (
 )
 from millrace.plans import sensor_batch
 from millrace.sinks.tables import VersionedTable, copy_table, write_json_lines, write_text_lines
-from millrace.sources.tables import load_table
+from millrace.sources.tables import load_table, register_table_view
 from millrace.sources.topics import (
     MESSAGE_ID,
     TopicSource,
@@ -294,7 +294,8 @@ def scan_word_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lookup_word_sql(spark: SparkSession, tables: str, word: str = "test", view: str = "wordcount") -> DataFrame:
-    scan_word_table(spark, tables).createOrReplaceTempView(view)
+    """Registers the word table as a view and selects one word with parameterized SQL."""
+    register_table_view(spark, view, "parquet", path=table_path(tables, "word_counts"))
     return spark.sql(f"SELECT * FROM {view} WHERE word = :word", args={"word": word})
 
 

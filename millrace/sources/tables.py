@@ -47,3 +47,16 @@ def load_table(spark: SparkSession, format: str, **options: str) -> DataFrame:
     connector supports it.
     """
     return spark.read.format(format).options(**options).load()
+
+
+def register_table_view(spark: SparkSession, view: str, format: str, **options: str) -> DataFrame:
+    """Makes a stored table visible to SQL as a temporary view, declared in SQL, and returns it.
+
+    Equivalent to ``CREATE TEMPORARY VIEW view USING format OPTIONS (...)``: the store supplies
+    the schema, and filters in later SQL reach the source where it supports pushdown.
+    """
+    if not view.replace("_", "").isalnum():
+        raise ValueError(f"not a plain view name: {view!r}")
+    settings = ", ".join(f"{key} {_literal(str(value))}" for key, value in options.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING {format} OPTIONS ({settings})")
+    return spark.table(view)
