@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of tables and store its result.
 
-    spark-submit --py-files millrace.zip -m millrace list
-    spark-submit --py-files millrace.zip -m millrace run count_labels /data/tables /data/out/labels
+    spark-submit --py-files millrace.zip millrace/__main__.py list
+    spark-submit --py-files millrace.zip millrace/__main__.py run count_labels /data/tables /data/out/labels
 
 ``run`` writes the job's result as Parquet into a new folder (it refuses an existing one).
 Jobs keep their own working files under ``spark.checkpoint.dir``, which must be set.
