@@ -2,12 +2,14 @@
 
 Everything a job writes for itself goes under the folder the cluster names in
 ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder), which every executor can
-reach. A job never invents a machine-local folder: when neither setting exists it stops
-with an error that says which setting to give.
+reach. On a cluster a job never invents a machine-local folder: when neither setting exists
+it stops with an error that says which setting to give. In local mode driver and executors
+share one machine, so a new temporary folder there serves when nothing is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="run-")
     if not configured:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
