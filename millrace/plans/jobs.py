@@ -96,8 +96,9 @@ def integer_sensor_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def average_sensor_topic(spark: SparkSession, tables: str, observation: Observation | None = None) -> DataFrame:
     """Per-sensor averages over the whole topic; the malformed count goes to ``observation``."""
-    observation = observation or Observation("sensor_lines")
-    return sensor_batch.average_topic(spark, topic(tables, SENSOR_TOPIC), on_error="drop", observation=observation)
+    return sensor_batch.average_topic(spark, topic(tables, SENSOR_TOPIC), on_error="drop",
+                                      observation=observation or Observation("sensor_lines"),
+                                      report="malformed sensor topic lines skipped")
 
 
 def summarize_sensor_rejects(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,8 @@ shuffle carries only what the average needs.
 
 from __future__ import annotations
 
+import logging
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +47,22 @@ def topic_lines(spark: SparkSession, source: TopicSource) -> DataFrame:
     return distinct_messages(messages, source)
 
 
+LOG = logging.getLogger("millrace")
+
+
+def report_when_done(observation: Observation, what: str) -> Observation:
+    """Logs the metrics of an attached ``observation`` once the job that fills them has run.
+
+    Call it after ``DataFrame.observe``. The metrics arrive with the job's first action, so
+    the wait happens off the caller's thread; nothing is computed twice.
+    """
+    def wait_and_log() -> None:
+        LOG.info("%s: %s", what, observation.get)
+
+    threading.Thread(target=wait_and_log, name=f"report-{what}", daemon=True).start()
+    return observation
+
+
 def topic_readings(spark: SparkSession, source: TopicSource, on_error: str = "fail") -> DataFrame:
     """One typed reading per well-formed message: identity plus ``NS, SensorID, Value, Timestamp``."""
     return parse_sensor_lines(topic_lines(spark, source), on_error=on_error)
@@ -66,12 +84,14 @@ def average_lines(
     identity: Sequence[str] = (),
     observation: Observation | str | None = None,
     watermark: str | None = None,
+    report: str | None = None,
 ) -> DataFrame:
     """Per-sensor averages of sensor lines (a text ``value`` column).
 
     ``identity`` names the columns that identify a message; copies sharing it count once.
     ``observation`` receives ``malformed``, the number of distinct malformed lines, without
-    a second pass over the data. ``watermark`` declares an event-time watermark on the
+    a second pass over the data; with ``report`` it is also logged under that label once the
+    job has run. ``watermark`` declares an event-time watermark on the
     readings; the average is not keyed by time, so it drops nothing.
     """
     if on_error not in ON_ERROR_MODES:
@@ -93,6 +113,8 @@ def average_lines(
         rows = rows.distinct()
     if observation is not None:
         rows = rows.observe(observation, F.count(reason).alias("malformed"))
+        if report and isinstance(observation, Observation):
+            report_when_done(observation, report)
     if on_error == "drop":
         rows = rows.filter(reason.isNull())
     else:
@@ -108,6 +130,7 @@ def average_topic(
     source: TopicSource,
     on_error: str = "fail",
     observation: Observation | None = None,
+    report: str | None = None,
 ) -> DataFrame:
     """``NS, SensorID, AvgValue`` over every distinct message of the topic."""
     messages = _message_values(spark, source)
@@ -115,17 +138,19 @@ def average_topic(
     if messages.rdd.getNumPartitions() < slots:
         # Few input splits: de-duplicate the raw messages first; that shuffle also spreads
         # the parse over every task.
-        return average_lines(topic_lines(spark, source), on_error=on_error, observation=observation)
+        return average_lines(topic_lines(spark, source), on_error=on_error, observation=observation, report=report)
     # Many splits: parse where the data is read and shuffle only the narrow numeric rows.
     identity = MESSAGE_ID if source.may_hold_copies else ()
-    return average_lines(messages, on_error=on_error, identity=identity, observation=observation)
+    return average_lines(messages, on_error=on_error, identity=identity, observation=observation, report=report)
 
 
 def average_text_files(
-    spark: SparkSession, path: str, on_error: str = "fail", observation: Observation | None = None
+    spark: SparkSession, path: str, on_error: str = "fail", observation: Observation | None = None,
+    report: str | None = None,
 ) -> DataFrame:
     """``NS, SensorID, AvgValue`` from landed text files holding one sensor line per line."""
-    return average_lines(spread_over_slots(read_lines(spark, path)), on_error=on_error, observation=observation)
+    lines = spread_over_slots(read_lines(spark, path))
+    return average_lines(lines, on_error=on_error, observation=observation, report=report)
 
 
 def replay_lines(spark: SparkSession, path: str, sink, partitions: int) -> None:

@@ -95,3 +95,17 @@ def test_partition_filter_reaches_scan(spark):
     messages = spark.read.parquet(f"{data_dir('sf0.001')}/label_topic.parquet").filter(F.col("partition") == 0)
     assert "PushedFilters: [IsNotNull(partition), EqualTo(partition,0)]" in messages._jdf.queryExecution().executedPlan().toString()
     assert replay_partition(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_malformed_count_is_logged(spark, caplog):
+    import logging
+    import time
+
+    caplog.set_level(logging.INFO, logger="millrace")
+    average_lines(lines_df(spark), on_error="drop", identity=("id",), observation=Observation("logged"),
+                  report="test lines").collect()
+    for _ in range(50):
+        if any("'malformed': 4" in r.getMessage() for r in caplog.records):
+            break
+        time.sleep(0.1)
+    assert any("test lines" in r.getMessage() and "'malformed': 4" in r.getMessage() for r in caplog.records)
