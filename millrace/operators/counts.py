@@ -133,7 +133,7 @@ def frequent_word_counts(values: DataFrame, min_share: float = 0.001, value_col:
     parts = level.rdd.getNumPartitions()
     while parts > 1:
         parts = -(-parts // fan_in)
-        level = level.repartition(parts).mapInPandas(partial(_merge, k=k), _SUMMARY_SCHEMA)
+        level = merged_summaries(level, k, parts)
     return level.mapInPandas(partial(_report, k=k), "word string, count long")
 
 
@@ -145,6 +145,11 @@ def partial_summaries(words_df: DataFrame, k: int) -> DataFrame:
     return words_df.select("word").mapInPandas(partial(_summarize, k=k), _SUMMARY_SCHEMA)
 
 
+def merged_summaries(summaries: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Merges summaries into at most ``tasks`` summaries (one per task); stream-safe."""
+    return summaries.repartition(tasks).mapInPandas(partial(_merge, k=k), _SUMMARY_SCHEMA)
+
+
 def merge_into(summary: pd.Series, seen: int, batches: Iterator[pd.DataFrame], k: int) -> tuple[pd.Series, int]:
     """Merges summary rows (as made by :func:`partial_summaries`) into an existing summary."""
     more, more_seen = _combined(batches, k)

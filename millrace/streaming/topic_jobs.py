@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import NON_WORD_PATTERN, STOP_WORDS
-from millrace.operators.counts import ANIMAL_LABELS, estimates, label_table, merge_into, partial_summaries, words
+from millrace.operators.counts import (
+    ANIMAL_LABELS,
+    estimates,
+    label_table,
+    merge_into,
+    merged_summaries,
+    partial_summaries,
+    words,
+)
 from millrace.sinks.tables import VersionedTable
 from millrace.sinks.topics import TopicSink, publish
 from millrace.sources.topics import MESSAGE_ID, TopicSource, decoded, distinct_messages, stream_topic
@@ -165,13 +173,14 @@ _STATE_SCHEMA = "words array<string>, counts array<long>, seen long"
 
 
 def start_frequent_word_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
-                               min_share: float = 0.001, trigger: dict | None = None,
+                               min_share: float = 0.001, merge_tasks: int = 16, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None):
     """Keeps estimated counts of every word that may reach ``min_share`` of all words, in bounded state.
 
     Each task of a micro-batch reduces its words to a Misra-Gries summary of
-    k = floor(1/min_share) counters; the summaries are merged into one running summary kept
-    as streaming state (k counters, whatever the vocabulary). After every batch the
+    k = floor(1/min_share) counters; ``merge_tasks`` tasks merge those, and their summaries
+    (at most merge_tasks * k rows) are merged into one running summary kept as streaming
+    state (k counters, whatever the vocabulary or the number of tasks). After every batch the
     estimates (true count <= estimate <= true count + min_share * words so far) are stored
     as a new version of ``table_root``.
     """
@@ -180,7 +189,8 @@ def start_frequent_word_stream(spark: SparkSession, source: TopicSource, table_r
 
     k = int(1 / min_share)
     values = decoded_stream(spark, source, max_files_per_trigger).select("value")
-    summaries = partial_summaries(words(values, "value"), k).withColumn("_all", F.lit(0))
+    per_task = partial_summaries(words(values, "value"), k)
+    summaries = merged_summaries(per_task, k, merge_tasks).withColumn("_all", F.lit(0))
 
     def merge(key, batches, state):
         if state.exists:
