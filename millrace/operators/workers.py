@@ -109,17 +109,20 @@ def insert_rows(workers: DataFrame, changes: DataFrame, key: str = KEY) -> tuple
     """Adds the insert rows whose key is new and unique in the set; returns (table, rejects).
 
     Rejects carry ``change_id, op, ID, reason`` with reason 'key_exists' or 'repeated_key'.
+    Decisions are made per key (a partial aggregation, so a key repeated many times costs
+    one row); only the reject listing goes back to the individual change rows.
     """
     inserts = _of_op(changes, INSERT)
-    counts = inserts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     existing = workers.select(key, F.lit(True).alias("_exists"))
-    judged = inserts.join(counts, key).join(existing, key, "left")
+    judged = _key_counts(inserts, key).join(existing, key, "left")
     accepted = judged.filter((F.col("_n") == 1) & F.col("_exists").isNull())
-    rejects = judged.filter((F.col("_n") > 1) | F.col("_exists").isNotNull()).select(
-        "change_id", "op", key,
-        F.when(F.col("_exists").isNotNull(), F.lit(KEY_EXISTS)).otherwise(F.lit(REPEATED_KEY)).alias("reason"),
+    refused = judged.filter((F.col("_n") > 1) | F.col("_exists").isNotNull()).select(
+        key, F.when(F.col("_exists").isNotNull(), F.lit(KEY_EXISTS)).otherwise(F.lit(REPEATED_KEY)).alias("reason")
+    )
+    rejects = inserts.join(refused, key).select("change_id", "op", key, "reason")
+    table = workers.select(*WORKER_COLUMNS).unionByName(
+        accepted.select(key, *[F.col("_values")[c].alias(c) for c in VALUE_COLUMNS])
     )
-    table = workers.select(*WORKER_COLUMNS).unionByName(accepted.select(*WORKER_COLUMNS))
     return table, rejects
 
 

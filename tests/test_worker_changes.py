@@ -99,3 +99,16 @@ def test_mapper_round_trip(spark):
     assert ("W99", "First", "Last", 2) in {tuple(r) for r in renamed.collect()}
     deleted = workers.delete_rows(renamed, spark.createDataFrame([(3, "delete", "W99", None, None, None, when)], CHANGES))
     assert {r.ID for r in deleted.collect()} == {"W1"}
+
+
+def test_insert_rejects_existing_and_repeated_keys(spark):
+    table = spark.createDataFrame([("W1", "John", "Brown", 1)], SCHEMA)
+    when = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    changes = spark.createDataFrame(
+        [(1, "insert", "W1", "x", "y", 1, when), (2, "insert", "W2", "a", None, None, when),
+         (3, "insert", "W3", "b", "c", 2, when), (4, "insert", "W3", "d", "e", 3, when),
+         (5, "update", "W4", "u", "v", 4, when)], CHANGES)
+    result, rejects = workers.insert_rows(table, changes)
+    assert sorted(tuple(r) for r in result.collect()) == [("W1", "John", "Brown", 1), ("W2", "a", None, None)]
+    assert sorted(tuple(r) for r in rejects.collect()) == [
+        (1, "insert", "W1", "key_exists"), (3, "insert", "W3", "repeated_key"), (4, "insert", "W3", "repeated_key")]
