@@ -24,8 +24,9 @@ def available_jobs() -> dict[str, object]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "tables"]:
+        params = list(inspect.signature(fn).parameters.values())
+        needs_more = any(p.default is inspect.Parameter.empty for p in params[2:])
+        if [p.name for p in params[:2]] == ["spark", "tables"] and not needs_more:
             found[name] = fn
     return found
 

@@ -44,14 +44,17 @@ LABEL_TOPIC = "label_topic"
 
 
 def table_path(tables: str, name: str) -> str:
+    """The file of table ``name`` in the folder."""
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Table ``name`` of the folder as a DataFrame."""
     return spark.read.parquet(table_path(tables, name))
 
 
 def topic(tables: str, name: str) -> TopicSource:
+    """The landed topic ``name`` of the folder as a topic source."""
     return TopicSource.landed(table_path(tables, name))
 
 
@@ -153,6 +156,7 @@ def stream_sensor_averages_csv(spark: SparkSession, tables: str) -> DataFrame:
 # --- snapshot history -------------------------------------------------------------------
 
 def latest_sensor_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sensor's most recently published value from the snapshot history."""
     return snapshots.latest_snapshot(table(spark, tables, "sensor_snapshots"))
 
 
@@ -164,6 +168,7 @@ def dedupe_sensor_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sensor_snapshot_per_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sensor's final published value per run, with the number of batches it appeared in."""
     return snapshots.final_per_run(table(spark, tables, "sensor_snapshots"))
 
 
@@ -220,15 +225,18 @@ def console_label_stream(spark: SparkSession, tables: str) -> DataFrame:
 # --- counts -----------------------------------------------------------------------------
 
 def label_values(spark: SparkSession, tables: str) -> DataFrame:
+    """The distinct messages of the label topic with their decoded value."""
     messages = read_topic(spark, topic(tables, LABEL_TOPIC)).select(*MESSAGE_ID, F.col("value").cast("string").alias("value"))
     return distinct_messages(messages)
 
 
 def count_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """How many label messages equal each of the six animal labels, zeros included."""
     return counts.label_counts(label_values(spark, tables))
 
 
 def count_labels_streaming(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs the label-count stream over the topic and returns the six counts it stored last."""
     root = fresh_folder(spark, "label-counts")
     topic_jobs.start_label_count_stream(
         spark, topic(tables, LABEL_TOPIC), root, fresh_folder(spark, "label-counts-checkpoint"), trigger=UNTIL_CAUGHT_UP
@@ -237,10 +245,12 @@ def count_labels_streaming(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tokenize_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per lower-cased word of every label message, with its position."""
     return counts.tokenize(label_values(spark, tables))
 
 
 def count_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts over all label messages, 'the' left out."""
     return counts.word_counts(label_values(spark, tables).select("value"))
 
 
@@ -271,6 +281,7 @@ def stream_word_counts_to_topic(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_word_counts_to_view(spark: SparkSession, tables: str, view: str = "word_counts_live") -> DataFrame:
+    """Runs the word-count stream behind a temporary view and queries the view."""
     topic_jobs.start_word_count_view_stream(
         spark, topic(tables, LABEL_TOPIC), view, fresh_folder(spark, "word-count-view"),
         fresh_folder(spark, "word-count-view-checkpoint"), trigger=UNTIL_CAUGHT_UP,
@@ -301,16 +312,19 @@ def lookup_word_sql(spark: SparkSession, tables: str, word: str = "test", view:
 
 
 def word_counts_only(spark: SparkSession, tables: str) -> DataFrame:
+    """The counts column of the word table, nothing else read."""
     return scan_word_table(spark, tables).select(F.col("counts").cast("int"))
 
 
 def copy_word_table(spark: SparkSession, tables: str, target: str = "wordcountcopy") -> DataFrame:
+    """Copies the word table to a new table (refusing an existing one) and reads the copy."""
     path = f"{fresh_folder(spark, 'tables')}/{target}"
     copy_table(scan_word_table(spark, tables), "parquet", path=path)
     return load_table(spark, "parquet", path=path)
 
 
 def word_table_head(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
+    """The first rows of the word table in word order, with positions."""
     return first_rows(scan_word_table(spark, tables).select("word", "counts"), ["word"], n)
 
 
@@ -331,86 +345,104 @@ def _store_version(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def insert_workers(spark: SparkSession, tables: str) -> DataFrame:
+    """Adds accepted inserts of the change set; stores rejects and the new table version."""
     table_next, rejects = workers.insert_rows(_workers(spark, tables), _changes(spark, tables))
     _store_version(spark, "worker-insert-rejects", rejects)
     return _store_version(spark, "workers", table_next)
 
 
 def update_workers(spark: SparkSession, tables: str) -> DataFrame:
+    """Applies updates of keys named once; stores rejected keys and the new table version."""
     table_next, rejects = workers.update_rows(_workers(spark, tables), _changes(spark, tables))
     _store_version(spark, "worker-update-rejects", rejects)
     return _store_version(spark, "workers", table_next)
 
 
 def delete_workers(spark: SparkSession, tables: str) -> DataFrame:
+    """Removes workers named by delete rows; stores the new table version."""
     return _store_version(spark, "workers", workers.delete_rows(_workers(spark, tables), _changes(spark, tables)))
 
 
 def apply_worker_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Applies the whole change log in order; stores rejects and the new table version."""
     table_next, rejects = workers.apply_change_log(_workers(spark, tables), _changes(spark, tables))
     _store_version(spark, "worker-change-rejects", rejects)
     return _store_version(spark, "workers", table_next)
 
 
 def worker_change_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """The changes of the log that cannot be applied, with the reason."""
     return workers.apply_change_log(_workers(spark, tables), _changes(spark, tables))[1]
 
 
 def find_workers_by_changed_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """The workers whose key appears anywhere in the change log."""
     return workers.find_by_keys(_workers(spark, tables), _changes(spark, tables))
 
 
 def find_workers_by_last_name(spark: SparkSession, tables: str, name: str = "Morvek") -> DataFrame:
+    """Workers whose last name equals the given name exactly."""
     return workers.find_by_value(_workers(spark, tables), "LastName", name)
 
 
 def find_workers_by_last_name_ignore_case(spark: SparkSession, tables: str, name: str = "Morvek") -> DataFrame:
+    """Workers whose last name equals the given name, ignoring case."""
     return workers.find_by_value_ignore_case(_workers(spark, tables), "LastName", name)
 
 
 def search_workers(spark: SparkSession, tables: str, pattern: str = "brand%") -> DataFrame:
+    """Workers whose last name matches a LIKE pattern, ignoring case, ranked by last name."""
     found = workers.find_by_pattern(_workers(spark, tables), pattern)
     return found.select(F.col("position").cast("int"), *workers.WORKER_COLUMNS)
 
 
 def list_workers(spark: SparkSession, tables: str) -> DataFrame:
+    """All workers with their position in key order."""
     return workers.list_ordered(_workers(spark, tables))
 
 
 def first_workers(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
+    """The first workers in key order, with positions."""
     return workers.head(_workers(spark, tables), n)
 
 
 def worker_full_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Each worker's full name."""
     return workers.with_full_name(_workers(spark, tables))
 
 
 def export_worker_lines(spark: SparkSession, tables: str, spaced: bool = True) -> DataFrame:
+    """Writes workers as pipe-separated text lines and returns the lines."""
     return _export_lines(spark, workers.record_lines(_workers(spark, tables), spaced), "worker-lines")
 
 
 def worker_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The worker table bound by position to the typed record, missing department as 0."""
     return workers.as_records(table(spark, tables, "workers"))
 
 
 def scan_workers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every row of the worker table."""
     return _workers(spark, tables)
 
 
 # --- documents --------------------------------------------------------------------------
 
 def read_worker_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed rows of the valid worker documents; invalid ones are stored aside."""
     files = table(spark, tables, "worker_files")
     _store_version(spark, "worker-document-rejects", documents.worker_document_rejects(files))
     return documents.read_worker_documents(files)
 
 
 def worker_document_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Stores and returns the worker documents that are not valid, with the reason."""
     return _store_version(spark, "worker-document-rejects",
                           documents.worker_document_rejects(table(spark, tables, "worker_files")))
 
 
 def rename_worker_documents(spark: SparkSession, tables: str, first_name: str = "Test") -> DataFrame:
+    """Valid worker documents with a new first name, written to a folder and returned."""
     edited = documents.with_first_name(documents.read_worker_documents(table(spark, tables, "worker_files")), first_name)
     kept = edited.checkpoint(eager=True)
     write_text_lines(kept.select(F.col("json").alias("line")), fresh_folder(spark, "worker-documents"))
@@ -418,24 +450,29 @@ def rename_worker_documents(spark: SparkSession, tables: str, first_name: str =
 
 
 def workers_as_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Each worker as a compact JSON document."""
     return documents.workers_as_json(_workers(spark, tables))
 
 
 def workers_as_pretty_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Each worker as an indented JSON document."""
     return documents.workers_as_json(_workers(spark, tables), pretty=True)
 
 
 def write_worker_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes workers as JSON Lines to a new folder and reads them back."""
     folder = fresh_folder(spark, "worker-json")
     write_json_lines(documents.workers_as_document_rows(_workers(spark, tables)), folder)
     return spark.read.schema("_id string, FirstName string, LastName string").json(folder)
 
 
 def read_project_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed rows of the valid project documents; invalid ones are stored aside."""
     files = table(spark, tables, "project_files")
     _store_version(spark, "project-document-rejects", documents.project_document_rejects(files))
     return documents.read_project_documents(files)
 
 
 def flatten_project_workers(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per listed project worker, projects without workers kept."""
     return documents.project_workers(documents.read_project_documents(table(spark, tables, "project_files")))
