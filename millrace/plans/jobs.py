@@ -106,18 +106,20 @@ def average_sensor_topic(spark: SparkSession, tables: str, observation: Observat
 
 def summarize_sensor_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Malformed sensor messages per day of broker time and reason."""
-    messages = read_topic(spark, topic(tables, SENSOR_TOPIC)).select(
+    source = topic(tables, SENSOR_TOPIC)
+    messages = read_topic(spark, source).select(
         *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value")
     )
-    return reject_summary(sensor_line_rejects(distinct_messages(messages)))
+    return reject_summary(sensor_line_rejects(distinct_messages(messages, source)))
 
 
 def sensor_reading_lateness(spark: SparkSession, tables: str) -> DataFrame:
     """Per sensor: readings, readings later than the 20-minute watermark, largest delay."""
-    messages = read_topic(spark, topic(tables, SENSOR_TOPIC)).select(
+    source = topic(tables, SENSOR_TOPIC)
+    messages = read_topic(spark, source).select(
         *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value")
     )
-    return lateness(parse_sensor_lines(distinct_messages(messages), on_error="drop"))
+    return lateness(parse_sensor_lines(distinct_messages(messages, source), on_error="drop"))
 
 
 # --- sensor streams ---------------------------------------------------------------------
@@ -176,17 +178,16 @@ def sensor_snapshot_per_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_topics(spark: SparkSession, tables: str) -> DataFrame:
     """Both topics read whole and decoded: text key and value, broker time in epoch seconds."""
-    decoded_topics = [
-        decode_snapshot(distinct_messages(read_topic(spark, topic(tables, name))))
-        for name in (SENSOR_TOPIC, LABEL_TOPIC)
-    ]
+    sources = [topic(tables, name) for name in (SENSOR_TOPIC, LABEL_TOPIC)]
+    decoded_topics = [decode_snapshot(distinct_messages(read_topic(spark, s), s)) for s in sources]
     return decoded_topics[0].unionByName(decoded_topics[1])
 
 
 def replay_partition(spark: SparkSession, tables: str, partition: int = 0) -> DataFrame:
     """One partition of the label topic from its first offset, ranked by offset."""
-    messages = read_partition(spark, topic(tables, LABEL_TOPIC), partition)
-    rows = decoded(distinct_messages(messages.select("partition", "offset", "key", "value", "topic"))).drop("topic")
+    source = topic(tables, LABEL_TOPIC)
+    messages = read_partition(spark, source, partition).select("partition", "offset", "key", "value", "topic")
+    rows = decoded(distinct_messages(messages, source)).drop("topic")
     ranked = with_position(rows, ["offset"])
     return ranked.select(F.col("position").cast("long"), "partition", "offset", "key", "value")
 
@@ -195,7 +196,8 @@ def export_message_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Writes each label-topic message as a readable line to text files; returns the lines."""
     from millrace.functions.text import message_line
 
-    rows = decoded(distinct_messages(read_topic(spark, topic(tables, LABEL_TOPIC)).select(*MESSAGE_ID, "key", "value")))
+    source = topic(tables, LABEL_TOPIC)
+    rows = decoded(distinct_messages(read_topic(spark, source).select(*MESSAGE_ID, "key", "value"), source))
     lines = rows.select(
         *MESSAGE_ID, message_line(F.col("topic"), F.col("partition"), F.col("offset"), F.col("key"), F.col("value")).alias("line")
     )
@@ -226,8 +228,9 @@ def console_label_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def label_values(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct messages of the label topic with their decoded value."""
-    messages = read_topic(spark, topic(tables, LABEL_TOPIC)).select(*MESSAGE_ID, F.col("value").cast("string").alias("value"))
-    return distinct_messages(messages)
+    source = topic(tables, LABEL_TOPIC)
+    messages = read_topic(spark, source).select(*MESSAGE_ID, F.col("value").cast("string").alias("value"))
+    return distinct_messages(messages, source)
 
 
 def count_labels(spark: SparkSession, tables: str) -> DataFrame:
