@@ -1,10 +1,11 @@
 """The sensor averaging job over a bounded topic or landed text files.
 
-Plan shape (see ``explain``): scan of ``value`` and the message identity only, parse and
-number test in one code-generated stage, a partial de-duplication, one exchange on the
-message identity, then a partial average and a small exchange on ``(NS, SensorID)``.
-Lines that are well formed but not numeric are dropped before the first exchange, so the
-shuffle carries only what the average needs.
+Plan shape (see ``explain``) for a topic with many input splits: a scan of ``value`` and the
+message identity only; parse and number test in one code-generated stage where the data is
+read; well-formed but non-numeric lines dropped there; a hash de-duplication of the narrow
+numeric rows (one exchange on the message); a partial average and a small exchange on
+``(NS, SensorID)``. For an input with fewer splits than task slots the raw messages are
+de-duplicated first instead, so that exchange also spreads the CPU-bound parse.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ from millrace.operators.sensors import (
     with_parse_result,
 )
 from millrace.sources.files import read_lines
+from millrace.sinks.topics import TopicSink, publish
 from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages, read_topic, spread_over_slots
 
+LOG = logging.getLogger("millrace")
+
 
 def _message_values(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Message identity and ``value`` decoded from UTF-8; only these columns are scanned."""
@@ -47,9 +51,6 @@ def topic_lines(spark: SparkSession, source: TopicSource) -> DataFrame:
     return distinct_messages(messages, source)
 
 
-LOG = logging.getLogger("millrace")
-
-
 def report_when_done(observation: Observation, what: str) -> Observation:
     """Logs the metrics of an attached ``observation`` once the job that fills them has run.
 
@@ -153,13 +154,11 @@ def average_text_files(
     return average_lines(lines, on_error=on_error, observation=observation, report=report)
 
 
-def replay_lines(spark: SparkSession, path: str, sink, partitions: int) -> None:
+def replay_lines(spark: SparkSession, path: str, sink: TopicSink, partitions: int) -> None:
     """Publishes every line of the text files at ``path`` as one message without a key.
 
     Lines are not interpreted. Spark reads the files in order of their splits and each
     topic partition receives a run of consecutive lines, so file order holds per partition.
     """
-    from millrace.sinks.topics import publish
-
     lines = read_lines(spark, path).select(F.lit(None).cast("string").alias("key"), "value")
     publish(lines, sink, partitions)
