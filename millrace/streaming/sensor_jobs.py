@@ -52,7 +52,10 @@ def running_averages(spark: SparkSession, source: TopicSource, on_error: str = "
 
 
 def _micros(stamp: dt.datetime) -> int:
-    return int(stamp.timestamp() * 1_000_000)
+    """Whole microseconds since 1970 UTC; a stamp without a zone is taken as UTC."""
+    if stamp.tzinfo is None:
+        stamp = stamp.replace(tzinfo=dt.timezone.utc)
+    return (stamp - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
 def jdbc_snapshot_writer(url: str, table: str, properties: dict[str, str] | None = None,
