@@ -51,11 +51,14 @@ def running_averages(spark: SparkSession, source: TopicSource, on_error: str = "
     return average_lines(lines, on_error=on_error, observation="sensor_lines", watermark=watermark)
 
 
+def _utc(stamp: dt.datetime) -> dt.datetime:
+    """The stamp with its zone; a stamp without one is taken as UTC."""
+    return stamp if stamp.tzinfo is not None else stamp.replace(tzinfo=dt.timezone.utc)
+
+
 def _micros(stamp: dt.datetime) -> int:
-    """Whole microseconds since 1970 UTC; a stamp without a zone is taken as UTC."""
-    if stamp.tzinfo is None:
-        stamp = stamp.replace(tzinfo=dt.timezone.utc)
-    return (stamp - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    """Whole microseconds since 1970 UTC."""
+    return (_utc(stamp) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
 def jdbc_snapshot_writer(url: str, table: str, properties: dict[str, str] | None = None,
@@ -83,7 +86,7 @@ def start_snapshot_stream(spark: SparkSession, source: TopicSource, snapshots: s
     ``write_snapshot`` (for example :func:`jdbc_snapshot_writer`) sends the stamped snapshot of
     each batch elsewhere instead. A failed write fails the batch and stops the query.
     """
-    stamp = F.lit(run_ts).cast("timestamp")
+    stamp = F.lit(_utc(run_ts)).cast("timestamp")
     run_folder = f"{(snapshots or '').rstrip('/')}/run_ts={_micros(run_ts)}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
