@@ -141,3 +141,23 @@ def test_bounded_dedupe_state_gives_the_same_averages(spark):
         part.write.parquet(f"{folder}/part{i}")
         sensor_jobs.start_keyed_average_stream(spark, source, root, checkpoint, trigger=UNTIL_CAUGHT_UP)
     assert_same_rows(spark_rows(VersionedTable(spark, root).read()), spark_rows(jobs.average_sensor_topic(spark, tables)))
+
+
+def test_word_count_topic_survives_restart(spark):
+    from millrace.sinks.topics import TopicSink
+
+    folder = fresh_folder(spark, "restart-topic")
+    source = TopicSource.landed(f"{folder}/*/*.parquet")
+    out, checkpoint = fresh_folder(spark, "counts-topic"), fresh_folder(spark, "cp")
+    sink = TopicSink.landed(out, "wordcounts")
+    land(spark, folder, "b0", [(0, 0, "Ape ape the"), (0, 1, "Lion")])
+    topic_jobs.start_word_count_topic_stream(spark, source, sink, checkpoint, trigger=UNTIL_CAUGHT_UP)
+    land(spark, folder, "b1", [(0, 1, "Lion"), (0, 2, "ape Tiger")])
+    topic_jobs.start_word_count_topic_stream(spark, source, sink, checkpoint, trigger=UNTIL_CAUGHT_UP)
+    latest = {r.key: r.value for r in topic_jobs.latest_per_key(spark.read.parquet(out)).collect()}
+    assert latest == {"ape": "3", "lion": "1", "tiger": "1"}
+    stored = spark.read.parquet(out).collect()
+    by_partition = {}
+    for r in stored:
+        by_partition.setdefault(r.partition, []).append(r.offset)
+    assert all(sorted(v) == list(range(len(v))) for v in by_partition.values())
