@@ -142,7 +142,10 @@ def stream_sensor_averages_keyed(spark: SparkSession, tables: str) -> DataFrame:
         spark, topic(tables, SENSOR_TOPIC), root, fresh_folder(spark, "sensor-averages-checkpoint"),
         trigger=UNTIL_CAUGHT_UP,
     )
-    return VersionedTable(spark, root).read()
+    table = VersionedTable(spark, root)
+    if table.latest_version() is None:  # an empty topic produced no batch
+        return spark.createDataFrame([], sensor_jobs.AVERAGE_SCHEMA)
+    return table.read()
 
 
 def stream_sensor_averages_csv(spark: SparkSession, tables: str) -> DataFrame:

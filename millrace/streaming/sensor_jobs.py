@@ -123,12 +123,13 @@ def start_keyed_average_stream(spark: SparkSession, source: TopicSource, table_r
     carry absolute averages, so a replayed batch writes the same table again.
     """
     table = VersionedTable(spark, table_root)
-    if table.latest_version() is None:
-        table.commit(spark.createDataFrame([], AVERAGE_SCHEMA))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
         changed = batch.select(*SENSOR_KEY, "AvgValue")
+        if table.latest_version() is None:
+            table.commit(changed)
+            return
+        current = table.read()
         table.commit(current.join(changed.select(*SENSOR_KEY), list(SENSOR_KEY), "left_anti").unionByName(changed))
 
     averages = running_averages(spark, source, on_error, max_files_per_trigger)
