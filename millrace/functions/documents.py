@@ -17,10 +17,17 @@ _TEXT_OR_NULL = ("STRING", "VOID")
 
 
 def parsed_document(text: Column) -> Column:
-    """The text as a VARIANT when it is exactly one JSON object; NULL otherwise."""
+    """The text as a VARIANT when it is exactly one JSON object; NULL otherwise.
+
+    Spark's JSON parser stops after the first value, so ``{...}{...}`` would parse as its
+    first object. The text is therefore parsed inside ``[ ]``: one object gives an array of
+    exactly one element, two objects are not valid JSON there.
+    """
     trimmed = F.trim(text, F.lit(" \t\r\n"))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(text))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    elements = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(looks_like_object & (F.size(elements) == 1), F.get(elements, 0))
 
 
 def is_json_object(document: Column) -> Column:

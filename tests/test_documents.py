@@ -15,6 +15,8 @@ FILES = [
     ("e.json", '{\n\t"_id": "W4",\n\t"FirstName": '),
     ("f.json", '[1, 2]'),
     ("g.json", '{"_id":5,"FirstName":"X","LastName":"Y"}'),
+    ("h.json", '{"_id":"W5"}\n{"_id":"W6"}'),
+    ("i.json", '{"_id":"W7"}, {"_id":"W8"}'),
 ]
 
 
@@ -29,7 +31,8 @@ def test_valid_documents_are_typed(spark):
 
 def test_invalid_documents_are_set_aside(spark):
     got = {r.path: r.reason for r in documents.worker_document_rejects(files(spark)).collect()}
-    assert got == {"d.json": "unknown_field", "e.json": "malformed", "f.json": "malformed", "g.json": "malformed"}
+    assert got == {"d.json": "unknown_field", "e.json": "malformed", "f.json": "malformed", "g.json": "malformed",
+                   "h.json": "malformed", "i.json": "malformed"}
 
 
 def test_only_first_name_changes(spark):
