@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import full_name, joined_fields
@@ -42,9 +42,19 @@ def find_by_value(table: DataFrame, column: str, value) -> DataFrame:
     return table.filter(F.col(column) == F.lit(value))
 
 
+def _case_folded(text: Column) -> Column:
+    """Text compared by lower-casing each character on its own (Unicode simple lower-casing).
+
+    The ``UTF8_LCASE`` collation lowers code point by code point, so a final capital sigma
+    compares like any other sigma (``lower`` would apply the context rule). Its one deviation,
+    dotted capital I lowered to 'i' plus a combining dot, is evened out first.
+    """
+    return F.collate(F.regexp_replace(text, "\u0130", "i"), "UTF8_LCASE")
+
+
 def find_by_value_ignore_case(table: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` once both are lower-cased."""
-    return table.filter(F.lower(F.col(column)) == F.lower(F.lit(value)))
+    """Rows whose ``column`` equals ``value`` when case is ignored; spaces and accents still count."""
+    return table.filter(_case_folded(F.col(column)) == _case_folded(F.lit(value)))
 
 
 def find_by_pattern(workers: DataFrame, pattern: str, column: str = "LastName", key: str = KEY) -> DataFrame:

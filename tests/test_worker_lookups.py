@@ -49,3 +49,11 @@ def test_lines_and_records(spark):
     assert names["W1"] == "null Browning"
     records = {r.id: r.department for r in workers.as_records(table(spark)).collect()}
     assert records["W10"] == 0
+
+
+def test_case_insensitive_lookup_lowers_each_character(spark):
+    rows = [("W1", None, "ΣΑΣ", 1), ("W2", None, "σασ", 2), ("W3", None, "İlker", 3), ("W4", None, "ilker", 4),
+            ("W5", None, "Ilker ", 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(r.ID for r in workers.find_by_value_ignore_case(df, "LastName", "σΑσ").collect()) == ["W1", "W2"]
+    assert sorted(r.ID for r in workers.find_by_value_ignore_case(df, "LastName", "ILKER").collect()) == ["W3", "W4"]
