@@ -32,6 +32,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs ``list`` or ``run``; returns the exit code."""
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")

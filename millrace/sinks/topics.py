@@ -34,11 +34,13 @@ class TopicSink:
 
     @staticmethod
     def kafka(bootstrap_servers: str, topic: str, **options: str) -> "TopicSink":
+        """A topic on a broker; every message is acknowledged by all replicas (``acks=all``)."""
         opts = {"kafka.bootstrap.servers": bootstrap_servers, "kafka.acks": "all", **options}
         return TopicSink(topic=topic, format="kafka", options=opts)
 
     @staticmethod
     def landed(path: str, topic: str) -> "TopicSink":
+        """A topic kept as Parquet files with the broker's columns at ``path``."""
         return TopicSink(topic=topic, path=path)
 
 

@@ -64,11 +64,13 @@ class TopicSource:
 
     @staticmethod
     def kafka(bootstrap_servers: str, topic: str, **options: str) -> "TopicSource":
+        """A topic on a broker; ``options`` are Spark kafka-source options (security, ``minPartitions``)."""
         opts = {"kafka.bootstrap.servers": bootstrap_servers, **options}
         return TopicSource(topic=topic, format="kafka", options=opts, may_hold_copies=False)
 
     @staticmethod
     def landed(path: str, dedupe_horizon: str | None = None) -> "TopicSource":
+        """A topic landed as files with the broker's columns (folder, file or glob)."""
         return TopicSource(path=path, dedupe_horizon=dedupe_horizon)
 
 
