@@ -161,3 +161,13 @@ def test_word_count_topic_survives_restart(spark):
     for r in stored:
         by_partition.setdefault(r.partition, []).append(r.offset)
     assert all(sorted(v) == list(range(len(v))) for v in by_partition.values())
+
+
+def test_stream_reports_malformed_lines_in_progress(spark):
+    folder = fresh_folder(spark, "metrics-topic")
+    land(spark, folder, "b0", [(0, 0, "n1;s;10;2019-03-25 12:00:00.000"), (0, 1, "n1;s;5"), (0, 2, None),
+                               (0, 2, None), (0, 3, "n1;s;7;soon")])
+    query = sensor_jobs.start_snapshot_stream(spark, TopicSource.landed(f"{folder}/*/*.parquet"), fresh_folder(spark, "s"),
+                                              fresh_folder(spark, "cp"), RUN, trigger=UNTIL_CAUGHT_UP)
+    metrics = [p.observedMetrics.get("sensor_lines") for p in query.recentProgress if p.observedMetrics]
+    assert metrics and metrics[-1]["malformed"] == 3
