@@ -177,3 +177,16 @@ def _interval_seconds(text: str) -> float:
     amount, unit = text.split()
     seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
     return float(amount) * seconds
+
+
+def hourly_averages(int_readings: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Per sensor and event-time window: ``NS, SensorID, window_start, readings, AvgValue``.
+
+    Windows are tumbling, aligned to the epoch in UTC. On a bounded table every reading
+    counts, late or not; ``readings`` counts the numeric readings, ``AvgValue`` averages their
+    non-NULL integers.
+    """
+    windowed = int_readings.groupBy(*SENSOR_KEY, F.window("Timestamp", width).alias("_window"))
+    return windowed.agg(F.count(F.lit(1)).alias("readings"), F.avg("Value").alias("AvgValue")).select(
+        *SENSOR_KEY, F.col("_window.start").alias("window_start"), "readings", "AvgValue"
+    )

@@ -16,6 +16,7 @@ from millrace.operators import counts, documents, snapshots, workers
 from millrace.operators.ranking import first_rows, with_position
 from millrace.operators.sensors import (
     event_times,
+    hourly_averages,
     lateness,
     numeric_readings,
     parse_sensor_lines,
@@ -122,6 +123,12 @@ def sensor_reading_lateness(spark: SparkSession, tables: str) -> DataFrame:
     return lateness(parse_sensor_lines(distinct_messages(messages, source), on_error="drop"))
 
 
+def hourly_sensor_averages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sensor and hour of event time: numeric readings and their truncated average."""
+    readings = sensor_batch.topic_int_readings(spark, topic(tables, SENSOR_TOPIC), on_error="drop")
+    return hourly_averages(readings.select("NS", "SensorID", "Value", "Timestamp"))
+
+
 # --- sensor streams ---------------------------------------------------------------------
 
 def stream_sensor_snapshots(spark: SparkSession, tables: str) -> DataFrame:

@@ -210,3 +210,7 @@ SENSOR_LATENESS_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED},
 SELECT NS, SensorID, count(*) AS readings, count(*) FILTER (WHERE delay > 1200) AS late_readings,
        max(delay) AS max_delay_seconds
 FROM d GROUP BY NS, SensorID"""
+
+HOURLY_SENSOR_AVERAGES_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED}, {_NUMERIC_READINGS}
+SELECT NS, SensorID, date_trunc('hour', Timestamp) AS window_start, count(*) AS readings, avg(Value) AS AvgValue
+FROM ints GROUP BY NS, SensorID, date_trunc('hour', Timestamp)"""

@@ -54,6 +54,7 @@ CASES = [
     ("json_rejects", jobs.worker_document_rejects, sql.WORKER_DOCUMENT_REJECTS_SQL),
     ("reject_summary", jobs.summarize_sensor_rejects, sql.SENSOR_REJECTS_PER_DAY_SQL),
     ("lateness", jobs.sensor_reading_lateness, sql.SENSOR_LATENESS_SQL),
+    ("hourly", jobs.hourly_sensor_averages, sql.HOURLY_SENSOR_AVERAGES_SQL),
 ]
 
 
