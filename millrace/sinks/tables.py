@@ -13,18 +13,25 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.workspace import list_children, path_exists
+from millrace.workspace import list_children, path_exists, remove_folder
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
 class VersionedTable:
-    """A table stored as complete versions ``<root>/v=<n>``."""
+    """A table stored as complete versions ``<root>/v=<n>``.
 
-    def __init__(self, spark: SparkSession, root: str, format: str = "parquet"):
+    With ``keep`` set, each commit removes versions that this same object wrote earlier,
+    beyond the newest ``keep`` ones; versions written by anyone else, or before this object
+    existed, are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, format: str = "parquet", keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.format = format
+        self.keep = keep
+        self._written: list[int] = []
 
     def _folder(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
@@ -61,6 +68,10 @@ class VersionedTable:
         numbers = self._numbers()
         version = numbers[-1] + 1 if numbers else 0
         df.write.format(self.format).mode("errorifexists").save(self._folder(version))
+        self._written.append(version)
+        if self.keep is not None:
+            while len(self._written) > self.keep:
+                remove_folder(self.spark, self._folder(self._written.pop(0)))
         return version
 
 

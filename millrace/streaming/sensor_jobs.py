@@ -116,13 +116,14 @@ def last_snapshot(spark: SparkSession, snapshots: str, run_ts: dt.datetime) -> D
 
 def start_keyed_average_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
                                on_error: str = "drop", trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None):
+                               max_files_per_trigger: int | None = None, keep_versions: int = 10):
     """Keeps a keyed ``NS, SensorID, AvgValue`` table current, writing only changed sensors.
 
     Each batch replaces the rows of the sensors it carries and keeps the others. The rows
-    carry absolute averages, so a replayed batch writes the same table again.
+    carry absolute averages, so a replayed batch writes the same table again. Of the
+    versions this run writes, the newest ``keep_versions`` stay.
     """
-    table = VersionedTable(spark, table_root)
+    table = VersionedTable(spark, table_root, keep=keep_versions)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*SENSOR_KEY, "AvgValue")

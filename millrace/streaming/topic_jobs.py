@@ -45,9 +45,9 @@ def running_word_counts(spark: SparkSession, source: TopicSource, pattern: str =
 
 def start_label_count_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
                              labels: Sequence[str] = ANIMAL_LABELS, trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None):
+                             max_files_per_trigger: int | None = None, keep_versions: int = 10):
     """After every batch, stores the six label counts, zeros included, as a new table version."""
-    table = VersionedTable(spark, table_root)
+    table = VersionedTable(spark, table_root, keep=keep_versions)
     values = decoded_stream(spark, source, max_files_per_trigger)
     counted = values.filter(F.col("value").isin(list(labels))).groupBy(F.col("value").alias("label")).agg(
         F.count(F.lit(1)).alias("count")
@@ -91,14 +91,15 @@ def latest_per_key(topic: DataFrame) -> DataFrame:
 
 def start_word_count_view_stream(spark: SparkSession, source: TopicSource, view: str, table_root: str,
                                  checkpoint: str, trigger: dict | None = None,
-                                 max_files_per_trigger: int | None = None):
+                                 max_files_per_trigger: int | None = None, keep_versions: int = 10):
     """Keeps a temporary view ``view`` showing the complete current word counts.
 
     Each batch stores its counts as a new version of a table and points the view at it, so
     SQL on ``view`` sees whole batches and the counts never pass through the driver (a
-    memory sink would collect them there).
+    memory sink would collect them there). The newest ``keep_versions`` versions stay, so a
+    query still reading an older one has time to finish.
     """
-    table = VersionedTable(spark, table_root)
+    table = VersionedTable(spark, table_root, keep=keep_versions)
     counts = running_word_counts(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -174,7 +175,7 @@ _STATE_SCHEMA = "words array<string>, counts array<long>, seen long"
 
 def start_frequent_word_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
                                min_share: float = 0.001, merge_tasks: int = 16, trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None):
+                               max_files_per_trigger: int | None = None, keep_versions: int = 10):
     """Keeps estimated counts of every word that may reach ``min_share`` of all words, in bounded state.
 
     Each task of a micro-batch reduces its words to a Misra-Gries summary of
@@ -202,7 +203,7 @@ def start_frequent_word_stream(spark: SparkSession, source: TopicSource, table_r
         state.update((list(summary.index.astype(str)), [int(c) for c in summary.to_numpy()], int(seen)))
         yield estimates(summary, seen, k)
 
-    table = VersionedTable(spark, table_root)
+    table = VersionedTable(spark, table_root, keep=keep_versions)
     running = summaries.groupBy("_all").applyInPandasWithState(
         merge, COUNT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )

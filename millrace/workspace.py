@@ -56,3 +56,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this process created; callers pass only paths they made themselves."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

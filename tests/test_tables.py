@@ -50,3 +50,13 @@ def test_incomplete_version_is_skipped(spark):
     assert table.versions() == [0]
     assert table.commit(spark.createDataFrame([(2,)], "a int")) == 2
     assert [r.a for r in table.read().collect()] == [2]
+
+
+def test_retention_removes_only_own_older_versions(spark):
+    root = fresh_folder(spark, "versions")
+    VersionedTable(spark, root).commit(spark.createDataFrame([(0,)], "a int"))
+    table = VersionedTable(spark, root, keep=2)
+    for i in range(1, 5):
+        table.commit(spark.createDataFrame([(i,)], "a int"))
+    assert table.versions() == [0, 3, 4]
+    assert [r.a for r in table.read().collect()] == [4]
