@@ -131,14 +131,21 @@ def start_word_count_upsert_stream(spark: SparkSession, source: TopicSource, tab
 def start_console_stream(spark: SparkSession, source: TopicSource, checkpoint: str, capture: str | None = None,
                          rows_shown: int = 20, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None):
-    """Prints each batch's decoded values; optionally also keeps every shown row under ``capture``."""
+    """Prints each batch's decoded values for inspection; optionally keeps every row under ``capture``.
+
+    Only ``rows_shown`` rows of a batch reach the console, so a large batch is not pulled into
+    the driver. Without ``capture`` this is Spark's console sink; with it, each batch is shown
+    and written to ``<capture>/batch_id=<n>`` (overwritten if the batch is replayed).
+    """
     values = decoded_stream(spark, source, max_files_per_trigger).select(*MESSAGE_ID, "value")
+    if capture is None:
+        writer = values.writeStream.format("console").option("numRows", str(rows_shown)).option("truncate", "false")
+        return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-- batch {batch_id}")
         batch.select("value").show(rows_shown, truncate=False)
-        if capture:
-            batch.write.mode("overwrite").parquet(f"{capture.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{capture.rstrip('/')}/batch_id={batch_id}")
 
     writer = values.writeStream.outputMode("append").foreachBatch(show)
     return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)

@@ -171,3 +171,15 @@ def test_stream_reports_malformed_lines_in_progress(spark):
                                               fresh_folder(spark, "cp"), RUN, trigger=UNTIL_CAUGHT_UP)
     metrics = [p.observedMetrics.get("sensor_lines") for p in query.recentProgress if p.observedMetrics]
     assert metrics and metrics[-1]["malformed"] == 3
+
+
+def test_console_stream_prints_batches(spark, capfd):
+    folder = fresh_folder(spark, "console-topic")
+    land(spark, folder, "b0", [(0, 0, "Ape"), (0, 1, "Lion")])
+    topic_jobs.start_console_stream(spark, TopicSource.landed(f"{folder}/*/*.parquet"), fresh_folder(spark, "cp"),
+                                    trigger=UNTIL_CAUGHT_UP)
+    captured = fresh_folder(spark, "capture")
+    topic_jobs.start_console_stream(spark, TopicSource.landed(f"{folder}/*/*.parquet"), fresh_folder(spark, "cp"),
+                                    capture=captured, trigger=UNTIL_CAUGHT_UP)
+    assert "-- batch 0" in capfd.readouterr().out
+    assert sorted(r.value for r in spark.read.parquet(captured).collect()) == ["Ape", "Lion"]
