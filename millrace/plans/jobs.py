@@ -59,6 +59,11 @@ def topic(tables: str, name: str) -> TopicSource:
     return TopicSource.landed(table_path(tables, name))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stream's state: one per task slot of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def run_stamp() -> dt.datetime:
     """The start time of a streaming run, whole seconds, UTC."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
@@ -138,6 +143,7 @@ def stream_sensor_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     sensor_jobs.start_snapshot_stream(
         spark, topic(tables, SENSOR_TOPIC), snapshots_root, fresh_folder(spark, "sensor-snapshots-checkpoint"),
         stamp, trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     return sensor_jobs.last_snapshot(spark, snapshots_root, stamp)
 
@@ -148,6 +154,7 @@ def stream_sensor_averages_keyed(spark: SparkSession, tables: str) -> DataFrame:
     sensor_jobs.start_keyed_average_stream(
         spark, topic(tables, SENSOR_TOPIC), root, fresh_folder(spark, "sensor-averages-checkpoint"),
         trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     table = VersionedTable(spark, root)
     if table.latest_version() is None:  # an empty topic produced no batch
@@ -161,6 +168,7 @@ def stream_sensor_averages_csv(spark: SparkSession, tables: str) -> DataFrame:
     sensor_jobs.start_csv_average_stream(
         spark, topic(tables, SENSOR_TOPIC), folder, fresh_folder(spark, "sensor-averages-csv-checkpoint"),
         trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     return sensor_jobs.read_last_csv_batch(spark, folder)
 
@@ -229,7 +237,8 @@ def console_label_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Prints the label topic batch by batch and returns every row it showed."""
     capture = fresh_folder(spark, "console-capture")
     topic_jobs.start_console_stream(
-        spark, topic(tables, LABEL_TOPIC), fresh_folder(spark, "console-checkpoint"), capture, trigger=UNTIL_CAUGHT_UP
+        spark, topic(tables, LABEL_TOPIC), fresh_folder(spark, "console-checkpoint"), capture, trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     return spark.read.parquet(capture).drop("batch_id")
 
@@ -252,7 +261,8 @@ def count_labels_streaming(spark: SparkSession, tables: str) -> DataFrame:
     """Runs the label-count stream over the topic and returns the six counts it stored last."""
     root = fresh_folder(spark, "label-counts")
     topic_jobs.start_label_count_stream(
-        spark, topic(tables, LABEL_TOPIC), root, fresh_folder(spark, "label-counts-checkpoint"), trigger=UNTIL_CAUGHT_UP
+        spark, topic(tables, LABEL_TOPIC), root, fresh_folder(spark, "label-counts-checkpoint"), trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     return VersionedTable(spark, root).read()
 
@@ -276,7 +286,8 @@ def stream_frequent_words(spark: SparkSession, tables: str) -> DataFrame:
     """Frequent-word estimates kept as bounded streaming state; returns the estimates after the topic."""
     root = fresh_folder(spark, "frequent-words")
     topic_jobs.start_frequent_word_stream(
-        spark, topic(tables, LABEL_TOPIC), root, fresh_folder(spark, "frequent-words-checkpoint"), trigger=UNTIL_CAUGHT_UP
+        spark, topic(tables, LABEL_TOPIC), root, fresh_folder(spark, "frequent-words-checkpoint"), trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     return VersionedTable(spark, root).read()
 
@@ -289,6 +300,7 @@ def stream_word_counts_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     topic_jobs.start_word_count_topic_stream(
         spark, topic(tables, LABEL_TOPIC), TopicSink.landed(out, "wordcounts"),
         fresh_folder(spark, "word-count-topic-checkpoint"), trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     return topic_jobs.latest_per_key(spark.read.parquet(out))
 
@@ -298,6 +310,7 @@ def stream_word_counts_to_view(spark: SparkSession, tables: str, view: str = "wo
     topic_jobs.start_word_count_view_stream(
         spark, topic(tables, LABEL_TOPIC), view, fresh_folder(spark, "word-count-view"),
         fresh_folder(spark, "word-count-view-checkpoint"), trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     return spark.sql(f"SELECT word, count FROM {view}")
 
@@ -307,6 +320,7 @@ def upsert_word_counts(spark: SparkSession, word_table: VersionedTable, tables:
     topic_jobs.start_word_count_upsert_stream(
         spark, topic(tables, LABEL_TOPIC), word_table, fresh_folder(spark, "word-upsert-checkpoint"),
         trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
     )
     return word_table.read()
 

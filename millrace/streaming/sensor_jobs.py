@@ -79,7 +79,8 @@ def jdbc_snapshot_writer(url: str, table: str, properties: dict[str, str] | None
 def start_snapshot_stream(spark: SparkSession, source: TopicSource, snapshots: str | None, checkpoint: str,
                           run_ts: dt.datetime, on_error: str = "drop", trigger: dict | None = None,
                           max_files_per_trigger: int | None = None,
-                          write_snapshot: Callable[[DataFrame, int], None] | None = None):
+                          write_snapshot: Callable[[DataFrame, int], None] | None = None,
+                          state_partitions: int | None = None):
     """Runs the flagship job: every trigger appends all current averages, stamped ``run_ts``.
 
     By default each batch becomes the folder ``<snapshots>/run_ts=<stamp>/batch_id=<n>``;
@@ -98,7 +99,8 @@ def start_snapshot_stream(spark: SparkSession, source: TopicSource, snapshots: s
 
     averages = running_averages(spark, source, on_error, max_files_per_trigger)
     writer = averages.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
 
 
 def read_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
@@ -116,7 +118,8 @@ def last_snapshot(spark: SparkSession, snapshots: str, run_ts: dt.datetime) -> D
 
 def start_keyed_average_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
                                on_error: str = "drop", trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None, keep_versions: int = 10):
+                               max_files_per_trigger: int | None = None, keep_versions: int = 10,
+                               state_partitions: int | None = None):
     """Keeps a keyed ``NS, SensorID, AvgValue`` table current, writing only changed sensors.
 
     Each batch replaces the rows of the sensors it carries and keeps the others. The rows
@@ -135,7 +138,8 @@ def start_keyed_average_stream(spark: SparkSession, source: TopicSource, table_r
 
     averages = running_averages(spark, source, on_error, max_files_per_trigger)
     writer = averages.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
 
 
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "header": "false"}
@@ -143,7 +147,7 @@ CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 
 def start_csv_average_stream(spark: SparkSession, source: TopicSource, folder: str, checkpoint: str,
                              on_error: str = "drop", trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None):
+                             max_files_per_trigger: int | None = None, state_partitions: int | None = None):
     """Writes each batch's complete averages as CSV into ``<folder>/batch_id=<n>``.
 
     A file sink cannot take a running aggregate directly (append mode needs a finished
@@ -155,7 +159,8 @@ def start_csv_average_stream(spark: SparkSession, source: TopicSource, folder: s
 
     averages = running_averages(spark, source, on_error, max_files_per_trigger)
     writer = averages.writeStream.outputMode("complete").foreachBatch(write)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
 
 
 def read_last_csv_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,8 @@ def running_word_counts(spark: SparkSession, source: TopicSource, pattern: str =
 
 def start_label_count_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
                              labels: Sequence[str] = ANIMAL_LABELS, trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None, keep_versions: int = 10):
+                             max_files_per_trigger: int | None = None, keep_versions: int = 10,
+                             state_partitions: int | None = None):
     """After every batch, stores the six label counts, zeros included, as a new table version."""
     table = VersionedTable(spark, table_root, keep=keep_versions)
     values = decoded_stream(spark, source, max_files_per_trigger)
@@ -60,12 +61,14 @@ def start_label_count_stream(spark: SparkSession, source: TopicSource, table_roo
         table.commit(full)
 
     writer = counted.writeStream.outputMode("complete").foreachBatch(store)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
 
 
 def start_word_count_topic_stream(spark: SparkSession, source: TopicSource, sink: TopicSink, checkpoint: str,
                                   partitions: int = 4, trigger: dict | None = None,
-                                  max_files_per_trigger: int | None = None):
+                                  max_files_per_trigger: int | None = None,
+                                  state_partitions: int | None = None):
     """Publishes ``(word, new count as text)`` for every word whose count changed in a batch.
 
     Messages are spread over topic partitions by word, so all messages of a word sit in one
@@ -78,7 +81,8 @@ def start_word_count_topic_stream(spark: SparkSession, source: TopicSource, sink
         publish(messages.repartition(partitions, "key"), sink, partitions)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(send)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
 
 
 def latest_per_key(topic: DataFrame) -> DataFrame:
@@ -91,7 +95,8 @@ def latest_per_key(topic: DataFrame) -> DataFrame:
 
 def start_word_count_view_stream(spark: SparkSession, source: TopicSource, view: str, table_root: str,
                                  checkpoint: str, trigger: dict | None = None,
-                                 max_files_per_trigger: int | None = None, keep_versions: int = 10):
+                                 max_files_per_trigger: int | None = None, keep_versions: int = 10,
+                                 state_partitions: int | None = None):
     """Keeps a temporary view ``view`` showing the complete current word counts.
 
     Each batch stores its counts as a new version of a table and points the view at it, so
@@ -107,12 +112,14 @@ def start_word_count_view_stream(spark: SparkSession, source: TopicSource, view:
         table.read(version).createOrReplaceTempView(view)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS, name=view)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS, name=view,
+                 spark=spark, state_partitions=state_partitions)
 
 
 def start_word_count_upsert_stream(spark: SparkSession, source: TopicSource, table: VersionedTable,
                                    checkpoint: str, trigger: dict | None = None,
-                                   max_files_per_trigger: int | None = None):
+                                   max_files_per_trigger: int | None = None,
+                                   state_partitions: int | None = None):
     """Overwrites the stored ``word, counts`` rows of every word whose running count changed.
 
     Rows of other words stay as stored. Counts are absolute, so a replayed batch is harmless.
@@ -125,12 +132,13 @@ def start_word_count_upsert_stream(spark: SparkSession, source: TopicSource, tab
         table.commit(current.join(changed.select("word"), "word", "left_anti").unionByName(changed))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
 
 
 def start_console_stream(spark: SparkSession, source: TopicSource, checkpoint: str, capture: str | None = None,
                          rows_shown: int = 20, trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None, state_partitions: int | None = None):
     """Prints each batch's decoded values for inspection; optionally keeps every row under ``capture``.
 
     Only ``rows_shown`` rows of a batch reach the console, so a large batch is not pulled into
@@ -140,7 +148,8 @@ def start_console_stream(spark: SparkSession, source: TopicSource, checkpoint: s
     values = decoded_stream(spark, source, max_files_per_trigger).select(*MESSAGE_ID, "value")
     if capture is None:
         writer = values.writeStream.format("console").option("numRows", str(rows_shown)).option("truncate", "false")
-        return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+        return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                     spark=spark, state_partitions=state_partitions)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-- batch {batch_id}")
@@ -148,11 +157,13 @@ def start_console_stream(spark: SparkSession, source: TopicSource, checkpoint: s
         batch.write.mode("overwrite").parquet(f"{capture.rstrip('/')}/batch_id={batch_id}")
 
     writer = values.writeStream.outputMode("append").foreachBatch(show)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
 
 
 def consume(spark: SparkSession, source: TopicSource, consumer: str, positions: str, deliveries: str,
-            trigger: dict | None = None, max_files_per_trigger: int | None = None):
+            trigger: dict | None = None, max_files_per_trigger: int | None = None,
+            state_partitions: int | None = None):
     """Delivers the topic to consumer ``consumer``, continuing from its saved position.
 
     The position is the streaming checkpoint ``<positions>/<consumer>``: a consumer with no
@@ -166,7 +177,8 @@ def consume(spark: SparkSession, source: TopicSource, consumer: str, positions:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = rows.writeStream.outputMode("append").foreachBatch(deliver)
-    return start(writer, f"{positions.rstrip('/')}/{consumer}", trigger or EVERY_FIVE_SECONDS)
+    return start(writer, f"{positions.rstrip('/')}/{consumer}", trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
 
 
 def delivered(spark: SparkSession, deliveries: str, consumer: str) -> DataFrame:
@@ -182,7 +194,8 @@ _STATE_SCHEMA = "words array<string>, counts array<long>, seen long"
 
 def start_frequent_word_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
                                min_share: float = 0.001, merge_tasks: int = 16, trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None, keep_versions: int = 10):
+                               max_files_per_trigger: int | None = None, keep_versions: int = 10,
+                               state_partitions: int | None = None):
     """Keeps estimated counts of every word that may reach ``min_share`` of all words, in bounded state.
 
     Each task of a micro-batch reduces its words to a Misra-Gries summary of
@@ -219,4 +232,5 @@ def start_frequent_word_stream(spark: SparkSession, source: TopicSource, table_r
         table.commit(batch)
 
     writer = running.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)

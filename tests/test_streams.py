@@ -183,3 +183,16 @@ def test_console_stream_prints_batches(spark, capfd):
                                     capture=captured, trigger=UNTIL_CAUGHT_UP)
     assert "-- batch 0" in capfd.readouterr().out
     assert sorted(r.value for r in spark.read.parquet(captured).collect()) == ["Ape", "Lion"]
+
+
+def test_state_partitions_apply_to_the_query_only(spark):
+    folder = fresh_folder(spark, "partitions-topic")
+    land(spark, folder, "b0", [(0, 0, "Ape"), (0, 1, "Lion")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    checkpoint, root = fresh_folder(spark, "cp"), fresh_folder(spark, "labels")
+    topic_jobs.start_label_count_stream(spark, TopicSource.landed(f"{folder}/*/*.parquet"), root, checkpoint,
+                                        trigger=UNTIL_CAUGHT_UP, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state_root = checkpoint.replace("file:", "")
+    operators = [os.path.join(state_root, "state", d) for d in os.listdir(os.path.join(state_root, "state"))]
+    assert all(sorted(p for p in os.listdir(op) if p.isdigit()) == ["0", "1", "2"] for op in operators)
