@@ -176,10 +176,10 @@ def apply_change_log(
     (an insert leaves the key present, a delete absent, accepted or not), or by the
     original table when there is none. That is a running "last value" per key, computed
     as a parallel prefix scan so a key with a large share of the log is not one task:
-    changes are cut into chunks of (key, ``chunk_seconds`` of the first order column); a window inside each
-    chunk gives the last existence change before a row, one summary row per chunk carries
-    the chunk's last existence change, and a window over the (few) chunk rows of a key
-    gives what each chunk starts from. The final row of a key holds the values of its last
+    changes are cut into chunks of (key, ``chunk_seconds`` of the first order column); a
+    window inside each chunk gives the last existence change before a row, one summary row
+    per chunk carries the chunk's last existence change, and a window over the (few) chunk
+    rows of a key gives what each chunk starts from. The final row of a key holds the values of its last
     accepted insert or update, or its original values, and exists if its last existence
     change is an insert (or, without one, if it existed before).
     """
