@@ -8,6 +8,8 @@ do so under fresh folders in the shared checkpoint folder and return what they w
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -194,11 +196,15 @@ def sensor_snapshot_per_run(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- topics -----------------------------------------------------------------------------
 
-def decode_topics(spark: SparkSession, tables: str) -> DataFrame:
-    """Both topics read whole and decoded: text key and value, broker time in epoch seconds."""
-    sources = [topic(tables, name) for name in (SENSOR_TOPIC, LABEL_TOPIC)]
+def decode_topics(spark: SparkSession, tables: str, names: Sequence[str] = (SENSOR_TOPIC, LABEL_TOPIC)) -> DataFrame:
+    """Topics read whole and decoded: text key and value, broker time in epoch seconds.
+
+    ``names`` chooses the topics (both by default, as one subscription to several topics
+    would deliver them); message identities stay unique because they include the topic.
+    """
+    sources = [topic(tables, name) for name in names]
     decoded_topics = [decode_snapshot(distinct_messages(read_topic(spark, s), s)) for s in sources]
-    return decoded_topics[0].unionByName(decoded_topics[1])
+    return reduce(DataFrame.unionByName, decoded_topics)
 
 
 def replay_partition(spark: SparkSession, tables: str, partition: int = 0) -> DataFrame:
