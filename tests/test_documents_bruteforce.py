@@ -96,3 +96,14 @@ def test_worker_json_text(spark, folder):
         doc = {"_id": r.ID, "FirstName": r.FirstName, "LastName": r.LastName}
         assert compact[r.ID] == json.dumps(doc, ensure_ascii=False, separators=(",", ":"))
         assert json.loads(pretty[r.ID]) == doc and "\n" in pretty[r.ID]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_first_name_rewrite(spark, folder):
+    files = spark.read.parquet(f"{data_dir(folder)}/worker_files.parquet")
+    accepted, _ = expected_workers([(r.path, r.content) for r in files.collect()])
+    got = {r.path: r.json for r in documents.with_first_name(documents.read_worker_documents(files), "Test").collect()}
+    assert set(got) == set(accepted)
+    for path, (doc_id, _, last) in accepted.items():
+        expected = {"_id": doc_id, "FirstName": "Test", "LastName": last}
+        assert got[path] == json.dumps(expected, ensure_ascii=False, separators=(",", ":"))
