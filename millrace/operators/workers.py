@@ -165,9 +165,13 @@ def apply_change_log(
     key: str = KEY,
     order: Sequence[str] = ("changed_at", "change_id"),
     chunk_seconds: int = 60,
+    materialize: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Applies the change log one change at a time in ``order``; returns (table, rejects).
 
+    With ``materialize`` the judged change log is checkpointed once (to the shared
+    checkpoint folder), so computing both the table and the rejects runs the scan once.
+
     An insert of a present key, and an update or delete of an absent key, is rejected
     (reason 'key_exists' or 'unknown_key') and changes nothing.
 
@@ -207,6 +211,8 @@ def apply_change_log(
     judged = judged.withColumn(
         "_accepted", F.when(F.col("op") == INSERT, ~present).otherwise(present)
     )
+    if materialize:
+        judged = judged.checkpoint(eager=True)
 
     rejects = judged.filter(~F.col("_accepted")).select(
         "change_id", "op", key,

@@ -398,7 +398,7 @@ def delete_workers(spark: SparkSession, tables: str) -> DataFrame:
 
 def apply_worker_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Applies the whole change log in order; stores rejects and the new table version."""
-    table_next, rejects = workers.apply_change_log(_workers(spark, tables), _changes(spark, tables))
+    table_next, rejects = workers.apply_change_log(_workers(spark, tables), _changes(spark, tables), materialize=True)
     _store_version(spark, "worker-change-rejects", rejects)
     return _store_version(spark, "workers", table_next)
 
