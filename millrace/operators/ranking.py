@@ -2,9 +2,9 @@
 
 ``row_number()`` over an unpartitioned window moves every row to a single task. Here the
 rows are range-partitioned and sorted by Spark, each row gets its index inside its
-partition, the per-partition row counts (one small row per partition) are turned into
-starting offsets, and the offsets are broadcast back. The broadcast holds one row per
-partition, so its size is bounded by the partition count, not by the data.
+partition, and the per-partition row counts (one number per partition, as Spark's own
+``zipWithIndex`` gathers them) become starting offsets that are broadcast back. Both the
+gathered counts and the broadcast are bounded by the partition count, not by the data.
 
 The sorted rows are checkpointed first so that both uses see the same partitions, even if
 adaptive execution or a lost executor would otherwise re-plan or recompute them.
@@ -29,9 +29,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     sorted_rows = df.sort(*order).withColumn("_row_id", row_id).checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col("_row_id"), _INDEX_BITS)
     index = F.col("_row_id").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    offsets, total = [], 0
+    for row in sorted(sizes, key=lambda r: r["_part"]):
+        offsets.append((row["_part"], total))
+        total += row["_rows"]
+    starts = df.sparkSession.createDataFrame(offsets, "_part long, _start long")
     ranked = sorted_rows.withColumn("_part", part).join(F.broadcast(starts), "_part")
     return ranked.select(
         (F.col("_start") + index + 1).alias(name), *[F.col(c) for c in df.columns]
