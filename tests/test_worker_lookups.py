@@ -57,3 +57,10 @@ def test_case_insensitive_lookup_lowers_each_character(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     assert sorted(r.ID for r in workers.find_by_value_ignore_case(df, "LastName", "σΑσ").collect()) == ["W1", "W2"]
     assert sorted(r.ID for r in workers.find_by_value_ignore_case(df, "LastName", "ILKER").collect()) == ["W3", "W4"]
+
+
+def test_pattern_escapes_wildcards(spark):
+    rows = [("W1", None, "O_Neil%", 1), ("W2", None, "OxNeil!", 2), ("W3", None, "o_neil%x", 3)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(r.ID for r in workers.find_by_pattern(df, "o\\_neil\\%").collect()) == ["W1"]
+    assert sorted(r.ID for r in workers.find_by_pattern(df, "o_neil%").collect()) == ["W1", "W2", "W3"]
