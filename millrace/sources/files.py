@@ -19,5 +19,5 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     :mod:`millrace.operators.documents` can set invalid ones aside with their path.
     """
     return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("content")
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
     )

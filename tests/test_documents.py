@@ -67,3 +67,17 @@ def test_projects_flat_nested_and_invalid(spark):
     flat = {(r.path, r.position, r.FirstName, r.LastName) for r in documents.project_workers(projects).collect()}
     assert flat == {("p1", None, None, None), ("p2", 1, "John", "Brown"), ("p2", 2, None, "Smith"),
                     ("p3", None, None, None), ("p5", None, None, None)}
+
+
+def test_documents_read_from_files(spark, tmp_path):
+    from millrace.sources.files import read_documents
+
+    folder = tmp_path / "workers"
+    folder.mkdir()
+    (folder / "w0.json").write_text('{\n\t"_id": "W0",\n\t"FirstName": "Alan",\n\t"LastName": "Smith"\n}\n')
+    (folder / "w1.json").write_text('{"_id": "W1", "FirstName": ')
+    docs = read_documents(spark, str(folder))
+    got = {r.path.rsplit("/", 1)[-1]: (r.id, r.firstName, r.lastName) for r in documents.read_worker_documents(docs).collect()}
+    assert got == {"w0.json": ("W0", "Alan", "Smith")}
+    rejected = {r.path.rsplit("/", 1)[-1]: r.reason for r in documents.worker_document_rejects(docs).collect()}
+    assert rejected == {"w1.json": "malformed"}
