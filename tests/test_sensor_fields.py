@@ -27,7 +27,7 @@ LENIENT = [
 def micros(value):
     if value is None:
         return None
-    return int((value.replace(tzinfo=dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds() * 1_000_000)
+    return (value.replace(tzinfo=dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -67,3 +67,26 @@ def test_number_syntax_and_truncation(spark, text, numeric, as_int):
 def test_null_value_is_not_numeric(spark):
     df = spark.createDataFrame([(None,)], "v string")
     assert df.select(is_java_double(F.col("v")).alias("n")).first().n is False
+
+
+def _python_lenient(y, mo, d, h, mi, s, frac):
+    """1 January of y, plus mo-1 months, d-1 days, h hours, mi minutes, s seconds, frac milliseconds."""
+    months = mo - 1
+    year, month = y + months // 12, months % 12 + 1
+    start = dt.datetime(year, month, 1)
+    return start + dt.timedelta(days=d - 1, hours=h, minutes=mi, seconds=s, milliseconds=int(frac))
+
+
+def test_lenient_times_against_calendar_arithmetic(spark):
+    import random
+
+    rng = random.Random(7)
+    cases = []
+    for _ in range(2000):
+        parts = (rng.randint(1900, 2100), rng.randint(1, 99), rng.randint(1, 99), rng.randint(0, 99),
+                 rng.randint(0, 99), rng.randint(0, 99), str(rng.randint(0, 10 ** rng.randint(1, 9) - 1)))
+        y, mo, d, h, mi, s, frac = parts
+        text = f"{' ' * rng.randint(0, 2)}{y}-{mo}-{d}{' ' * rng.randint(1, 2)}{h}:{mi}:{s}.{frac}{rng.choice(['', 'Z', 'x1'])}"
+        cases.append((text, _python_lenient(*parts)))
+    got = evaluate(spark, lambda c: F.unix_micros(lenient_event_time(c)), [t for t, _ in cases])
+    assert got == [micros(e) for _, e in cases]
