@@ -90,3 +90,24 @@ def test_lenient_times_against_calendar_arithmetic(spark):
         cases.append((text, _python_lenient(*parts)))
     got = evaluate(spark, lambda c: F.unix_micros(lenient_event_time(c)), [t for t, _ in cases])
     assert got == [micros(e) for _, e in cases]
+
+
+def test_truncation_against_python_integers(spark):
+    import random
+
+    rng = random.Random(11)
+    texts, expected = [], []
+    for _ in range(2000):
+        sign = rng.choice(["", "+", "-"])
+        whole = "".join(rng.choice("0123456789") for _ in range(rng.randint(0, 12)))
+        point = rng.choice(["", ".", "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 4)))])
+        text = sign + whole + point
+        if whole:
+            value = int(sign + whole) if sign != "+" else int(whole)
+            expected.append(value if -2**31 <= value < 2**31 else None)
+        elif point.startswith(".") and len(point) > 1:
+            expected.append(0)
+        else:
+            expected.append(None)
+        texts.append(text)
+    assert evaluate(spark, truncated_int, texts) == expected
