@@ -124,9 +124,9 @@ def insert_rows(workers: DataFrame, changes: DataFrame, key: str = KEY) -> tuple
     """
     inserts = _of_op(changes, INSERT)
     existing = workers.select(key, F.lit(True).alias("_exists"))
-    judged = _key_counts(inserts, key).join(existing, key, "left")
-    accepted = judged.filter((F.col("_n") == 1) & F.col("_exists").isNull())
-    refused = judged.filter((F.col("_n") > 1) | F.col("_exists").isNotNull()).select(
+    decided = _key_counts(inserts, key).join(existing, key, "left")
+    accepted = decided.filter((F.col("_n") == 1) & F.col("_exists").isNull())
+    refused = decided.filter((F.col("_n") > 1) | F.col("_exists").isNotNull()).select(
         key, F.when(F.col("_exists").isNotNull(), F.lit(KEY_EXISTS)).otherwise(F.lit(REPEATED_KEY)).alias("reason")
     )
     rejects = inserts.join(refused, key).select("change_id", "op", key, "reason")
@@ -169,7 +169,7 @@ def apply_change_log(
 ) -> tuple[DataFrame, DataFrame]:
     """Applies the change log one change at a time in ``order``; returns (table, rejects).
 
-    With ``materialize`` the judged change log is checkpointed once (to the shared
+    With ``materialize`` the decided change log is checkpointed once (to the shared
     checkpoint folder), so computing both the table and the rejects runs the scan once.
 
     An insert of a present key, and an update or delete of an absent key, is rejected
@@ -205,22 +205,22 @@ def apply_change_log(
         .select(key, "_chunk", "_before_chunk", F.coalesce("_existed", F.lit(False)).alias("_existed"))
     )
 
-    judged = log.join(chunks, [key, "_chunk"])
+    decided = log.join(chunks, [key, "_chunk"])
     previous = F.coalesce(F.col("_before_in_chunk"), F.col("_before_chunk"))
     present = F.when(previous.isNotNull(), previous == INSERT).otherwise(F.col("_existed"))
-    judged = judged.withColumn(
+    decided = decided.withColumn(
         "_accepted", F.when(F.col("op") == INSERT, ~present).otherwise(present)
     )
     if materialize:
-        judged = judged.checkpoint(eager=True)
+        decided = decided.checkpoint(eager=True)
 
-    rejects = judged.filter(~F.col("_accepted")).select(
+    rejects = decided.filter(~F.col("_accepted")).select(
         "change_id", "op", key,
         F.when(F.col("op") == INSERT, F.lit(KEY_EXISTS)).otherwise(F.lit(UNKNOWN_KEY)).alias("reason"),
     )
 
     setter = F.col("_accepted") & F.col("op").isin(INSERT, UPDATE)
-    outcome = judged.groupBy(key).agg(
+    outcome = decided.groupBy(key).agg(
         F.max_by(existence_op, F.when(existence_op.isNotNull(), ordering)).alias("_last_existence"),
         F.max_by(F.struct(*VALUE_COLUMNS), F.when(setter, ordering)).alias("_values"),
     )
