@@ -19,15 +19,17 @@ _TEXT_OR_NULL = ("STRING", "VOID")
 def parsed_document(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON object; NULL otherwise.
 
-    Spark's JSON parser stops after the first value, so ``{...}{...}`` would parse as its
-    first object. The text is therefore parsed inside ``[ ]``: one object gives an array of
-    exactly one element, two objects are not valid JSON there.
+    Spark's JSON parser stops after the first value, so text behind an object would go unseen.
+    The text is therefore parsed as the first element of a list whose second element is a seal,
+    the text's own hash. Only if nothing but one value precedes it is the seal found there.
     """
     trimmed = F.trim(text, F.lit(" \t\r\n"))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    seal = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(looks_like_object & (F.size(elements) == 1), F.get(elements, 0))
+    sealed = (F.size(elements) == 2) & (F.try_variant_get(F.get(elements, 1), "$", "string") == seal)
+    return F.when(looks_like_object & sealed, F.get(elements, 0))
 
 
 def is_json_object(document: Column) -> Column:

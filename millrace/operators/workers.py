@@ -9,6 +9,7 @@ of the table as a DataFrame; storing it is the caller's step (see
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,13 +44,17 @@ def find_by_value(table: DataFrame, column: str, value) -> DataFrame:
 
 
 def _case_folded(text: Column) -> Column:
-    """Text compared by lower-casing each character on its own (Unicode simple lower-casing).
+    """Text with each character lower-cased on its own (Unicode simple lower-casing).
 
-    The ``UTF8_LCASE`` collation lowers code point by code point, so a final capital sigma
-    compares like any other sigma (``lower`` would apply the context rule). Its one deviation,
-    dotted capital I lowered to 'i' plus a combining dot, is evened out first.
+    ``lower`` looks at the context of two letters: a capital sigma at a word's end, and a dotted
+    capital I, which would become two characters. They are replaced first.
     """
-    return F.collate(F.regexp_replace(text, "\u0130", "i"), "UTF8_LCASE")
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
+def _like_pattern(pattern: str) -> str:
+    """The pattern for SQL's LIKE, which allows a backslash only before wildcards and backslashes."""
+    return re.sub(r"(?s)\\(.?)", lambda m: m[0] if m[1] in ("%", "_", "\\") else m[1] or "\\\\", pattern)
 
 
 def find_by_value_ignore_case(table: DataFrame, column: str, value: str) -> DataFrame:
@@ -60,10 +65,10 @@ def find_by_value_ignore_case(table: DataFrame, column: str, value: str) -> Data
 def find_by_pattern(workers: DataFrame, pattern: str, column: str = "LastName", key: str = KEY) -> DataFrame:
     """Rows whose upper-cased ``column`` is LIKE the upper-cased ``pattern``, with ``position``.
 
-    '%' and '_' are wildcards, a backslash escapes; no wildcards are added. Positions follow
+    '%' and '_' are wildcards, a backslash makes the next character an ordinary one; no wildcards are added. Positions follow
     ``column`` then the key, comparing code points.
     """
-    matches = workers.filter(F.like(F.upper(F.col(column)), F.upper(F.lit(pattern))))
+    matches = workers.filter(F.like(F.upper(F.col(column)), F.upper(F.lit(_like_pattern(pattern)))))
     return with_position(matches, [column, key])
 
 

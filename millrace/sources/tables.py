@@ -14,20 +14,17 @@ def _literal(value: str) -> str:
 def range_predicates(column: str, bounds: Sequence[str]) -> list[str]:
     """SQL predicates that cut a table into disjoint slices by ``column``, covering every row.
 
-    ``bounds`` are ascending split points; the slices are ``< b1``, ``[b1, b2)``, ...,
-    ``>= bn`` and a last slice for ``column IS NULL``, which range predicates alone would
-    miss. Any key column works (Spark's own numeric ``partitionColumn`` split cannot take
-    text keys such as 'W123').
+    ``bounds`` are split points in any order, and one more slice takes the NULLs. The store
+    itself numbers each row's slice, so every row is in exactly one, however the store's
+    collation orders the bounds. Any key column works (Spark's own numeric ``partitionColumn``
+    split cannot take text keys such as 'W123').
     """
     points = sorted(set(bounds))
     if not points:
         return [f"{column} IS NOT NULL", f"{column} IS NULL"]
-    slices = [f"{column} < {_literal(points[0])}"]
-    slices += [
-        f"{column} >= {_literal(lo)} AND {column} < {_literal(hi)}" for lo, hi in zip(points, points[1:])
-    ]
-    slices += [f"{column} >= {_literal(points[-1])}", f"{column} IS NULL"]
-    return slices
+    cases = " ".join(f"WHEN {column} < {_literal(point)} THEN {i}" for i, point in enumerate(points))
+    number = f"CASE WHEN {column} IS NULL THEN -1 {cases} ELSE {len(points)} END"
+    return [f"{number} = {i}" for i in range(-1, len(points) + 1)]
 
 
 def read_relational_table(spark: SparkSession, url: str, table: str, column: str, bounds: Sequence[str],

@@ -31,6 +31,7 @@ from millrace.plans.sensor_batch import average_lines
 from millrace.sinks.tables import VersionedTable
 from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages, stream_topic
 from millrace.streaming.runner import EVERY_FIVE_SECONDS, start
+from millrace.workspace import list_children
 
 WATERMARK = "20 minutes"
 AVERAGE_SCHEMA = "NS string, SensorID string, AvgValue double"
@@ -109,11 +110,25 @@ def read_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
     return table.select("NS", "SensorID", "Value", "Timestamp", F.col("batch_id").cast("long"))
 
 
+def _numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers ``n`` of the folders ``<name>=<n>`` in ``folder``, in order."""
+    return sorted(int(f.split("=", 1)[1]) for f in list_children(spark, folder) if f.startswith(f"{name}="))
+
+
 def last_snapshot(spark: SparkSession, snapshots: str, run_ts: dt.datetime) -> DataFrame:
-    """The rows of the run's last written batch: ``NS, SensorID, Value, Timestamp``."""
-    run = spark.read.parquet(f"{snapshots.rstrip('/')}/run_ts={_micros(run_ts)}")
-    last = run.agg(F.max("batch_id").alias("batch_id"))
-    return run.join(F.broadcast(last), "batch_id").select("NS", "SensorID", "Value", "Timestamp")
+    """The averages as the run's last batch left them: ``NS, SensorID, Value, Timestamp``.
+
+    Only that batch's folder is read. A run that found nothing new wrote no batch; the averages
+    are then those of the run before it, under this run's stamp.
+    """
+    root, stamp = snapshots.rstrip("/"), _micros(run_ts)
+    for run in reversed([r for r in _numbered(spark, root, "run_ts") if r <= stamp]):
+        batches = _numbered(spark, f"{root}/run_ts={run}", "batch_id")
+        if batches:
+            last = spark.read.parquet(f"{root}/run_ts={run}/batch_id={batches[-1]}")
+            stamped = last if run == stamp else last.withColumn("Timestamp", F.timestamp_micros(F.lit(stamp)))
+            return stamped.select("NS", "SensorID", "Value", "Timestamp")
+    raise ValueError(f"no snapshot up to {run_ts} in {snapshots}")
 
 
 def start_keyed_average_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
@@ -142,7 +157,8 @@ def start_keyed_average_stream(spark: SparkSession, source: TopicSource, table_r
                  spark=spark, state_partitions=state_partitions)
 
 
-CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "header": "false"}
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "header": "false",
+               "multiLine": "true", "escape": '"'}
 
 
 def start_csv_average_stream(spark: SparkSession, source: TopicSource, folder: str, checkpoint: str,
@@ -165,8 +181,7 @@ def start_csv_average_stream(spark: SparkSession, source: TopicSource, folder: s
 
 def read_last_csv_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The averages in the CSV folder of the highest batch id."""
-    from millrace.workspace import list_children
-
-    ids = [int(name.split("=", 1)[1]) for name in list_children(spark, folder) if name.startswith("batch_id=")]
-    last = f"{folder.rstrip('/')}/batch_id={max(ids)}"
-    return spark.read.schema(AVERAGE_SCHEMA).options(**CSV_OPTIONS).csv(last)
+    last = f"{folder.rstrip('/')}/batch_id={_numbered(spark, folder, 'batch_id')[-1]}"
+    averages = spark.read.schema(AVERAGE_SCHEMA).options(**CSV_OPTIONS).csv(last)
+    # CSV can't tell an empty text from a missing one; the key's texts are never missing.
+    return averages.fillna("", subset=list(SENSOR_KEY))
