@@ -118,9 +118,10 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 def keep_good(docs: DataFrame, weights: np.ndarray, least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
+    column = docs.columns.index("text")
 
     def keep(batches):
-        for rows, data, offsets in arrays.text_slices(batches, column=docs.columns.index("text")):
+        for rows, data, offsets in arrays.text_slices(batches, column=column):
             yield rows.filter(pa.array(_scores(data, offsets, shared.value) >= least))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -91,7 +91,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         "trusted", F.explode(_buckets("words")).alias("bucket"))
     counts = stored(found.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("trusted")), "buckets")
     total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("corpus", "trusted"))).first()
-    added = {"trusted": SMOOTHING, "corpus": SMOOTHING * total["corpus"] / max(1, total["trusted"])}
+    added = {"trusted": SMOOTHING, "corpus": SMOOTHING * max(1, total["corpus"]) / max(1, total["trusted"])}
     share = {c: F.log((F.coalesce(c, F.lit(0)) + added[c]) / (total[c] + added[c] * (BUCKETS + 1))) for c in added}
     every = docs.sparkSession.range(BUCKETS + 1).withColumnRenamed("id", "bucket").join(F.broadcast(counts), "bucket", "left")
     ratio = F.struct("bucket", (share["trusted"] - share["corpus"]).alias("ratio"))
