@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -12,19 +13,25 @@ from millrace.llm.byte_pairs import decode_ids, encode_texts
 
 
 @functools.cache
-def _decimal() -> list[str]:
-    return [str(i) for i in range(1 << 17)]
+def _decimal() -> tuple[np.ndarray, np.ndarray]:
+    """Every id in decimal digits with a comma, a row each, and which bytes of the row are used."""
+    digits = np.array([f"{i},".encode() for i in range(1 << 17)]).view(np.uint8).reshape(1 << 17, -1)
+    return digits, digits > 0
 
 
 def _digests(batches):
-    decimal = _decimal().__getitem__
+    digits, used = _decimal()
     for batch in batches:
         for start in range(0, len(batch), 256):
             rows = batch.slice(start, 256)
-            ids = rows.column(1).to_pylist()
+            lists = rows.column(1)
+            counts = np.diff(lists.offsets.to_numpy())
+            ids = lists.flatten().to_numpy()
+            text = digits[ids][used[ids]].tobytes()
+            ends = np.append(0, np.cumsum(used[ids].sum(1)))[np.append(0, np.cumsum(counts))].tolist()
             yield pa.RecordBatch.from_arrays([
-                rows.column(0), pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(",".join(map(decimal, x)).encode()).hexdigest() for x in ids]),
+                rows.column(0), pa.array(counts.astype(np.int64)),
+                pa.array([hashlib.sha256(text[a:max(a, b - 1)]).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)]),
                 pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in rows.column(2)]),
             ], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
