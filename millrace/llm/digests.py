@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -41,3 +42,18 @@ def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     the ids (decimal, joined by commas) and of the decoded bytes. A vocabulary may have 131,072 ids."""
     return decode_ids(encode_texts(docs, ranks_path), ranks_path).mapInArrow(
         _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _checksums(batches):
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        lists = batch.column(at)
+        bounds, ids = lists.offsets.to_numpy().tolist(), lists.values.to_numpy().astype("<u4")
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
+
+
+def piece_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit integers, in place of ``ids``."""
+    kinds = (f"`{name}` {kind}" if name != "ids" else "ids_crc32 long" for name, kind in pieces.dtypes)
+    return pieces.mapInArrow(_checksums, ", ".join(kinds))

@@ -12,7 +12,6 @@ within their length, and their number decides their sequence and place.
 from __future__ import annotations
 
 import functools
-import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -130,19 +129,21 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> Slots:
 
 def _cut(batches, capacity: int, end_id: int):
     for batch in batches:
-        ids = batch.column(1)
-        bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
-        out = []
-        for doc_id, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            tokens = np.append(flat[a:b], np.uint32(end_id)).astype("<u4")
-            begin, end = 0, len(tokens) % capacity or capacity
-            for piece in range(-(-len(tokens) // capacity)):
-                out.append((doc_id, piece, begin, end - begin, zlib.crc32(tokens[begin:end].tobytes())))
-                begin, end = end, end + capacity
-        columns = zip(*out, strict=True) if out else [[]] * 5
+        lists = batch.column(1)
+        bounds = lists.offsets.to_numpy().astype(np.int64)
+        ids = np.insert(lists.values.to_numpy()[bounds[0]:bounds[-1]], bounds[1:] - bounds[0], end_id)
+        counts = np.diff(bounds) + 1
+        pieces = -(-counts // capacity)
+        row = np.repeat(np.arange(len(counts)), pieces)
+        piece = np.arange(len(row)) - (np.cumsum(pieces) - pieces)[row]
+        first = ((counts - 1) % capacity + 1)[row]
+        length = np.where(piece == 0, first, capacity)
+        # Pieces follow each other as their ids do, so the ids only get new bounds.
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-            names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()),
+             pa.array(np.where(piece == 0, 0, first + (piece - 1) * capacity)), pa.array(length),
+             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(ids, pa.int32()))],
+            names=["doc_id", "piece", "start", "length", "ids"])
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -151,23 +152,27 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_i
     ``docs`` has an integer ``doc_id`` (unique) and a ``text``; other columns are ignored. Only
     documents longer than a sequence are cut; their first piece takes the remainder. A NULL or
     empty text is the end id alone. Returns one row per piece: ``doc_id``, ``piece`` (from 0),
-    ``start`` (ids of the document before it), ``length``, ``ids_crc32`` (of its ids as
-    little-endian 32-bit integers), ``sequence_id`` and ``offset`` (its place in the sequence).
+    ``start`` (ids of the document before it), ``length``, ``ids`` (array of int),
+    ``sequence_id`` and ``offset`` (its place in the sequence). The ids of a sequence's pieces,
+    joined in the order of ``offset``, are the sequence.
     """
     cut = functools.partial(_cut, capacity=capacity, end_id=end_id)
     pieces = stored(encode_texts(docs, ranks_path).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+        cut, "doc_id long, piece int, start long, length long, ids array<int>",
+    ).withColumn("key", F.monotonically_increasing_id()), "pieces")
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     slots = plan_slots(histogram, capacity)
 
+    # Pieces are numbered without their ids, which join them when the places are known.
     groups = sum(histogram.values()) // GROUP + 1
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
+    grouped = pieces.select("key", "doc_id", "piece", "length").withColumn(
+        "group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
     sizes = grouped.groupBy("length", "group").count()
     before = sizes.select("length", "group", (F.sum("count").over(
         Window.partitionBy("length").orderBy("group")) - F.col("count")).alias("before"))
-    number = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "piece", "start")) - 1
-    numbered = grouped.withColumn("number", number).join(before, ["length", "group"]).withColumn(
-        "number", F.col("number") + F.col("before")).drop("group", "before")
+    number = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "piece", "key")) - 1
+    numbered = grouped.withColumn("number", number).join(before, ["length", "group"]).select(
+        "key", "length", (F.col("number") + F.col("before")).alias("number"))
     shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     def place(batches):
@@ -179,9 +184,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_i
             at = np.searchsorted(keys, (length << 48) | n, "right") - 1
             turn, inner = np.divmod(n - slots.first[at], slots.per[at])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")),
-                 pa.array(slots.sequence[at] + turn), pa.array(slots.offset[at] + inner * length)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+                [batch.column("key"), pa.array(slots.sequence[at] + turn), pa.array(slots.offset[at] + inner * length)],
+                names=["key", "sequence_id", "offset"])
 
-    return numbered.mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    places = numbered.mapInArrow(place, "key long, sequence_id long, offset long")
+    return pieces.join(places.hint("shuffle_hash"), "key").drop("key")

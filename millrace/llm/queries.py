@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.digests import round_trip_digests
+from millrace.llm.digests import piece_checksums, round_trip_digests
 from millrace.llm.languages import detect_languages, fit_languages
 from millrace.llm.near_duplicates import near_duplicates
 from millrace.llm.packing import pack_documents
@@ -69,8 +69,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"))
+    """All documents packed into sequences of 1,024 tokens, with checksums of the ids."""
+    return piece_checksums(pack_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
