@@ -17,6 +17,7 @@ import re
 import string
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 _FEISTEL_ROUNDS = 8
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _HEX = "0123456789abcdef"
+#: Values of at most so many bits are permuted as one number, longer ones character by character.
+_NUMBER_BITS = 780
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
-    """A keyed permutation of ``range(size)``, different for each ``kind``."""
+    """A keyed permutation of ``range(size)``, different for each ``kind``; ``size`` has 780 bits at most."""
     if size < 2:
         return value
     width = math.isqrt(size - 1) + 1
@@ -43,9 +46,29 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
             return value
 
 
+def _permute_places(places: np.ndarray, sizes: np.ndarray, key: bytes, kind: str) -> np.ndarray:
+    """A keyed permutation of all arrays with ``0 <= places < sizes``, in time that grows with their length.
+
+    Every turn shifts one half of the places by amounts drawn from the other half.
+    """
+    places, middle = places.copy(), len(places) // 2
+    halves = slice(None, middle), slice(middle, None)
+    label = f"{kind}/{len(places)}/".encode() + hashlib.blake2b(sizes.astype("u1").tobytes()).digest()
+    for turn in range(_FEISTEL_ROUNDS):
+        read, changed = halves[turn % 2], halves[1 - turn % 2]
+        seed = hashlib.blake2b(label + bytes([turn]) + places[read].astype("u1").tobytes(), key=key).digest()
+        shifts = np.frombuffer(hashlib.shake_256(seed).digest(4 * len(places[changed])), "<u4")
+        places[changed] = (places[changed] + shifts) % sizes[changed]
+    return places
+
+
 def permute_characters(text: str, key: bytes, kind: str, alphabets: tuple[str, ...] = _ALPHABETS) -> str:
     """Replaces every character by one of the same alphabet; characters of none stay in place."""
     sets = [next((a for a in alphabets if c in a), "") for c in text]
+    if sum(math.log2(len(a)) for a in sets if a) > _NUMBER_BITS:
+        places = np.array([a.index(c) for c, a in zip(text, sets, strict=True) if a])
+        changed = iter(_permute_places(places, np.array([len(a) for a in sets if a]), key, kind).tolist())
+        return "".join(a[next(changed)] if a else c for c, a in zip(text, sets, strict=True))
     value, size = 0, 1
     for c, a in zip(text, sets, strict=True):
         if a:
@@ -148,7 +171,7 @@ _KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"(?P<mail>[A-Za-z0-9_%+-][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", _mail),
     "access_key": (r"\b(?:AKIA|ASIA)(?P<access_key>[A-Z0-9]{16})\b", _secret),
     "secret": (r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key))\s{0,3}[=:]\s{0,3}[\"']?"
-               r"(?P<secret>[A-Za-z0-9+/_-]{8,200})", _secret),
+               r"(?P<secret>(?=[A-Za-z0-9+/_.-]{8})[A-Za-z0-9+/_-]+(?:\.+[A-Za-z0-9+/_-]+)*)", _secret),
     "account": (r"\b(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _account),
     "phone": (r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
               r"|\(\d{3}\) ?\d{3}[-. ]\d{4}(?!\d)|(?<![\d.-])\d{3}[-.]\d{3}[-.]\d{4}(?![\d-]))", _phone),
