@@ -25,6 +25,12 @@ from pyspark.sql import functions as F
 _FEISTEL_ROUNDS = 8
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _HEX = "0123456789abcdef"
+#: Characters of a bank account number, by country.
+_ACCOUNT_LENGTHS = {country: int(length) for length, countries in (x.split(":") for x in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST "
+    "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE "
+    "31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 #: Values of at most so many bits are permuted as one number, longer ones character by character.
 _NUMBER_BITS = 780
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
@@ -122,8 +128,9 @@ def _date(text: str, key: bytes) -> str | None:
     if not _FIRST_DAY <= at <= _LAST_DAY:
         return None
     new = dt.date.fromordinal(_FIRST_DAY + permute(at - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date"))
-    form = "%Y{0}%m{0}%d" if year_first else "%m{0}%d{0}%Y" if month_first else "%d{0}%m{0}%Y"
-    return new.strftime(form.format(mark))
+    width = 1 if 1 in (len(month), len(day)) else 2  # 3/4/2024 has no leading zeros
+    year, month, day = str(new.year), f"{new.month:0{width}}", f"{new.day:0{width}}"
+    return mark.join((year, month, day) if year_first else (month, day, year) if month_first else (day, month, year))
 
 
 def _phone(text: str, key: bytes) -> str | None:
@@ -166,6 +173,20 @@ def _secret(text: str, key: bytes) -> str | None:
     return permute_characters(text, key, "secret", alphabets)
 
 
+def _readings(kind: str, text: str) -> list[str]:
+    """What a found text may be: all of it, or a number at its start that other characters follow.
+
+    A card number ends where a group of digits does, a bank account number where its country's do.
+    """
+    if kind == "card":
+        ends = [m.end() for m in re.finditer(r"\d+", text)]
+        return [text[:end] for end in reversed(ends)]
+    if kind == "account" and text[:2] in _ACCOUNT_LENGTHS:
+        ends = [m.end() for m in re.finditer(r"\S", text)][_ACCOUNT_LENGTHS[text[:2]] - 1:][:1]
+        return [*(text[:end] for end in ends), text]
+    return [text]
+
+
 #: What is looked for, in this order at each place; the replaced part is the named group.
 _KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"(?P<mail>[A-Za-z0-9_%+-][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", _mail),
@@ -176,7 +197,8 @@ _KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "phone": (r"(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
               r"|\(\d{3}\) ?\d{3}[-. ]\d{4}(?!\d)|(?<![\d.-])\d{3}[-.]\d{3}[-.]\d{4}(?![\d-]))", _phone),
     "address": (r"(?<![\d.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", _address),
-    "date": (r"(?<![\d./-])(?P<date>\d{4}(?P<s>[-/.])\d{2}(?P=s)\d{2}|\d{2}(?P<t>[-/.])\d{2}(?P=t)\d{4})(?![./-]?\d)", _date),
+    "date": (r"(?<![\d./-])(?P<date>\d{4}(?P<s>[-/.])\d{1,2}(?P=s)\d{1,2}|\d{1,2}(?P<t>[-/.])\d{1,2}(?P=t)\d{4})"
+             r"(?![./-]?\d)", _date),
     "social": (r"(?<![\d-])(?P<social>\d{3}-\d{2}-\d{4})(?![\d-])", _social),
     "card": (r"(?<![\d])(?P<card>\d(?:[ -]?\d){12,18})(?!\d)", _card),
 }
@@ -188,12 +210,15 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     parts, found, copied, at = [], {}, 0, 0
     while match := _PATTERN.search(text, at):
         kind = next(k for k in _KINDS if match[k] is not None)
-        new = _KINDS[kind][1](match[kind], key)
+        for value in _readings(kind, match[kind]):
+            new = _KINDS[kind][1](value, key)
+            if new is not None:
+                break
         if new is None:  # not valid for its kind: another kind may begin at the next character
             at = match.start() + 1
             continue
         parts += [text[copied:match.start(kind)], new]
-        copied = at = match.end(kind)
+        copied = at = match.start(kind) + len(value)
         found[kind] = found.get(kind, 0) + 1
     return "".join([*parts, text[copied:]]), found
 
