@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a table, which is written as Parquet and read
 again as the next one's ``docs``. All stages but the last return the columns of ``documents``:
-``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, and ``row_id``, a number of the row. Later
+stages tell rows apart by it, as a ``doc_id`` may be NULL or stand in the table more than once.
 """
 
 from __future__ import annotations
@@ -19,36 +20,69 @@ from millrace.llm.repeated_passages import remove_repeated_passages
 from millrace.llm.tables import stored
 
 
+#: Any character but white space.
+_IN_WORDS = r"[^\x20\x09-\x0D]"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``row_id``, which is unique and grows with ``doc_id``; rows without one come last.
+
+    Numbers are settled once the table is written.
+    """
+    # The last two keys spread rows without an id, and copies, over the tasks.
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.monotonically_increasing_id())
+    return ordered.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    return docs if "row_id" in docs.columns else stored(_numbered(docs), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with ``row_id`` as their ``doc_id``, and ``given_id``, the one they came with."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text", F.col("doc_id").alias("given_id"))
+
+
 def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the ``text`` of ``texts`` (by ``doc_id``) and its length."""
-    changed = docs.drop("text", "n_chars").join(texts.select("doc_id", "text"), "doc_id")
+    """``docs`` with the ``text`` of ``texts``, whose ``doc_id`` is the ``row_id``, and its length."""
+    changed = docs.drop("text", "n_chars").join(texts.select(F.col("doc_id").alias("row_id"), "text"), "row_id")
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier, fitted on all labels, rejects."""
-    return keep_good(docs, fit_quality(docs, corpus.labels(spark, folder)))
+    return _numbered(keep_good(docs, fit_quality(docs, corpus.labels(spark, folder))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Documents without words are no duplicates of each other, unless they also have the same id and text.
+    """
+    docs = _with_row_ids(docs)
+    kept = near_duplicates(_by_row(docs)).filter("kept and n_shingles > 0").select(F.col("doc_id").alias("row_id"))
+    wordless = docs.filter(~F.coalesce("text", F.lit("")).rlike(_IN_WORDS))
+    single = wordless.groupBy("doc_id", "text").agg(F.min("row_id").alias("row_id")).select("row_id")
+    return docs.join(kept.union(single), "row_id", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes passages that stand in an earlier document; broken characters at the cuts go too."""
+    docs = _with_row_ids(docs)
     kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return _with_text(docs, remove_repeated_passages(docs).select("doc_id", kept.alias("text")))
+    return _with_text(docs, remove_repeated_passages(_by_row(docs)).select("doc_id", kept.alias("text")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts pseudonyms in the place of personal data."""
-    return _with_text(docs, pseudonymise(docs, corpus.pseudonym_key()))
+    docs = _with_row_ids(docs)
+    return _with_text(docs, pseudonymise(_by_row(docs), corpus.pseudonym_key()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the texts into training sequences; one row for each piece of a document."""
-    return pack_documents(docs, corpus.tokenizer_file("byte_bpe_50k.tiktoken"))
+    packed = pack_documents(_by_row(_with_row_ids(docs)), corpus.tokenizer_file("byte_bpe_50k.tiktoken"), also=["given_id"])
+    return packed.withColumnsRenamed({"doc_id": "row_id", "given_id": "doc_id"})
 
 
 STAGES = [

@@ -12,6 +12,7 @@ within their length, and their number decides their sequence and place.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -146,11 +147,13 @@ def _cut(batches, capacity: int, end_id: int):
             names=["doc_id", "piece", "start", "length", "ids"])
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2, also: Sequence[str] = (),
+) -> DataFrame:
     """Packs the token ids of all texts, each followed by ``end_id``, into sequences of ``capacity``.
 
-    ``docs`` has an integer ``doc_id`` (unique) and a ``text``; other columns are ignored. Only
-    documents longer than a sequence are cut; their first piece takes the remainder. A NULL or
+    ``docs`` has an integer ``doc_id`` (unique) and a ``text``; columns named in ``also`` are
+    returned with every piece, others are ignored. Only documents longer than a sequence are cut; their first piece takes the remainder. A NULL or
     empty text is the end id alone. Returns one row per piece: ``doc_id``, ``piece`` (from 0),
     ``start`` (ids of the document before it), ``length``, ``ids`` (array of int),
     ``sequence_id`` and ``offset`` (its place in the sequence). The ids of a sequence's pieces,
@@ -172,7 +175,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_i
         Window.partitionBy("length").orderBy("group")) - F.col("count")).alias("before"))
     number = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "piece", "key")) - 1
     numbered = grouped.withColumn("number", number).join(before, ["length", "group"]).select(
-        "key", "length", (F.col("number") + F.col("before")).alias("number"))
+        "key", "doc_id", "length", (F.col("number") + F.col("before")).alias("number"))
     shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     def place(batches):
@@ -184,8 +187,10 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_i
             at = np.searchsorted(keys, (length << 48) | n, "right") - 1
             turn, inner = np.divmod(n - slots.first[at], slots.per[at])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(slots.sequence[at] + turn), pa.array(slots.offset[at] + inner * length)],
-                names=["key", "sequence_id", "offset"])
+                [batch.column("key"), batch.column("doc_id"), pa.array(slots.sequence[at] + turn), pa.array(slots.offset[at] + inner * length)],
+                names=["key", "doc_id", "sequence_id", "offset"])
 
-    places = numbered.mapInArrow(place, "key long, sequence_id long, offset long")
-    return pieces.join(places.hint("shuffle_hash"), "key").drop("key")
+    places = numbered.mapInArrow(place, "key long, doc_id long, sequence_id long, offset long")
+    if also:
+        places = places.join(docs.select("doc_id", *also), "doc_id")
+    return pieces.join(places.drop("doc_id").hint("shuffle_hash"), "key").drop("key")
