@@ -16,7 +16,7 @@ from millrace.llm.near_duplicates import near_duplicates
 from millrace.llm.packing import pack_documents
 from millrace.llm.pseudonyms import pseudonymise
 from millrace.llm.quality_classifier import fit_quality, keep_good
-from millrace.llm.repeated_passages import remove_repeated_passages
+from millrace.llm.repeated_passages import remove_repeated_passages, shortened_texts
 from millrace.llm.tables import stored
 
 
@@ -44,9 +44,14 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the ``text`` of ``texts``, whose ``doc_id`` is the ``row_id``, and its length."""
-    changed = docs.drop("text", "n_chars").join(texts.select(F.col("doc_id").alias("row_id"), "text"), "row_id")
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """``docs`` with the ``text`` of ``texts``, whose ``doc_id`` is the ``row_id``, and its length.
+
+    Rows without a text there stay as they are.
+    """
+    new = texts.select(F.col("doc_id").alias("row_id"), F.col("text").alias("new_text"))
+    return docs.join(new, "row_id", "left").withColumns({
+        "text": F.coalesce("new_text", "text"),
+        "n_chars": F.coalesce(F.length("new_text").cast("long"), "n_chars")}).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,10 +72,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes passages that stand in an earlier document; broken characters at the cuts go too."""
+    """Removes passages that stand in an earlier document; characters cut in two go too."""
     docs = _with_row_ids(docs)
-    kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return _with_text(docs, remove_repeated_passages(_by_row(docs)).select("doc_id", kept.alias("text")))
+    return _with_text(docs, shortened_texts(remove_repeated_passages(_by_row(docs))))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

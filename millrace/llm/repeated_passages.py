@@ -246,6 +246,29 @@ def _without_spans(batches) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "kept", "spans"])
 
 
+def _whole_characters(batches) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        texts = []
+        for kept, spans in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist(), strict=True):
+            parts, at, removed = [], 0, 0
+            for span in spans:
+                cut = span["start"] - removed
+                parts.append(kept[at:cut])
+                at, removed = cut, removed + span["end"] - span["start"]
+            # Between two cuts only the first and the last character can be incomplete.
+            texts.append("".join(part.decode("utf-8", "ignore") for part in [*parts, kept[at:]]))
+        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+
+def shortened_texts(done: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents from which ``remove_repeated_passages`` took something.
+
+    Characters of which a cut left a part are dropped; all others stay.
+    """
+    return done.filter(F.size("spans") > 0).select("doc_id", "kept", "spans").mapInArrow(
+        _whole_characters, "doc_id long, text string")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Removes every byte that lies in a ``LENGTH``-byte string which also starts earlier.
 
