@@ -98,6 +98,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def distinct_spans(data: np.ndarray, lengths: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The distinct ones of the byte spans that ``data`` consists of, and for each span its number among them.
+
+    Spans are compared byte by byte, so different ones never get the same number.
+    """
+    ends = np.zeros(len(lengths) + 1, np.int32)
+    np.cumsum(lengths, out=ends[1:])
+    spans = pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+    found = spans.dictionary_encode()
+    return found.dictionary, found.indices.to_numpy()
+
+
 def grouped(function: np.ufunc, values: np.ndarray, bounds: np.ndarray, empty) -> np.ndarray:
     """``function`` over each group ``values[bounds[i]:bounds[i + 1]]``; ``empty`` where it has none."""
     out = np.full(len(bounds) - 1, empty, values.dtype)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 10
 #: Pre-tokens remembered by a task; the memory is cleared when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
+
+#: Texts are encoded in slices of about this size, which bounds a task's arrays.
+SLICE_BYTES = 1 << 19
 
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
 
@@ -121,11 +124,8 @@ class BytePairs:
         starts = np.flatnonzero(token_starts(chars, texts[:-1][texts[:-1] < len(chars)]))
         first = at[starts]
         last = np.append(first[1:], len(data))
-        hashes = arrays.span_hashes(arrays.prefix_hash(data), first, last)
-        _, example, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        encoded = self._encode_distinct(
-            [raw[a:b] for a, b in zip(first[example].tolist(), last[example].tolist(), strict=True)])
+        pieces, inverse = arrays.distinct_spans(data, last - first)
+        encoded = self._encode_distinct(pieces.to_pylist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) >> 2
         flat = np.frombuffer(b"".join(encoded), np.int32)
         begin = np.cumsum(sizes) - sizes
@@ -145,6 +145,9 @@ def byte_pairs(file_name: str) -> BytePairs:
         return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
+_ENCODED = "doc_id long, piece int, ids array<int>"
+
+
 def send_ranks(docs: DataFrame, ranks_path: str) -> str:
     """Sends the rank file to the executors and returns the name it has there."""
     docs.sparkSession.sparkContext.addFile(ranks_path)
@@ -153,7 +156,7 @@ def send_ranks(docs: DataFrame, ranks_path: str) -> str:
 
 def _encode(batches, ranks: str) -> Iterator[pa.RecordBatch]:
     coder = byte_pairs(ranks)
-    for rows, data, offsets in arrays.text_slices(batches, column=2):
+    for rows, data, offsets in arrays.text_slices(batches, SLICE_BYTES, column=2):
         ids, bounds = coder.encode(data, offsets)
         yield pa.RecordBatch.from_arrays(
             [rows.column(0), rows.column(1), pa.ListArray.from_arrays(bounds.astype(np.int32), ids)],
@@ -202,6 +205,16 @@ def _stitched(long_texts: DataFrame) -> DataFrame:
         "doc_id", "piece", F.array_join(F.col("parts.text"), "").alias("text"))
 
 
+def _encoded_parts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
+    """Short texts as ``(doc_id, piece, text)``, not yet encoded, and ``(doc_id, ids)`` of the long ones."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    long = F.length("text") > CHUNK_CHARS
+    pieces = _stitched(texts.filter(long)).mapInArrow(functools.partial(_encode, ranks=ranks), _ENCODED)
+    joined = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("piece", "ids"))).alias("pieces"))
+    short = texts.filter(~long).select("doc_id", F.lit(0).alias("piece"), "text")
+    return short, joined.select("doc_id", F.flatten("pieces.ids").alias("ids"))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """The token ids of every whole text.
 
@@ -211,14 +224,28 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     each row of ``docs``; a NULL or empty text has no ids.
     """
     ranks = send_ranks(docs, ranks_path)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    long = F.length("text") > CHUNK_CHARS
-    encode = functools.partial(_encode, ranks=ranks)
-    kinds = "doc_id long, piece int, ids array<int>"
-    short = texts.filter(~long).select("doc_id", F.lit(0).alias("piece"), "text").mapInArrow(encode, kinds)
-    pieces = _stitched(texts.filter(long)).mapInArrow(encode, kinds)
-    joined = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("piece", "ids"))).alias("pieces"))
-    return short.select("doc_id", "ids").union(joined.select("doc_id", F.flatten("pieces.ids").alias("ids")))
+    short, joined = _encoded_parts(docs, ranks)
+    return short.mapInArrow(functools.partial(_encode, ranks=ranks), _ENCODED).select("doc_id", "ids").union(joined)
+
+
+def round_trip(docs: DataFrame, ranks_path: str, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+               schema: str) -> DataFrame:
+    """``step`` over the rows of ``decode_ids(encode_texts(docs))``.
+
+    All steps of a row share one Python process, so a task holds the vocabulary once and neither
+    ids nor bytes travel between processes.
+    """
+    ranks = send_ranks(docs, ranks_path)
+
+    def from_texts(batches):
+        encoded = (rows.select(["doc_id", "ids"]) for rows in _encode(batches, ranks))
+        return step(_decode(encoded, ranks))
+
+    def from_ids(batches):
+        return step(_decode(batches, ranks))
+
+    short, joined = _encoded_parts(docs, ranks)
+    return short.mapInArrow(from_texts, schema).union(joined.mapInArrow(from_ids, schema))
 
 
 def _decode(batches, ranks: str) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.llm.byte_pairs import decode_ids, encode_texts
+from millrace.llm.byte_pairs import round_trip
 
 
 @functools.cache
@@ -40,8 +40,7 @@ def _digests(batches):
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encodes every text, decodes the ids, and returns ``doc_id``, ``n_tokens`` and the SHA-256 of
     the ids (decimal, joined by commas) and of the decoded bytes. A vocabulary may have 131,072 ids."""
-    return decode_ids(encode_texts(docs, ranks_path), ranks_path).mapInArrow(
-        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return round_trip(docs, ranks_path, _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def _checksums(batches):
