@@ -51,11 +51,11 @@ def _training_rows(batches):
 
 def _fit(batches, passes: int):
     """Weights from all rows of this task, the last one being the bias."""
-    examples = [
-        (label, *np.unique(np.asarray(features, np.int32), return_counts=True))
-        for batch in batches
-        for label, features in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-    ]
+    examples = []
+    for batch in batches:
+        bounds, features = batch.column(2).offsets.to_numpy(), batch.column(2).values.to_numpy()
+        for row, label in enumerate(batch.column(1).to_pylist()):
+            examples.append((label, *np.unique(features[bounds[row]:bounds[row + 1]], return_counts=True)))
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
     def weights(at):
