@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.digests import piece_checksums, round_trip_digests
+from millrace.llm.filter_audit import audit_filters, usual_filters, with_text_checks
 from millrace.llm.languages import detect_languages, fit_languages
 from millrace.llm.near_duplicates import near_duplicates
 from millrace.llm.packing import pack_documents
@@ -84,3 +85,8 @@ def remove_passages(spark: SparkSession, folder: str) -> DataFrame:
     return done.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_usual_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five usual filters remove from each source, in every order of applying them."""
+    return audit_filters(with_text_checks(documents(spark, folder), labels(spark, folder)), usual_filters())
