@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.digests import piece_checksums, round_trip_digests
 from millrace.llm.filter_audit import audit_filters, usual_filters, with_text_checks
+from millrace.llm.language_model import score_texts
 from millrace.llm.languages import detect_languages, fit_languages
 from millrace.llm.near_duplicates import near_duplicates
 from millrace.llm.packing import pack_documents
@@ -90,3 +91,10 @@ def remove_passages(spark: SparkSession, folder: str) -> DataFrame:
 def audit_usual_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five usual filters remove from each source, in every order of applying them."""
     return audit_filters(with_text_checks(documents(spark, folder), labels(spark, folder)), usual_filters())
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all texts; a tenth of them, by the CRC-32 of the id, is held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = score_texts(documents(spark, folder).withColumn("learn", ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
