@@ -27,11 +27,14 @@ _IN_WORDS = r"[^\x20\x09-\x0D]"
 def _numbered(docs: DataFrame) -> DataFrame:
     """Adds ``row_id``, which is unique and grows with ``doc_id``; rows without one come last.
 
-    Numbers are settled once the table is written.
+    The rows are stored first, so what made them runs once and only narrow rows are sorted.
     """
+    kept = stored(docs.withColumn("_place", F.monotonically_increasing_id()), "kept")
     # The last two keys spread rows without an id, and copies, over the tasks.
-    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.monotonically_increasing_id())
-    return ordered.withColumn("row_id", F.monotonically_increasing_id())
+    ordered = kept.select("_place", "doc_id", F.xxhash64("text").alias("copy")).orderBy(
+        F.asc_nulls_last("doc_id"), "copy", "_place")
+    numbers = ordered.select("_place", F.monotonically_increasing_id().alias("row_id"))
+    return kept.join(numbers, "_place").drop("_place")
 
 
 def _with_row_ids(docs: DataFrame) -> DataFrame:
