@@ -129,34 +129,34 @@ def frequent_word_counts(values: DataFrame, min_share: float = 0.001, value_col:
     in a tree, ``fan_in`` per task, so no task holds more than fan_in * k words.
     """
     k = int(1 / min_share)
-    level = partial_summaries(words(values, value_col, pattern, stop_words), k)
+    return summary_estimates(word_summary(words(values, value_col, pattern, stop_words), k, fan_in), k)
+
+
+def word_summary(words_df: DataFrame, k: int, fan_in: int = 16) -> DataFrame:
+    """One Misra-Gries summary of all words, merged in a tree."""
+    level = partial_summaries(words_df, k)
     parts = level.rdd.getNumPartitions()
     while parts > 1:
         parts = -(-parts // fan_in)
         level = merged_summaries(level, k, parts)
-    return level.mapInPandas(partial(_report, k=k), "word string, count long")
+    return level
 
 
-def partial_summaries(words_df: DataFrame, k: int) -> DataFrame:
-    """One Misra-Gries summary per task: at most k ``word, n`` rows plus a row with ``seen``.
+def summary_estimates(summary: DataFrame, k: int) -> DataFrame:
+    """``word, count`` as a single summary tells them."""
+    return summary.mapInPandas(partial(_report, k=k), "word string, count long")
 
-    Works on bounded tables and streams alike (``mapInPandas`` is stateless).
-    """
+
+def partial_summaries(words_df: DataFrame, k: int) -> DataFrame:
+    """One Misra-Gries summary per task: at most k ``word, n`` rows plus a row with ``seen``."""
     return words_df.select("word").mapInPandas(partial(_summarize, k=k), _SUMMARY_SCHEMA)
 
 
 def merged_summaries(summaries: DataFrame, k: int, tasks: int) -> DataFrame:
-    """Merges summaries into at most ``tasks`` summaries (one per task); stream-safe."""
+    """Merges summaries into at most ``tasks`` summaries (one per task)."""
     return summaries.repartition(tasks).mapInPandas(partial(_merge, k=k), _SUMMARY_SCHEMA)
 
 
-def merge_into(summary: pd.Series, seen: int, batches: Iterator[pd.DataFrame], k: int) -> tuple[pd.Series, int]:
-    """Merges summary rows (as made by :func:`partial_summaries`) into an existing summary."""
-    more, more_seen = _combined(batches, k)
-    combined = pd.concat([summary, more]).groupby(level=0).sum()
-    return _merge_summary(combined, k), seen + more_seen
-
-
 def estimates(summary: pd.Series, seen: int, k: int) -> pd.DataFrame:
     """``word, count`` upper estimates: counter plus the bound on what the merges removed."""
     slack = (seen - int(summary.sum())) // (k + 1)

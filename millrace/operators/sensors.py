@@ -190,3 +190,18 @@ def hourly_averages(int_readings: DataFrame, width: str = "1 hour") -> DataFrame
     return windowed.agg(F.count(F.lit(1)).alias("readings"), F.avg("Value").alias("AvgValue")).select(
         *SENSOR_KEY, F.col("_window.start").alias("window_start"), "readings", "AvgValue"
     )
+
+
+def hourly_sums(int_readings: DataFrame, allowed: str = "20 minutes") -> DataFrame:
+    """Per sensor and UTC hour of event time, sums that can be added up over parts of the data.
+
+    ``int_readings`` also has ``broker_time``. ``readings`` counts the numeric readings, ``late_readings`` those
+    that the broker got more than ``allowed`` after the end of their hour; ``numbers`` and ``total``
+    count and sum the non-NULL integers.
+    """
+    micros = 1_000_000
+    start = F.floor(F.unix_micros("Timestamp") / F.lit(3600 * micros)) * F.lit(3600)
+    closed = (start + 3600 + int(_interval_seconds(allowed))) * F.lit(micros)
+    return int_readings.groupBy(*SENSOR_KEY, F.timestamp_seconds(start).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.unix_micros("broker_time") > closed).alias("late_readings"),
+        F.count("Value").alias("numbers"), F.coalesce(F.sum("Value"), F.lit(0)).alias("total"))

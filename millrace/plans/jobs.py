@@ -27,7 +27,7 @@ from millrace.operators.sensors import (
     sensor_line_rejects,
 )
 from millrace.plans import sensor_batch
-from millrace.sinks.tables import VersionedTable, copy_table, write_json_lines, write_text_lines
+from millrace.sinks.tables import KeyedTable, VersionedTable, copy_table, write_json_lines, write_text_lines
 from millrace.sources.tables import load_table, register_table_view
 from millrace.sources.topics import (
     MESSAGE_ID,
@@ -158,12 +158,23 @@ def stream_sensor_averages_keyed(spark: SparkSession, tables: str) -> DataFrame:
         trigger=UNTIL_CAUGHT_UP,
         state_partitions=state_partitions(spark),
     )
-    table = VersionedTable(spark, root)
-    if table.latest_version() is None:  # an empty topic produced no batch
+    table = sensor_jobs.average_table(spark, root)
+    if table.is_empty():  # no numeric readings
         return spark.createDataFrame([], sensor_jobs.AVERAGE_SCHEMA)
     return table.read()
 
 
+def stream_hourly_sensor_averages(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs the hourly stream over the topic and returns every sensor's hours, late readings included."""
+    root = fresh_folder(spark, "sensor-hours")
+    sensor_jobs.start_hourly_average_stream(
+        spark, topic(tables, SENSOR_TOPIC), root, fresh_folder(spark, "sensor-hours-checkpoint"),
+        trigger=UNTIL_CAUGHT_UP,
+        state_partitions=state_partitions(spark),
+    )
+    return sensor_jobs.read_hourly_averages(spark, root)
+
+
 def stream_sensor_averages_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Runs the CSV stream and reads back the folder of its last batch."""
     folder = fresh_folder(spark, "sensor-averages-csv")
@@ -321,7 +332,7 @@ def stream_word_counts_to_view(spark: SparkSession, tables: str, view: str = "wo
     return spark.sql(f"SELECT word, count FROM {view}")
 
 
-def upsert_word_counts(spark: SparkSession, word_table: VersionedTable, tables: str) -> DataFrame:
+def upsert_word_counts(spark: SparkSession, word_table: KeyedTable, tables: str) -> DataFrame:
     """Streams the label topic's word counts into ``word_table`` by word; returns the table."""
     topic_jobs.start_word_count_upsert_stream(
         spark, topic(tables, LABEL_TOPIC), word_table, fresh_folder(spark, "word-upsert-checkpoint"),

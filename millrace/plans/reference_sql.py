@@ -214,3 +214,10 @@ FROM d GROUP BY NS, SensorID"""
 HOURLY_SENSOR_AVERAGES_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED}, {_NUMERIC_READINGS}
 SELECT NS, SensorID, date_trunc('hour', Timestamp) AS window_start, count(*) AS readings, avg(Value) AS AvgValue
 FROM ints GROUP BY NS, SensorID, date_trunc('hour', Timestamp)"""
+
+HOURLY_SENSOR_AVERAGES_WITH_LATE_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED}, {_NUMERIC_READINGS},
+    b AS (SELECT DISTINCT topic, "partition", "offset", timestamp AS broker_time FROM sensor_topic),
+    h AS (SELECT *, date_trunc('hour', Timestamp) AS hour FROM ints JOIN b USING (topic, "partition", "offset"))
+SELECT NS, SensorID, hour, count(*) AS readings,
+       count(*) FILTER (WHERE broker_time > hour + INTERVAL 80 MINUTE) AS late_readings, avg(Value) AS AvgValue
+FROM h GROUP BY NS, SensorID, hour"""

@@ -12,8 +12,10 @@ import json
 import os
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -38,6 +40,9 @@ TOPIC_SCHEMA = StructType(
 
 MESSAGE_ID = ("topic", "partition", "offset")
 
+#: Streams keep one state row for so many offsets of a partition.
+OFFSET_BLOCK = 1 << 14
+
 
 @dataclass(frozen=True)
 class TopicSource:
@@ -47,12 +52,6 @@ class TopicSource:
     security settings, ``topic`` is subscribed. Any other format reads a landed export at
     ``path`` with the broker's columns. ``may_hold_copies`` says whether the same message can
     appear twice (true for landed exports, false for a broker).
-
-    ``dedupe_horizon`` (for example ``"1 day"``) bounds the state a stream keeps to drop
-    copies: identities are forgotten once broker time has moved that far past them. Copies
-    share their broker time, so they are still caught; but a message whose file lands more
-    than the horizon behind the newest broker time seen is taken for late and dropped.
-    Without it the stream remembers every identity it has seen.
     """
 
     path: str | None = None
@@ -60,7 +59,6 @@ class TopicSource:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     may_hold_copies: bool = True
-    dedupe_horizon: str | None = None
 
     @staticmethod
     def kafka(bootstrap_servers: str, topic: str, **options: str) -> "TopicSource":
@@ -69,9 +67,9 @@ class TopicSource:
         return TopicSource(topic=topic, format="kafka", options=opts, may_hold_copies=False)
 
     @staticmethod
-    def landed(path: str, dedupe_horizon: str | None = None) -> "TopicSource":
+    def landed(path: str) -> "TopicSource":
         """A topic landed as files with the broker's columns (folder, file or glob)."""
-        return TopicSource(path=path, dedupe_horizon=dedupe_horizon)
+        return TopicSource(path=path)
 
 
 def _kafka_reader(reader, source: TopicSource, bounded: bool):
@@ -119,23 +117,44 @@ def stream_topic(spark: SparkSession, source: TopicSource, max_files_per_trigger
     return reader.load(_streamable_path(source.path))
 
 
-def distinct_messages(messages: DataFrame, source: TopicSource | None = None, time_col: str = "timestamp") -> DataFrame:
+def _first_copies(key, batches, state):
+    """The rows of one block of offsets that neither ``state`` nor an earlier row has seen."""
+    seen = np.zeros(OFFSET_BLOCK, bool)
+    if state.exists:
+        for start, end in zip(*state.get, strict=True):
+            seen[start:end] = True
+    for rows in batches:
+        offsets = (rows["offset"] % OFFSET_BLOCK).to_numpy(np.int64)
+        new = ~seen[offsets] & ~rows["offset"].duplicated().to_numpy()
+        seen[offsets] = True
+        yield rows.loc[new, rows.columns != "_block"]
+    edges = np.flatnonzero(np.diff(seen, prepend=False, append=False))
+    state.update((edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def _new_messages(messages: DataFrame) -> DataFrame:
+    """The stream without copies of messages it has delivered before, however late they come.
+
+    Offsets of a partition count up without gaps, so what has been seen is kept as ranges of offsets:
+    one small state row for each block of ``OFFSET_BLOCK`` offsets, not one for each message. Blocks
+    also spread the messages of a large partition over all tasks.
+    """
+    blocks = messages.withColumn("_block", F.floor(F.col("offset") / OFFSET_BLOCK)).groupBy("topic", "partition", "_block")
+    return blocks.applyInPandasWithState(
+        _first_copies, messages.schema, "starts array<int>, ends array<int>", "append", GroupStateTimeout.NoTimeout)
+
+
+def distinct_messages(messages: DataFrame, source: TopicSource | None = None) -> DataFrame:
     """One row per message identity ``(topic, partition, offset)``.
 
     Copies in a landed export are exact, so on a bounded table a plain ``distinct`` over
     the selected columns (all derived from the message) keeps one per identity; it runs as
-    a hash aggregation with a map-side pre-aggregation. On a stream it becomes a
-    de-duplication on the identity that keeps the seen identities as state.
-    A broker never delivers copies, so its messages pass through unchanged.
+    a hash aggregation with a map-side pre-aggregation. On a stream the ranges of offsets seen
+    so far are kept as state. A broker never delivers copies, so its messages pass through unchanged.
     """
     if source is not None and not source.may_hold_copies:
         return messages
-    if messages.isStreaming:
-        if source is not None and source.dedupe_horizon:
-            bounded = messages.withWatermark(time_col, source.dedupe_horizon)
-            return bounded.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
-        return messages.dropDuplicates(list(MESSAGE_ID))
-    return messages.distinct()
+    return _new_messages(messages) if messages.isStreaming else messages.distinct()
 
 
 def decoded(messages: DataFrame) -> DataFrame:

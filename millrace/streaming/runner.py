@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -10,6 +12,9 @@ EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
 # Process what is there now, in as many micro-batches as the source's limits give, then stop.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+# Readers of a table that a stream replaces or folds have so long to finish.
+KEPT_FOR = dt.timedelta(hours=1)
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, name: str | None = None,
           spark: SparkSession | None = None, state_partitions: int | None = None) -> StreamingQuery:

@@ -12,8 +12,9 @@ Sinks, one per job:
   run's start time, to a snapshot table on each trigger (complete mode). Each batch goes
   to its own folder ``run_ts=<stamp>/batch_id=<n>``, overwritten if the batch is replayed,
   so a restart never leaves a half or doubled batch behind.
-* :func:`start_keyed_average_stream` upserts only the sensors whose average changed
-  (update mode) into a versioned keyed table.
+* :func:`start_keyed_average_stream` upserts only the sensors with new readings
+  (update mode) into a keyed table.
+* :func:`start_hourly_average_stream` keeps averages per sensor and hour, and corrects hours that are over.
 * :func:`start_csv_average_stream` writes the complete averages of each batch as CSV into a
   folder named by the batch id.
 """
@@ -26,30 +27,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.sensors import SENSOR_KEY, averages_as_snapshot
+from millrace.operators.sensors import (
+    SENSOR_KEY,
+    averages_as_snapshot,
+    hourly_sums,
+    numeric_readings,
+    parse_sensor_lines,
+    readings_as_int,
+)
 from millrace.plans.sensor_batch import average_lines
-from millrace.sinks.tables import VersionedTable
+from millrace.sinks.tables import KeyedTable
 from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages, stream_topic
-from millrace.streaming.runner import EVERY_FIVE_SECONDS, start
+from millrace.streaming.runner import EVERY_FIVE_SECONDS, KEPT_FOR, start
 from millrace.workspace import list_children
 
 WATERMARK = "20 minutes"
 AVERAGE_SCHEMA = "NS string, SensorID string, AvgValue double"
+HOURLY_SCHEMA = "NS string, SensorID string, hour timestamp, readings long, late_readings long, AvgValue double"
 
 
 def running_averages(spark: SparkSession, source: TopicSource, on_error: str = "drop",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming ``NS, SensorID, AvgValue`` aggregate over the topic."""
-    messages = stream_topic(spark, source, max_files_per_trigger).select(
-        *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value")
-    )
-    # Copies are dropped here, on the raw lines: the de-duplication shuffles on the message
-    # identity, so the parse after it runs in every task of the batch.
-    lines = distinct_messages(messages, source, time_col="broker_time").drop("broker_time")
-    # Spark allows one watermark per stream. With a de-duplication horizon that is the
-    # broker-time one; the event-time watermark evicts nothing here, so it is left out then.
-    watermark = None if source.may_hold_copies and source.dedupe_horizon else WATERMARK
-    return average_lines(lines, on_error=on_error, observation="sensor_lines", watermark=watermark)
+    messages = stream_topic(spark, source, max_files_per_trigger).select(*MESSAGE_ID, F.col("value").cast("string").alias("value"))
+    # Copies are dropped here, on the raw lines: the de-duplication shuffles on blocks of
+    # offsets, so the parse after it runs in every task of the batch.
+    lines = distinct_messages(messages, source)
+    return average_lines(lines, on_error=on_error, observation="sensor_lines", watermark=WATERMARK)
 
 
 def _utc(stamp: dt.datetime) -> dt.datetime:
@@ -131,25 +135,24 @@ def last_snapshot(spark: SparkSession, snapshots: str, run_ts: dt.datetime) -> D
     raise ValueError(f"no snapshot up to {run_ts} in {snapshots}")
 
 
+def average_table(spark: SparkSession, root: str, keep_for: dt.timedelta | None = None) -> KeyedTable:
+    """The keyed table of current averages at ``root``: ``NS, SensorID, AvgValue``."""
+    return KeyedTable(spark, root, SENSOR_KEY, keep_for=keep_for)
+
+
 def start_keyed_average_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
                                on_error: str = "drop", trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None, keep_versions: int = 10,
+                               max_files_per_trigger: int | None = None, keep_for: dt.timedelta = KEPT_FOR,
                                state_partitions: int | None = None):
-    """Keeps a keyed ``NS, SensorID, AvgValue`` table current, writing only changed sensors.
+    """Keeps the :func:`average_table` at ``table_root`` current.
 
-    Each batch replaces the rows of the sensors it carries and keeps the others. The rows
-    carry absolute averages, so a replayed batch writes the same table again. Of the
-    versions this run writes, the newest ``keep_versions`` stay.
+    Each batch writes one row for every sensor that it brought numeric readings of, and none for others.
+    The rows carry absolute averages, so a replayed batch does no harm.
     """
-    table = VersionedTable(spark, table_root, keep=keep_versions)
+    table = average_table(spark, table_root, keep_for)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*SENSOR_KEY, "AvgValue")
-        if table.latest_version() is None:
-            table.commit(changed)
-            return
-        current = table.read()
-        table.commit(current.join(changed.select(*SENSOR_KEY), list(SENSOR_KEY), "left_anti").unionByName(changed))
+        table.put(batch.select(*SENSOR_KEY, "AvgValue"))
 
     averages = running_averages(spark, source, on_error, max_files_per_trigger)
     writer = averages.writeStream.outputMode("update").foreachBatch(upsert)
@@ -157,6 +160,45 @@ def start_keyed_average_stream(spark: SparkSession, source: TopicSource, table_r
                  spark=spark, state_partitions=state_partitions)
 
 
+def hourly_table(spark: SparkSession, root: str, keep_for: dt.timedelta | None = None) -> KeyedTable:
+    """The keyed table of hourly sums at ``root``; :func:`read_hourly_averages` reads it."""
+    return KeyedTable(spark, root, [*SENSOR_KEY, "hour"], sums=["readings", "late_readings", "numbers", "total"], keep_for=keep_for)
+
+
+def start_hourly_average_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
+                                on_error: str = "drop", trigger: dict | None = None,
+                                max_files_per_trigger: int | None = None, keep_for: dt.timedelta = KEPT_FOR,
+                                state_partitions: int | None = None):
+    """Keeps each sensor's sums per hour of event time current, closed hours included.
+
+    A batch adds what it brings to the hours that it touches, and nothing of an hour is held in
+    between: open hours and corrections of closed ones take the same way, and the result doesn't
+    depend on how the topic is cut into batches. ``checkpoint`` and ``table_root`` belong together: a replayed
+    batch replaces its own sums, but a new checkpoint would add the whole topic again.
+    """
+    table = hourly_table(spark, table_root, keep_for)
+    messages = stream_topic(spark, source, max_files_per_trigger).select(
+        *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value"))
+    readings = readings_as_int(numeric_readings(parse_sensor_lines(distinct_messages(messages, source), on_error=on_error)))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.put(hourly_sums(batch, WATERMARK), number=batch_id)
+
+    writer = readings.withWatermark("Timestamp", WATERMARK).writeStream.outputMode("append").foreachBatch(add)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
+
+
+def read_hourly_averages(spark: SparkSession, table_root: str) -> DataFrame:
+    """``NS, SensorID, hour, readings, late_readings, AvgValue`` as the stream left them."""
+    table = hourly_table(spark, table_root)
+    if table.is_empty():
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    return table.read().select(
+        *SENSOR_KEY, "hour", "readings", "late_readings",
+        F.when(F.col("numbers") > 0, F.col("total") / F.col("numbers")).alias("AvgValue"))
+
+
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "header": "false",
                "multiLine": "true", "escape": '"'}
 

@@ -1,12 +1,13 @@
 """Streams over the label topic: running label and word counts, inspection, consumers.
 
 All of them read the topic from its earliest offsets, drop copies of a message (state keyed
-by the message identity) and decode the value. Running counts are a streaming aggregation
+by blocks of offsets) and decode the value. Running counts are a streaming aggregation
 with one state row per label or word.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,18 @@ from pyspark.sql import functions as F
 from millrace.functions.text import NON_WORD_PATTERN, STOP_WORDS
 from millrace.operators.counts import (
     ANIMAL_LABELS,
-    estimates,
     label_table,
-    merge_into,
     merged_summaries,
-    partial_summaries,
+    summary_estimates,
+    word_summary,
     words,
 )
-from millrace.sinks.tables import VersionedTable
+from millrace.sinks.tables import KeyedTable, VersionedTable
 from millrace.sinks.topics import TopicSink, publish
 from millrace.sources.topics import MESSAGE_ID, TopicSource, decoded, distinct_messages, stream_topic
-from millrace.streaming.runner import EVERY_FIVE_SECONDS, start
+from millrace.streaming.runner import EVERY_FIVE_SECONDS, KEPT_FOR, start
 from millrace.workspace import list_children
 
-COUNT_SCHEMA = "word string, count long"
-
 
 def decoded_stream(spark: SparkSession, source: TopicSource, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic's distinct messages as a stream, key and value as text."""
@@ -45,10 +43,10 @@ def running_word_counts(spark: SparkSession, source: TopicSource, pattern: str =
 
 def start_label_count_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
                              labels: Sequence[str] = ANIMAL_LABELS, trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None, keep_versions: int = 10,
+                             max_files_per_trigger: int | None = None, keep_for: dt.timedelta = KEPT_FOR,
                              state_partitions: int | None = None):
     """After every batch, stores the six label counts, zeros included, as a new table version."""
-    table = VersionedTable(spark, table_root, keep=keep_versions)
+    table = VersionedTable(spark, table_root, keep_for=keep_for)
     values = decoded_stream(spark, source, max_files_per_trigger)
     counted = values.filter(F.col("value").isin(list(labels))).groupBy(F.col("value").alias("label")).agg(
         F.count(F.lit(1)).alias("count")
@@ -95,16 +93,16 @@ def latest_per_key(topic: DataFrame) -> DataFrame:
 
 def start_word_count_view_stream(spark: SparkSession, source: TopicSource, view: str, table_root: str,
                                  checkpoint: str, trigger: dict | None = None,
-                                 max_files_per_trigger: int | None = None, keep_versions: int = 10,
+                                 max_files_per_trigger: int | None = None, keep_for: dt.timedelta = KEPT_FOR,
                                  state_partitions: int | None = None):
     """Keeps a temporary view ``view`` showing the complete current word counts.
 
     Each batch stores its counts as a new version of a table and points the view at it, so
     SQL on ``view`` sees whole batches and the counts never pass through the driver (a
-    memory sink would collect them there). The newest ``keep_versions`` versions stay, so a
-    query still reading an older one has time to finish.
+    memory sink would collect them there). Replaced versions stay for ``keep_for``, so a
+    query still reading one has time to finish.
     """
-    table = VersionedTable(spark, table_root, keep=keep_versions)
+    table = VersionedTable(spark, table_root, keep_for=keep_for)
     counts = running_word_counts(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -116,20 +114,19 @@ def start_word_count_view_stream(spark: SparkSession, source: TopicSource, view:
                  spark=spark, state_partitions=state_partitions)
 
 
-def start_word_count_upsert_stream(spark: SparkSession, source: TopicSource, table: VersionedTable,
+def start_word_count_upsert_stream(spark: SparkSession, source: TopicSource, table: KeyedTable,
                                    checkpoint: str, trigger: dict | None = None,
                                    max_files_per_trigger: int | None = None,
                                    state_partitions: int | None = None):
     """Overwrites the stored ``word, counts`` rows of every word whose running count changed.
 
-    Rows of other words stay as stored. Counts are absolute, so a replayed batch is harmless.
+    ``table`` is keyed by ``word``; a batch writes the words it changed and no others. Counts are
+    absolute, so a replayed batch is harmless.
     """
     counts = running_word_counts(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("word", F.col("count").cast("int").alias("counts"))
-        current = table.read().select("word", "counts")
-        table.commit(current.join(changed.select("word"), "word", "left_anti").unionByName(changed))
+        table.put(batch.select("word", F.col("count").cast("int").alias("counts")))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
@@ -189,48 +186,32 @@ def delivered(spark: SparkSession, deliveries: str, consumer: str) -> DataFrame:
     return spark.read.parquet(target).drop("batch_id")
 
 
-_STATE_SCHEMA = "words array<string>, counts array<long>, seen long"
-
-
 def start_frequent_word_stream(spark: SparkSession, source: TopicSource, table_root: str, checkpoint: str,
-                               min_share: float = 0.001, merge_tasks: int = 16, trigger: dict | None = None,
-                               max_files_per_trigger: int | None = None, keep_versions: int = 10,
+                               min_share: float = 0.001, trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None, keep_for: dt.timedelta = KEPT_FOR,
                                state_partitions: int | None = None):
-    """Keeps estimated counts of every word that may reach ``min_share`` of all words, in bounded state.
+    """Keeps estimated counts of every word that may reach ``min_share`` of all words, in bounded memory.
 
-    Each task of a micro-batch reduces its words to a Misra-Gries summary of
-    k = floor(1/min_share) counters; ``merge_tasks`` tasks merge those, and their summaries
-    (at most merge_tasks * k rows) are merged into one running summary kept as streaming
-    state (k counters, whatever the vocabulary or the number of tasks). After every batch the
+    Each micro-batch is reduced to a Misra-Gries summary of k = floor(1/min_share) counters, which is merged
+    into the running summary (k counters, whatever the vocabulary). That one is kept in the folder of the
+    checkpoint, with the number of its batch, so a replayed batch isn't counted twice. After every batch the
     estimates (true count <= estimate <= true count + min_share * words so far) are stored
     as a new version of ``table_root``.
     """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     k = int(1 / min_share)
     values = decoded_stream(spark, source, max_files_per_trigger).select("value")
-    per_task = partial_summaries(words(values, "value"), k)
-    summaries = merged_summaries(per_task, k, merge_tasks).withColumn("_all", F.lit(0))
-
-    def merge(key, batches, state):
-        if state.exists:
-            kept_words, kept_counts, seen = state.get
-            summary = pd.Series(list(kept_counts), index=list(kept_words), dtype="int64")
-        else:
-            summary, seen = pd.Series(dtype="int64"), 0
-        summary, seen = merge_into(summary, seen, batches, k)
-        state.update((list(summary.index.astype(str)), [int(c) for c in summary.to_numpy()], int(seen)))
-        yield estimates(summary, seen, k)
-
-    table = VersionedTable(spark, table_root, keep=keep_versions)
-    running = summaries.groupBy("_all").applyInPandasWithState(
-        merge, COUNT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    table = VersionedTable(spark, table_root, keep_for=keep_for)
+    summaries = VersionedTable(spark, f"{checkpoint.rstrip('/')}/summaries", keep_for=keep_for)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch)
-
-    writer = running.writeStream.outputMode("update").foreachBatch(store)
+        known = summaries.read() if summaries.latest_version() is not None else None
+        if known is None or known.first()["batch_id"] < batch_id:
+            summary = word_summary(words(batch, "value"), k)
+            if known is not None:
+                summary = merged_summaries(summary.unionByName(known.drop("batch_id")), k, 1)
+            summaries.commit(summary.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        table.commit(summary_estimates(summaries.read().drop("batch_id").coalesce(1), k))
+
+    writer = values.writeStream.outputMode("append").foreachBatch(store)
     return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
                  spark=spark, state_partitions=state_partitions)

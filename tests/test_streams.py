@@ -8,8 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from millrace.plans import jobs
-from millrace.sinks.tables import VersionedTable
-from millrace.sources.topics import TOPIC_SCHEMA, TopicSource
+from millrace.sinks.tables import KeyedTable, VersionedTable
+from millrace.sources.topics import OFFSET_BLOCK, TOPIC_SCHEMA, TopicSource
 from millrace.streaming import sensor_jobs, topic_jobs
 from millrace.streaming.runner import UNTIL_CAUGHT_UP
 from millrace.workspace import fresh_folder
@@ -45,7 +45,7 @@ def test_copies_count_once_across_batches(spark):
     sensor_jobs.start_keyed_average_stream(spark, source, table_root, checkpoint, trigger=UNTIL_CAUGHT_UP)
     land(spark, folder, "b1", [(0, 0, "n1;s;10;2019-03-25 12:00:00.000"), (0, 1, "n1;s;20;2019-03-25 12:00:00.000")])
     sensor_jobs.start_keyed_average_stream(spark, source, table_root, checkpoint, trigger=UNTIL_CAUGHT_UP)
-    assert [tuple(r) for r in VersionedTable(spark, table_root).read().collect()] == [("n1", "s", 15.0)]
+    assert [tuple(r) for r in sensor_jobs.average_table(spark, table_root).read().collect()] == [("n1", "s", 15.0)]
 
 
 def test_stream_in_several_batches_equals_batch(spark):
@@ -91,8 +91,8 @@ def test_label_counts_stream_keeps_zero_rows(spark):
 def test_word_count_upsert_keeps_other_rows(spark):
     folder = fresh_folder(spark, "word-topic")
     land(spark, folder, "b0", [(0, 0, "test The test"), (0, 1, "Test")])
-    table = VersionedTable(spark, fresh_folder(spark, "words"))
-    table.commit(spark.createDataFrame([("test", 7), ("Test", 1), ("old", None)], "word string, counts int"))
+    table = KeyedTable(spark, fresh_folder(spark, "words"), ["word"])
+    table.put(spark.createDataFrame([("test", 7), ("Test", 1), ("old", None)], "word string, counts int"))
     topic_jobs.start_word_count_upsert_stream(spark, TopicSource.landed(f"{folder}/*/*.parquet"), table,
                                               fresh_folder(spark, "cp"), trigger=UNTIL_CAUGHT_UP)
     assert sorted(tuple(r) for r in table.read().collect()) == sorted([("test", 3), ("Test", 1), ("old", None)])
@@ -123,24 +123,51 @@ def test_failed_snapshot_write_fails_the_query(spark):
         )
 
 
-def test_bounded_dedupe_state_gives_the_same_averages(spark):
-    """Files land in broker-time order, one per trigger; copies inside them count once."""
+def test_offset_ranges_tell_late_copies_from_late_messages(spark):
+    """Messages land in any order, some of them again much later; state rows stand for blocks of offsets."""
+    folder = fresh_folder(spark, "ranges-topic")
+    source = TopicSource.landed(f"{folder}/*/*.parquet")
+    positions, deliveries = fresh_folder(spark, "positions"), fresh_folder(spark, "deliveries")
+    block = OFFSET_BLOCK
+    landed = [range(0, 2 * block, 2), [0, 2, 2, 1, block, block - 1], range(2 * block), [5 * block, 7, 5 * block]]
+    for i, offsets in enumerate(landed):
+        rows = spark.createDataFrame([(o,) for o in offsets], "offset long")
+        rows.selectExpr("CAST(NULL AS BINARY) key", "CAST(STRING(offset) AS BINARY) value", "'t' topic", "INT(offset % 1) partition",
+                        "offset", "TIMESTAMP '2026-03-02 00:00:00.123456' timestamp", "0 timestampType").write.parquet(f"{folder}/b{i}")
+        query = topic_jobs.consume(spark, source, "c", positions, deliveries, trigger=UNTIL_CAUGHT_UP, state_partitions=2)
+    got = topic_jobs.delivered(spark, deliveries, "c")
+    assert got.filter("value = string(offset) AND unix_micros(timestamp) % 1000000 = 123456").count() == 2 * block + 1
+    assert got.select("offset").distinct().count() == 2 * block + 1
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
+def test_hourly_stream_corrects_closed_hours_for_any_cut(spark):
     tables = data_dir("sf0.001")
-    topic_rows = spark.read.parquet(f"{tables}/sensor_topic.parquet")
-    cuts = topic_rows.select(F.percentile_approx("timestamp", [0.33, 0.66]).alias("c")).first().c
-    folder = fresh_folder(spark, "horizon-topic")
-    source = TopicSource.landed(f"{folder}/*/*.parquet", dedupe_horizon="1 day")
-    root, checkpoint = fresh_folder(spark, "keyed"), fresh_folder(spark, "cp")
-    bounds = [None, *cuts, None]
-    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        part = topic_rows
-        if lo is not None:
-            part = part.filter(F.col("timestamp") >= F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("timestamp") < F.lit(hi))
-        part.write.parquet(f"{folder}/part{i}")
-        sensor_jobs.start_keyed_average_stream(spark, source, root, checkpoint, trigger=UNTIL_CAUGHT_UP)
-    assert_same_rows(spark_rows(VersionedTable(spark, root).read()), spark_rows(jobs.average_sensor_topic(spark, tables)))
+    rows = spark.read.parquet(f"{tables}/sensor_topic.parquet")
+    expected = spark_rows(jobs.hourly_sensor_averages(spark, tables).withColumnRenamed("window_start", "hour"))
+    late = []
+    for files, order in ((1, "timestamp"), (5, "timestamp"), (4, "offset")):
+        folder, root = fresh_folder(spark, "hourly-topic"), fresh_folder(spark, "hours")
+        rows.repartitionByRange(files, order).write.parquet(folder)
+        sensor_jobs.start_hourly_average_stream(spark, TopicSource.landed(folder), root, fresh_folder(spark, "cp"),
+                                                trigger=UNTIL_CAUGHT_UP, max_files_per_trigger=1)
+        found = sensor_jobs.read_hourly_averages(spark, root)
+        assert_same_rows(spark_rows(found.drop("late_readings")), expected)
+        late.append(spark_rows(found))
+    assert late[0] == late[1] == late[2]
+
+
+def test_hourly_stream_counts_late_readings(spark):
+    """The broker time of these messages is midnight; their event times lie up to two hours before it."""
+    folder, root = fresh_folder(spark, "late-hours"), fresh_folder(spark, "hours")
+    times = ["2026-03-01 22:10:00.000", "2026-03-01 23:10:00.000", "2026-03-01 23:59:59.999"]
+    land(spark, folder, "b0", [(0, i, f"n;s;{v};{t}") for i, (v, t) in enumerate(zip(["1", "NaN", "4"], times))])
+    land(spark, folder, "b1", [(0, 3, f"n;s;4;{times[0]}"), (0, 4, "n;s;RUN;" + times[0])])
+    sensor_jobs.start_hourly_average_stream(spark, TopicSource.landed(f"{folder}/*/*.parquet"), root, fresh_folder(spark, "cp"),
+                                            trigger=UNTIL_CAUGHT_UP, max_files_per_trigger=1)
+    found = sensor_jobs.read_hourly_averages(spark, root).orderBy("hour").collect()
+    assert [(r.readings, r.late_readings) for r in found] == [(2, 2), (2, 0)]
+    assert found[0].AvgValue == 2.5
 
 
 def test_word_count_topic_survives_restart(spark):
