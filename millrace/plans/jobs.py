@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import counts, documents, snapshots, workers
+from millrace.operators import counts, documents, snapshots, timelines, workers
 from millrace.operators.ranking import first_rows, with_position
 from millrace.operators.sensors import (
     event_times,
@@ -27,6 +27,7 @@ from millrace.operators.sensors import (
     sensor_line_rejects,
 )
 from millrace.plans import sensor_batch
+from millrace.sinks.archive import ReadingArchive
 from millrace.sinks.tables import KeyedTable, VersionedTable, copy_table, write_json_lines, write_text_lines
 from millrace.sources.tables import load_table, register_table_view
 from millrace.sources.topics import (
@@ -37,6 +38,7 @@ from millrace.sources.topics import (
     distinct_messages,
     read_partition,
     read_topic,
+    spread_over_slots,
 )
 from millrace.streaming import sensor_jobs, topic_jobs
 from millrace.streaming.runner import UNTIL_CAUGHT_UP
@@ -136,6 +138,29 @@ def hourly_sensor_averages(spark: SparkSession, tables: str) -> DataFrame:
     return hourly_averages(readings.select("NS", "SensorID", "Value", "Timestamp"))
 
 
+def sensor_state_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods that each door or machine spent in one state, from sensors that never send numbers."""
+    return timelines.state_intervals(timelines.state_readings(parse_sensor_topic(spark, tables)))
+
+
+def sensor_silences(spark: SparkSession, tables: str, limit: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """Stretches longer than ``limit`` in which a sensor sent nothing, up to the end of the topic."""
+    source = topic(tables, SENSOR_TOPIC)
+    messages = read_topic(spark, source).select(
+        *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value"))
+    # Copies of a message change no gap, so they may stay.
+    sent = parse_sensor_lines(spread_over_slots(messages), on_error="drop").filter("SensorID <> ''")
+    return timelines.silences(sent, messages.agg(F.max("broker_time")).first()[0], limit)
+
+
+def archive_sensor_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Archives the sensor topic by event day, each reading once, and reads the archive."""
+    archive = ReadingArchive(spark, fresh_folder(spark, "sensor-archive"))
+    sensor_jobs.archive_readings(spark, topic(tables, SENSOR_TOPIC), archive, fresh_folder(spark, "sensor-archive-checkpoint"),
+                                 trigger=UNTIL_CAUGHT_UP, state_partitions=state_partitions(spark))
+    return archive.read()
+
+
 # --- sensor streams ---------------------------------------------------------------------
 
 def stream_sensor_snapshots(spark: SparkSession, tables: str) -> DataFrame:

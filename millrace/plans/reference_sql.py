@@ -221,3 +221,31 @@ HOURLY_SENSOR_AVERAGES_WITH_LATE_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED}, {
 SELECT NS, SensorID, hour, count(*) AS readings,
        count(*) FILTER (WHERE broker_time > hour + INTERVAL 80 MINUTE) AS late_readings, avg(Value) AS AvgValue
 FROM h GROUP BY NS, SensorID, hour"""
+
+SENSOR_STATE_INTERVALS_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED},
+    s AS (SELECT * FROM readings WHERE Value <> '' AND (NS, SensorID) NOT IN
+            (SELECT (NS, SensorID) FROM readings WHERE regexp_matches(Value, '{_NUMERIC}'))),
+    c AS (SELECT *, Value IS DISTINCT FROM lag(Value) OVER o AS changed FROM s
+          WINDOW o AS (PARTITION BY NS, SensorID ORDER BY Timestamp, topic, "partition", "offset")),
+    q AS (SELECT *, sum(changed::INT) OVER (PARTITION BY NS, SensorID ORDER BY Timestamp, topic, "partition", "offset") AS position FROM c),
+    i AS (SELECT NS, SensorID, position, min(Value) AS state, min(Timestamp) AS start_time, count(*) AS readings
+          FROM q GROUP BY NS, SensorID, position)
+SELECT NS, SensorID, CAST(position AS BIGINT) AS position, state, start_time,
+       lead(start_time) OVER (PARTITION BY NS, SensorID ORDER BY position) AS end_time, readings FROM i"""
+
+SENSOR_SILENCES_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED},
+    b AS (SELECT DISTINCT topic, "partition", "offset", timestamp AS broker_time FROM sensor_topic),
+    g AS (SELECT NS, SensorID, broker_time AS silent_from,
+                 lead(broker_time) OVER (PARTITION BY NS, SensorID ORDER BY broker_time) AS silent_to
+          FROM readings JOIN b USING (topic, "partition", "offset") WHERE SensorID <> ''),
+    l AS (SELECT *, epoch_us(coalesce(silent_to, (SELECT max(timestamp) FROM sensor_topic))) - epoch_us(silent_from) AS us FROM g)
+SELECT NS, SensorID, silent_from, silent_to, us // 1000000 AS seconds FROM l WHERE us > 21600000000"""
+
+SENSOR_READING_ARCHIVE_SQL = f"""WITH {_SENSOR_MESSAGES}, {_PARSED},
+    b AS (SELECT DISTINCT topic, "partition", "offset", timestamp AS broker_time FROM sensor_topic),
+    w AS (SELECT d.*, broker_time, line FROM readings d JOIN r USING (topic, "partition", "offset")
+          JOIN b USING (topic, "partition", "offset") WHERE n >= 4),
+    k AS (SELECT *, row_number() OVER (PARTITION BY line ORDER BY broker_time, topic, "partition", "offset") AS k,
+                 count(*) OVER (PARTITION BY line) AS sends FROM w)
+SELECT topic, "partition", "offset", NS, SensorID, Value, Timestamp, CAST(Timestamp AS DATE) AS event_day, sends
+FROM k WHERE k = 1"""

@@ -15,6 +15,7 @@ Sinks, one per job:
 * :func:`start_keyed_average_stream` upserts only the sensors with new readings
   (update mode) into a keyed table.
 * :func:`start_hourly_average_stream` keeps averages per sensor and hour, and corrects hours that are over.
+* :func:`archive_readings` files every reading once, by event day.
 * :func:`start_csv_average_stream` writes the complete averages of each batch as CSV into a
   folder named by the batch id.
 """
@@ -27,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.sensor_fields import line_fields
 from millrace.operators.sensors import (
     SENSOR_KEY,
     averages_as_snapshot,
@@ -36,6 +38,7 @@ from millrace.operators.sensors import (
     readings_as_int,
 )
 from millrace.plans.sensor_batch import average_lines
+from millrace.sinks.archive import ReadingArchive
 from millrace.sinks.tables import KeyedTable
 from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages, stream_topic
 from millrace.streaming.runner import EVERY_FIVE_SECONDS, KEPT_FOR, start
@@ -199,6 +202,23 @@ def read_hourly_averages(spark: SparkSession, table_root: str) -> DataFrame:
         F.when(F.col("numbers") > 0, F.col("total") / F.col("numbers")).alias("AvgValue"))
 
 
+def archive_readings(spark: SparkSession, source: TopicSource, archive: ReadingArchive, checkpoint: str,
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                     state_partitions: int | None = None):
+    """Adds the readings of all messages since the last run to the archive; malformed and short lines are left out.
+
+    ``checkpoint`` belongs to the archive: it tells which messages are in it.
+    """
+    messages = stream_topic(spark, source, max_files_per_trigger).select(
+        *MESSAGE_ID, F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("line"))
+    whole = distinct_messages(messages, source).filter(F.size(line_fields(F.col("line"))) >= 4)
+    readings = parse_sensor_lines(whole.withColumn("value", F.col("line")), on_error="drop")
+
+    writer = readings.writeStream.outputMode("append").foreachBatch(archive.add)
+    return start(writer, checkpoint, trigger or EVERY_FIVE_SECONDS,
+                 spark=spark, state_partitions=state_partitions)
+
+
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "header": "false",
                "multiLine": "true", "escape": '"'}
 

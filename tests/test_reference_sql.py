@@ -54,6 +54,10 @@ CASES = [
     ("json_rejects", jobs.worker_document_rejects, sql.WORKER_DOCUMENT_REJECTS_SQL),
     ("reject_summary", jobs.summarize_sensor_rejects, sql.SENSOR_REJECTS_PER_DAY_SQL),
     ("lateness", jobs.sensor_reading_lateness, sql.SENSOR_LATENESS_SQL),
+    ("hourly_stream", jobs.stream_hourly_sensor_averages, sql.HOURLY_SENSOR_AVERAGES_WITH_LATE_SQL),
+    ("archive", jobs.archive_sensor_readings, sql.SENSOR_READING_ARCHIVE_SQL),
+    ("state_intervals", jobs.sensor_state_intervals, sql.SENSOR_STATE_INTERVALS_SQL),
+    ("silences", jobs.sensor_silences, sql.SENSOR_SILENCES_SQL),
     ("hourly", jobs.hourly_sensor_averages, sql.HOURLY_SENSOR_AVERAGES_SQL),
 ]
 
