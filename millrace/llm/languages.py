@@ -22,19 +22,24 @@ TRAINING_ROWS = 2500
 ROUNDS = 8
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """Bucket of the four bytes that begin at each place; any white space counts as a blank."""
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bucket of the four bytes that begin at each place; white space counts as a blank, and so does the end of a text."""
     text = arrays.LOWER[data]
     text = np.where(arrays.IS_SPACE[text], np.uint8(0x20), text)
-    padded = np.append(text, np.full(3, 0x20, np.uint8)).astype(np.uint32)
-    four = padded[:-3] | padded[1:-2] << 8 | padded[2:-1] << 16 | padded[3:] << 24
+    four = text.astype(np.uint32)
+    for ahead in (1, 2, 3):
+        later = np.append(text[ahead:], np.full(min(ahead, len(text)), 0x20, np.uint8)).astype(np.uint32)
+        for back in range(1, ahead + 1):
+            last = offsets[1:] - back
+            later[last[last >= 0]] = 0x20
+        four |= later << np.uint32(8 * ahead)
     return (four * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
 def _count_grams(batches):
     counts: dict[str, np.ndarray] = {}
     for rows, data, offsets in arrays.text_slices(batches):
-        grams = _grams(data)
+        grams = _grams(data, offsets)
         for i, lang in enumerate(rows.column(2).to_pylist()):
             held = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
             held += np.bincount(grams[offsets[i]:offsets[i + 1]], minlength=BUCKETS)
@@ -123,7 +128,7 @@ def detect_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Da
             share = np.zeros((len(rows), max(1, len(names))))
             if names and len(starts):
                 # A word's 4-grams are those that begin at its bytes; the last ones reach the blank after it.
-                score = np.add.reduceat(table[_grams(data)], np.stack([starts, ends], 1).ravel()[:-1], axis=0)[::2]
+                score = np.add.reduceat(table[_grams(data, offsets)], np.stack([starts, ends], 1).ravel()[:-1], axis=0)[::2]
                 score = score.astype(np.float64)
                 full = np.diff(words) > 0
                 share[full] = mixture(np.exp(np.maximum(score - score.max(1, keepdims=True), -30)),

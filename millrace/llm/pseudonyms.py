@@ -146,10 +146,11 @@ def _social(text: str, key: bytes) -> str | None:
     area, group, serial = text.split("-")
     if area in ("000", "666") or area >= "900" or group == "00" or serial == "0000":
         return None
-    value = ((int(area) - 1) * 99 + int(group) - 1) * 9999 + int(serial) - 1
-    value = permute(value, 899 * 99 * 9999, key, "social")
+    place = int(area) - 1 - (area > "666")  # among the 898 areas in use
+    value = permute((place * 99 + int(group) - 1) * 9999 + int(serial) - 1, 898 * 99 * 9999, key, "social")
     value, serial = divmod(value, 9999)
-    return f"{value // 99 + 1:03}-{value % 99 + 1:02}-{serial + 1:04}".replace("666-", "899-")
+    place, group = divmod(value, 99)
+    return f"{place + 1 + (place >= 665):03}-{group + 1:02}-{serial + 1:04}"
 
 
 def _account(text: str, key: bytes) -> str | None:
@@ -189,7 +190,8 @@ def _readings(kind: str, text: str) -> list[str]:
 
 #: What is looked for, in this order at each place; the replaced part is the named group.
 _KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"(?P<mail>[A-Za-z0-9_%+-][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", _mail),
+    # Only the beginning of a word is tried, so a long word is read once.
+    "mail": (r"(?<![\w.%+-])(?:(?![A-Za-z0-9_%+-])[\w.])*+(?P<mail>[A-Za-z0-9_%+-][\w.%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", _mail),
     "access_key": (r"\b(?:AKIA|ASIA)(?P<access_key>[A-Z0-9]{16})\b", _secret),
     "secret": (r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key))\s{0,3}[=:]\s{0,3}[\"']?"
                r"(?P<secret>(?=[A-Za-z0-9+/_.-]{8})[A-Za-z0-9+/_-]+(?:\.+[A-Za-z0-9+/_-]+)*)", _secret),

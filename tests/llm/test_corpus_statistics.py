@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 from itertools import permutations
 
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from millrace.llm import max_entropy
 from millrace.llm.filter_audit import audit_filters, lehmer_rank, usual_filters, with_text_checks
 from millrace.llm.language_model import score_texts
+from millrace.llm.languages import detect_languages, fit_languages
 from millrace.llm.periodic_runs import periodic_runs
+from millrace.llm.pseudonyms import pseudonymise_text
 
 KINDS = "doc_id long, text string, source string, part string, runs int"  # the last two clash with inner names
 
@@ -162,6 +165,38 @@ def test_chances_of_all_next_words_sum_to_one():
     assert total == pytest.approx(1, abs=1e-4)
 
 
+# --- languages and pseudonyms -----------------------------------------------------------
+
+def test_language_scores_do_not_depend_on_neighbouring_rows(spark):
+    rng = random.Random(4)
+    docs = [(i, " ".join(rng.choices(["der", "und", "the", "and", "la", "é", "x"], k=rng.choice([0, 1, 2, 40]))), lang)
+            for i, lang in enumerate(["de", "en", "fr"] * 100)]
+    kinds = "doc_id long, text string, lang string"
+    model = fit_languages(spark.createDataFrame(docs, kinds))
+    forward, backward = ({r.doc_id: (r.lang_pred, r.score) for r in detect_languages(spark.createDataFrame(rows, kinds).coalesce(1), model).collect()}
+                         for rows in (docs, docs[::-1]))
+    assert forward == backward
+
+
+def test_social_numbers_keep_apart():
+    """Made-up numbers over all areas, those next to the unused area 666 included."""
+    numbers = [f"{area:03}-{group:02}-{serial:04}" for area in range(1, 900) if area != 666 for group, serial in ((1, 1), (64, 3131), (99, 9999))]
+    new = [pseudonymise_text(f"id {number}.", b"k")[0] for number in numbers]
+    assert len(set(new)) == len(numbers)
+    assert all(re.fullmatch(r"id (?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}\.", text) for text in new)
+
+
+def test_mail_addresses_and_long_words():
+    """Made-up addresses; words of a million characters take about as long as other text of that length."""
+    for text, name in [("to .bob@x.org", "bob"), ("ébob.b@x.org", "bob.b"), ("<a+b@x.org>", "a+b")]:
+        changed, found = pseudonymise_text(text, b"k")
+        assert found == {"mail": 1} and changed.endswith(text[text.index("@"):]) and name not in changed
+    start = time.monotonic()
+    for text in ("Ab1" * 300_000, "a." * 300_000, "é" * 300_000):
+        assert pseudonymise_text(text, b"k") == (text, {})
+    assert time.monotonic() - start < 30
+
+
 # --- empty tables -----------------------------------------------------------------------
 
 def test_empty_tables(spark):
