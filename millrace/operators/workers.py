@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import full_name, joined_fields
 from millrace.operators.ranking import first_rows, with_position
+from millrace.workspace import checkpoint_root
 
 KEY = "ID"
 WORKER_COLUMNS = ("ID", "FirstName", "LastName", "Dep")
@@ -24,7 +25,7 @@ VALUE_COLUMNS = ("FirstName", "LastName", "Dep")
 RECORD_FIELDS = ("id", "firstName", "lastName", "department")
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
-KEY_EXISTS, UNKNOWN_KEY, REPEATED_KEY = "key_exists", "unknown_key", "repeated_key"
+KEY_EXISTS, UNKNOWN_KEY, REPEATED_KEY, NO_KEY = "key_exists", "unknown_key", "repeated_key", "no_key"
 
 
 # --- lookups and searches ---------------------------------------------------------------
@@ -164,77 +165,148 @@ def delete_rows(workers: DataFrame, changes: DataFrame, key: str = KEY) -> DataF
 
 # --- a whole change log, in order ---------------------------------------------------------
 
-def apply_change_log(
-    workers: DataFrame,
-    changes: DataFrame,
-    key: str = KEY,
-    order: Sequence[str] = ("changed_at", "change_id"),
-    chunk_seconds: int = 60,
-    materialize: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Applies the change log one change at a time in ``order``; returns (table, rejects).
-
-    With ``materialize`` the decided change log is checkpointed once (to the shared
-    checkpoint folder), so computing both the table and the rejects runs the scan once.
-
-    An insert of a present key, and an update or delete of an absent key, is rejected
-    (reason 'key_exists' or 'unknown_key') and changes nothing.
-
-    Each change touches one key, so what matters for a change is whether its key exists
-    just before it: that is decided by the last insert or delete of the key before it
-    (an insert leaves the key present, a delete absent, accepted or not), or by the
-    original table when there is none. That is a running "last value" per key, computed
-    as a parallel prefix scan so a key with a large share of the log is not one task:
-    changes are cut into chunks of (key, ``chunk_seconds`` of the first order column); a
-    window inside each chunk gives the last existence change before a row, one summary row
-    per chunk carries the chunk's last existence change, and a window over the (few) chunk
-    rows of a key gives what each chunk starts from. The final row of a key holds the values of its last
-    accepted insert or update, or its original values, and exists if its last existence
-    change is an insert (or, without one, if it existed before).
+ORDER = ("changed_at", "change_id")
+_STRETCH = [KEY, "_chunk"]
+
+
+def decide_changes(workers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The change log with ``accepted``: whether each change applies when they run one at a time.
+
+    The order is ``changed_at``, then ``change_id``. An insert of a present key, and an update or delete of an
+    absent key, is refused and changes nothing. So what matters for a change is whether its key exists just
+    before it. That is decided by the last insert or delete of the key before it (an insert leaves the key
+    present, a delete absent, accepted or not), or by the original table (``existed``) when there is none.
+
+    This running "last value" is a parallel prefix scan. The log is cut by position into chunks of about
+    equal length (``_chunk``), whatever its keys and time stamps, so neither a key with a large share of the
+    log nor a bulk load under one time stamp is one task. A window inside each chunk gives the last insert or
+    delete before a row, and a window over the few chunks of a key gives what each chunk starts from.
     """
-    ordering = F.struct(*[F.col(c) for c in order])
     existence_op = F.when(F.col("op").isin(INSERT, DELETE), F.col("op"))
-    log = changes.withColumn("_chunk", F.floor(F.unix_micros(order[0]) / F.lit(chunk_seconds * 1_000_000)))
-
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    log = _cut_by_position(changes)
+    in_chunk = Window.partitionBy(*_STRETCH).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     log = log.withColumn("_before_in_chunk", F.last(existence_op, ignorenulls=True).over(in_chunk))
 
-    chunks = log.groupBy(key, "_chunk").agg(
-        F.max_by(existence_op, F.when(existence_op.isNotNull(), ordering)).alias("_last_in_chunk")
+    chunks = log.groupBy(*_STRETCH).agg(
+        F.max_by(existence_op, F.when(existence_op.isNotNull(), F.struct(*ORDER))).alias("_last_in_chunk")
     )
-    earlier_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    originally = workers.select(key, F.lit(True).alias("_existed"))
+    earlier_chunks = Window.partitionBy(KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    originally = workers.select(KEY, F.lit(True).alias("_existed"))
     chunks = (
         chunks.withColumn("_before_chunk", F.last("_last_in_chunk", ignorenulls=True).over(earlier_chunks))
-        .join(originally, key, "left")
-        .select(key, "_chunk", "_before_chunk", F.coalesce("_existed", F.lit(False)).alias("_existed"))
+        .join(originally, KEY, "left")
+        .select(*_STRETCH, "_before_chunk", F.coalesce("_existed", F.lit(False)).alias("existed"))
     )
 
-    decided = log.join(chunks, [key, "_chunk"])
     previous = F.coalesce(F.col("_before_in_chunk"), F.col("_before_chunk"))
-    present = F.when(previous.isNotNull(), previous == INSERT).otherwise(F.col("_existed"))
-    decided = decided.withColumn(
-        "_accepted", F.when(F.col("op") == INSERT, ~present).otherwise(present)
-    )
+    present = F.when(previous.isNotNull(), previous == INSERT).otherwise(F.col("existed"))
+    return log.join(chunks, _STRETCH).withColumn(
+        "accepted", F.when(F.col("op") == INSERT, ~present).otherwise(present)
+    ).drop("_before_in_chunk", "_before_chunk")
+
+
+def _cut_by_position(changes: DataFrame) -> DataFrame:
+    """The log sorted into ranges of key and order, with the number of each row's range as ``_chunk``.
+
+    It is checkpointed, because Spark may draw the borders anew whenever it computes the ranges again.
+    """
+    spark = changes.sparkSession
+    checkpoint_root(spark)
+    ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return changes.repartitionByRange(ranges, KEY, *ORDER).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+
+
+def apply_change_log(workers: DataFrame, changes: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Applies the change log one change at a time, in order; returns (table, rejects).
+
+    Rejects have the reason 'key_exists' or 'unknown_key', see :func:`decide_changes`. With ``materialize`` the
+    decided log is checkpointed, so computing both the table and the rejects runs the scan once.
+
+    The final row of a key holds the values of its last accepted insert or update, or its original values. It
+    exists if the last insert or delete of the key is an insert (or, without one, if it existed before).
+    """
+    decided = decide_changes(workers, changes)
     if materialize:
         decided = decided.checkpoint(eager=True)
 
-    rejects = decided.filter(~F.col("_accepted")).select(
-        "change_id", "op", key,
+    rejects = decided.filter(~F.col("accepted")).select(
+        "change_id", "op", KEY,
         F.when(F.col("op") == INSERT, F.lit(KEY_EXISTS)).otherwise(F.lit(UNKNOWN_KEY)).alias("reason"),
     )
 
-    setter = F.col("_accepted") & F.col("op").isin(INSERT, UPDATE)
-    outcome = decided.groupBy(key).agg(
+    ordering = F.struct(*ORDER)
+    existence_op = F.when(F.col("op").isin(INSERT, DELETE), F.col("op"))
+    setter = F.col("accepted") & F.col("op").isin(INSERT, UPDATE)
+    outcome = decided.groupBy(KEY).agg(
         F.max_by(existence_op, F.when(existence_op.isNotNull(), ordering)).alias("_last_existence"),
         F.max_by(F.struct(*VALUE_COLUMNS), F.when(setter, ordering)).alias("_values"),
     )
-    merged = workers.select(*WORKER_COLUMNS, F.lit(True).alias("_from_table")).join(outcome, key, "full_outer")
+    merged = workers.select(*WORKER_COLUMNS, F.lit(True).alias("_from_table")).join(outcome, KEY, "full_outer")
     exists = F.when(F.col("_last_existence").isNotNull(), F.col("_last_existence") == INSERT).otherwise(
         F.coalesce(F.col("_from_table"), F.lit(False))
     )
     table = merged.filter(exists).select(
-        key,
+        KEY,
         *[F.when(F.col("_values").isNotNull(), F.col("_values")[c]).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
     )
     return table, rejects
+
+
+def version_history(workers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each worker over the change log, with the interval in which it was current.
+
+    A row of ``workers`` is version 1 of its key, without ``valid_from`` and ``change_id``. Each accepted insert or
+    update starts the next version, even with the same values; numbers go on after a delete. ``valid_to``
+    is the time of the key's next accepted change and NULL for a current version: those are the table
+    that :func:`apply_change_log` returns.
+
+    Version numbers and ends are carried over the chunks of a key as in :func:`decide_changes`.
+    """
+    accepted = decide_changes(workers, changes).filter("accepted").withColumn(
+        "_sets", F.col("op").isin(INSERT, UPDATE).cast("long")).checkpoint()
+    chunks = accepted.groupBy(*_STRETCH).agg(F.sum("_sets").alias("_sets"), F.min("changed_at").alias("_starts"))
+    by_chunk = Window.partitionBy(KEY).orderBy("_chunk")
+    chunks = chunks.select(
+        *_STRETCH,
+        F.coalesce(F.sum("_sets").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.lead("_starts").over(by_chunk).alias("_next_chunk"),
+    )
+    in_chunk = Window.partitionBy(*_STRETCH).orderBy(*ORDER)
+    numbered = accepted.withColumns({
+        "_number": F.sum("_sets").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
+        "_next": F.lead("changed_at").over(in_chunk),
+    })
+    changed = numbered.filter("_sets = 1").join(chunks, _STRETCH).select(
+        KEY, (F.col("existed").cast("long") + F.col("_earlier") + F.col("_number")).alias("version"), *VALUE_COLUMNS,
+        F.col("changed_at").alias("valid_from"), F.coalesce("_next", "_next_chunk").alias("valid_to"), "change_id",
+    )
+    first_change = accepted.groupBy(KEY).agg(F.min("changed_at").alias("valid_to"))
+    original = workers.join(first_change, KEY, "left").select(
+        KEY, F.lit(1).cast("long").alias("version"), *VALUE_COLUMNS,
+        F.lit(None).cast("timestamp").alias("valid_from"), "valid_to", F.lit(None).cast("long").alias("change_id"),
+    )
+    return original.unionByName(changed)
+
+
+# --- names from documents -----------------------------------------------------------------
+
+def load_documents(workers: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Corrects the names of known workers from documents and adds unknown workers; returns (table, rejects).
+
+    ``documents`` has ``path, id, firstName, lastName``. A document's names replace both of the worker's, NULLs included; the
+    department stays, and is NULL for an added worker. Documents without an id ('no_key'), and
+    all that share one ('repeated_key'), change nothing; rejects carry their ``path`` and ``reason``.
+    Loading the same documents again changes nothing more.
+    """
+    per_key = documents.filter("id IS NOT NULL").groupBy(F.col("id").alias(KEY)).agg(
+        F.count(F.lit(1)).alias("_n"), F.first(F.struct("firstName", "lastName")).alias("_names"))
+    table = workers.join(per_key.filter("_n = 1"), KEY, "full_outer").select(
+        KEY,
+        F.when(F.col("_n").isNull(), F.col("FirstName")).otherwise(F.col("_names.firstName")).alias("FirstName"),
+        F.when(F.col("_n").isNull(), F.col("LastName")).otherwise(F.col("_names.lastName")).alias("LastName"),
+        "Dep",
+    )
+    repeated = per_key.filter("_n > 1").select(F.col(KEY).alias("id"))
+    rejects = documents.filter("id IS NULL").select("path", F.lit(NO_KEY).alias("reason")).unionByName(
+        documents.join(repeated, "id", "left_semi").select("path", F.lit(REPEATED_KEY).alias("reason")))
+    return table, rejects

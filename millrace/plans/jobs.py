@@ -27,6 +27,7 @@ from millrace.operators.sensors import (
     sensor_line_rejects,
 )
 from millrace.plans import sensor_batch
+from millrace.plans.intake import Intake, report_rejects
 from millrace.sinks.archive import ReadingArchive
 from millrace.sinks.tables import KeyedTable, VersionedTable, copy_table, write_json_lines, write_text_lines
 from millrace.sources.tables import load_table, register_table_view
@@ -444,6 +445,19 @@ def worker_change_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return workers.apply_change_log(_workers(spark, tables), _changes(spark, tables))[1]
 
 
+def worker_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each worker over the change log, with the interval in which it was current."""
+    return workers.version_history(_workers(spark, tables), _changes(spark, tables))
+
+
+def load_worker_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Corrects and adds workers from their documents; stores rejected documents and the new table version."""
+    files = table(spark, tables, "worker_files")
+    table_next, rejects = workers.load_documents(_workers(spark, tables), documents.read_worker_documents(files))
+    _store_version(spark, "worker-document-load-rejects", rejects.unionByName(documents.worker_document_rejects(files)))
+    return _store_version(spark, "workers", table_next)
+
+
 def find_workers_by_changed_keys(spark: SparkSession, tables: str) -> DataFrame:
     """The workers whose key appears anywhere in the change log."""
     return workers.find_by_keys(_workers(spark, tables), _changes(spark, tables))
@@ -545,3 +559,23 @@ def read_project_documents(spark: SparkSession, tables: str) -> DataFrame:
 def flatten_project_workers(spark: SparkSession, tables: str) -> DataFrame:
     """One row per listed project worker, projects without workers kept."""
     return documents.project_workers(documents.read_project_documents(table(spark, tables, "project_files")))
+
+
+# --- rejects of all jobs -------------------------------------------------------------------
+
+def report_intake(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Stores what every source had to be set aside under ``root``, and counts it by source and reason.
+
+    Without a ``root`` the rejects go to a new folder; with one, to the same places on every run.
+    """
+    source = topic(tables, SENSOR_TOPIC)
+    changes, worker_files, project_files = (table(spark, tables, n) for n in ("worker_changes", "worker_files", "project_files"))
+    return report_rejects(spark, root or fresh_folder(spark, "rejects"), [
+        Intake(SENSOR_TOPIC, distinct_messages(read_topic(spark, source).select(*MESSAGE_ID), source),
+               sensor_batch.topic_rejects(spark, source), ("null_value", "bad_shape", "bad_time")),
+        Intake("worker_changes", changes, workers.apply_change_log(_workers(spark, tables), changes)[1],
+               (workers.KEY_EXISTS, workers.UNKNOWN_KEY)),
+        Intake("worker_files", worker_files, documents.worker_document_rejects(worker_files),
+               (documents.MALFORMED, documents.UNKNOWN_FIELD)),
+        Intake("project_files", project_files, documents.project_document_rejects(project_files), ("invalid",)),
+    ])

@@ -190,6 +190,23 @@ FROM c WHERE reason IS NULL"""
 
 WORKER_DOCUMENT_REJECTS_SQL = f"WITH {_WORKER_DOCS} SELECT path, reason FROM c WHERE reason IS NOT NULL"
 
+WORKERS_AFTER_DOCUMENTS_SQL = f"""WITH {_WORKER_DOCS},
+    n AS (SELECT doc->>'$._id' AS ID, doc->>'$.FirstName' AS f, doc->>'$.LastName' AS l FROM c WHERE reason IS NULL),
+    a AS (SELECT ID, any_value(f) AS f, any_value(l) AS l FROM n WHERE ID IS NOT NULL GROUP BY ID HAVING count(*) = 1)
+SELECT ID, f AS FirstName, l AS LastName, Dep FROM a LEFT JOIN workers USING (ID)
+UNION ALL SELECT ID, FirstName, LastName, Dep FROM workers WHERE ID NOT IN (SELECT ID FROM a)"""
+
+WORKER_HISTORY_SQL = """WITH
+    c AS (SELECT *, last_value(CASE WHEN op <> 'update' THEN op END IGNORE NULLS) OVER (
+                 PARTITION BY ID ORDER BY changed_at, change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+          FROM worker_changes),
+    a AS (SELECT * FROM c WHERE coalesce(before = 'insert', ID IN (SELECT ID FROM workers)) <> (op = 'insert')),
+    s AS (SELECT ID, FirstName, LastName, Dep, changed_at, change_id, op FROM a
+          UNION ALL SELECT ID, FirstName, LastName, Dep, NULL, NULL, 'original' FROM workers),
+    n AS (SELECT *, lead(changed_at) OVER w AS valid_to, count(*) FILTER (WHERE op <> 'delete') OVER w AS version FROM s
+          WINDOW w AS (PARTITION BY ID ORDER BY changed_at NULLS FIRST, change_id ROWS UNBOUNDED PRECEDING))
+SELECT ID, version, FirstName, LastName, Dep, changed_at AS valid_from, valid_to, change_id FROM n WHERE op <> 'delete'"""
+
 SENSOR_REJECTS_PER_DAY_SQL = f"""WITH
     m AS (SELECT DISTINCT topic, "partition", "offset", timestamp, decode(value) AS line FROM sensor_topic),
     f AS (SELECT *, CASE WHEN line IS NULL THEN NULL

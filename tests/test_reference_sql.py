@@ -52,6 +52,8 @@ CASES = [
     ("updates", jobs.update_workers, sql.WORKERS_AFTER_UPDATES_SQL),
     ("json_read", jobs.read_worker_documents, sql.WORKER_DOCUMENTS_SQL),
     ("json_rejects", jobs.worker_document_rejects, sql.WORKER_DOCUMENT_REJECTS_SQL),
+    ("history", jobs.worker_history, sql.WORKER_HISTORY_SQL),
+    ("document_load", jobs.load_worker_documents, sql.WORKERS_AFTER_DOCUMENTS_SQL),
     ("reject_summary", jobs.summarize_sensor_rejects, sql.SENSOR_REJECTS_PER_DAY_SQL),
     ("lateness", jobs.sensor_reading_lateness, sql.SENSOR_LATENESS_SQL),
     ("hourly_stream", jobs.stream_hourly_sensor_averages, sql.HOURLY_SENSOR_AVERAGES_WITH_LATE_SQL),
