@@ -1,9 +1,9 @@
 """Quality rules for documents: fixed limits on a text's shape, and its likeness to trusted text.
 
-The likeness is a log-likelihood ratio. Words, and pairs of a repeated word, are hashed into
-buckets; the trusted documents and the whole corpus each give a multinomial over the buckets. A
-text's score is the mean, over its words, of how much likelier the trusted multinomial makes
-them. Every document is kept or dropped by the same threshold, without sampling.
+The likeness is a log-likelihood ratio. Words, and pairs of neighbouring words, are hashed into
+buckets; the trusted documents and the whole corpus each give a multinomial over the buckets of either. A
+text's score is the sum of how much likelier the trusted multinomials make its words and pairs, divided by
+the number of its words. So common words in a senseless order score low. Every document is kept or dropped by the same threshold, without sampling.
 
 Everything runs as column expressions. The counts are combined per task before their shuffle,
 and the ratios are one array of fixed size, so scoring needs no join.
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from millrace.llm.tables import stored
 
+#: Buckets for words, and as many for pairs.
 BUCKETS = 1 << 16
-#: Mean log-likelihood ratio, in nats, from which on a text is kept.
+#: Log-likelihood ratio for each word, in nats, from which on a text is kept.
 THRESHOLD = -0.15
 #: Counts added to every bucket, at the size of the trusted texts. A bucket that is rare in both
 #: multinomials so says little, and trusted texts gain little from having been counted themselves.
@@ -74,14 +75,22 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(words: str) -> Column:
-    """Bucket of every word; a word followed by itself counts as a repeated pair, whatever the word."""
-    return F.transform(words, lambda w, i: F.when(w == F.get(words, i + 1), F.lit(BUCKETS)).otherwise(
-        F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
+    """Buckets of every word and of every word with the next one; the last word's pair is with the end."""
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+
+    def both(h: Column) -> Column:
+        pairs = F.transform(h, lambda own, i: F.pmod(F.xxhash64(own, F.get(h, i + 1)), F.lit(BUCKETS)).cast("int") + BUCKETS)
+        return F.concat(F.transform(h, lambda own: F.pmod(own, F.lit(BUCKETS)).cast("int")), pairs)
+
+    # The hashes are bound to a variable, so each word is hashed once.
+    return F.get(F.transform(F.array(hashes), both), 0)
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: by bucket, its log-probability in the trusted texts minus that in all.
 
+    Words and pairs are as many, so either multinomial has half of the counts.
+
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` names documents of it by ``doc_id``.
     """
     chosen = trusted.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(1).alias("trusted")).distinct()
@@ -90,10 +99,10 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     found = marked.select("trusted", words_of(F.col("text")).alias("words")).select(
         "trusted", F.explode(_buckets("words")).alias("bucket"))
     counts = stored(found.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("trusted")), "buckets")
-    total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("corpus", "trusted"))).first()
+    total = counts.agg(*(F.coalesce(F.sum(c) / 2, F.lit(0.0)).alias(c) for c in ("corpus", "trusted"))).first()
     added = {"trusted": SMOOTHING, "corpus": SMOOTHING * max(1, total["corpus"]) / max(1, total["trusted"])}
-    share = {c: F.log((F.coalesce(c, F.lit(0)) + added[c]) / (total[c] + added[c] * (BUCKETS + 1))) for c in added}
-    every = docs.sparkSession.range(BUCKETS + 1).withColumnRenamed("id", "bucket").join(F.broadcast(counts), "bucket", "left")
+    share = {c: F.log((F.coalesce(c, F.lit(0)) + added[c]) / (total[c] + added[c] * BUCKETS)) for c in added}
+    every = docs.sparkSession.range(2 * BUCKETS).withColumnRenamed("id", "bucket").join(F.broadcast(counts), "bucket", "left")
     ratio = F.struct("bucket", (share["trusted"] - share["corpus"]).alias("ratio"))
     return every.agg(F.sort_array(F.collect_list(ratio)).alias("r")).select(F.col("r.ratio").alias("ratios"))
 
@@ -104,8 +113,8 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float =
     ``docs`` has an integer ``doc_id`` (unique) and a ``text``, ``trusted`` the ``doc_id`` of the
     documents that show what is wanted; other columns are ignored. A document fails the fixed
     rules (``base_failed``) with fewer than 50 words or with more than half of them in repeated
-    three-word windows. ``kept`` is true for the others if ``score``, the mean log-likelihood ratio
-    of their words, reaches ``threshold``. Returns ``doc_id``, the counts of ``text_statistics``,
+    three-word windows. ``kept`` is true for the others if ``score``, the log-likelihood ratio
+    for each of their words, reaches ``threshold``. Returns ``doc_id``, the counts of ``text_statistics``,
     ``base_failed``, ``score`` (NULL without words) and ``kept``. Without trusted documents every
     score is 0 or close to it, and the threshold keeps all.
     """
