@@ -13,6 +13,9 @@ anchors at the same place inside them. The steps:
    with the last one that left, so known prefixes are never compared again.
 4. Two windows are equal if their suffixes share enough in the merged order and the bytes before
    their anchors are equal. All but the first of equal windows are removed.
+
+All suffixes of a seed meet in one merge. So the windows of a very common seed (a license line, say) are compared
+by hash instead: each task sends equal ones once, and different ones go to different tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
@@ -34,36 +37,54 @@ LENGTH = 100
 SEED = 24
 #: Suffixes that one merging task handles, about.
 MERGED = 60_000
+#: Seeds found more often are very common.
+COMMON = MERGED // 2
 
 _PLACE = np.uint64((1 << 28) - 1)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+#: Texts are searched for anchors in slices whose arrays fit a core's cache; that takes half the time.
+_SLICE_BYTES = 64 << 10
+
+
+def _seed_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``SEED`` bytes from each place on, read as three numbers of eight bytes."""
+    count = len(data) - SEED + 1
+    words = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+    hashes = words[:count] * _FACTORS[0]
+    for start, factor in zip((8, 16), _FACTORS[1:], strict=True):
+        hashes ^= hashes >> np.uint64(32)
+        hashes += words[start:start + count]
+        hashes *= factor
+    return arrays.mix(hashes)
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text number, anchor, first and last window (places in ``data``) and seed hash of all anchors."""
-    n = len(data)
     none = (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    if n < LENGTH:
+    if len(data) < LENGTH:
         return none
-    at = np.arange(n - SEED + 1)
-    hashes = arrays.span_hashes(arrays.prefix_hash(data), at, at + SEED)
+    hashes = _seed_hashes(data)
     # Of equal hashes in a window, the first one counts.
-    lowest = (hashes & ~_PLACE) | at.astype(np.uint64)
+    lowest = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     width, step = LENGTH - SEED + 1, 1
     while 2 * step <= width:
         lowest = np.minimum(lowest[:-step], lowest[step:])
         step *= 2
     lowest = np.minimum(lowest[:len(lowest) - (width - step)], lowest[width - step:])
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(lowest)]
-    windows = np.flatnonzero(np.arange(len(lowest)) + LENGTH <= offsets[owner + 1])
+    last = np.repeat(offsets[1:] - LENGTH, np.diff(offsets))[:len(lowest)]
+    windows = np.flatnonzero(np.arange(len(lowest)) <= last)
     if not len(windows):
         return none
-    anchor = (lowest[windows] & _PLACE).astype(np.int64)
-    new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (owner[windows][1:] != owner[windows][:-1])))
-    return owner[windows[new]], anchor[new], windows[new], windows[np.append(new[1:], len(windows)) - 1], hashes[anchor[new]]
+    lowest = lowest[windows]
+    # Between the windows of two texts some are left out, as they would cross the border.
+    new = np.flatnonzero(np.append(True, (lowest[1:] != lowest[:-1]) | (windows[1:] != windows[:-1] + 1)))
+    first, anchor = windows[new], (lowest[new] & _PLACE).astype(np.int64)
+    owner = np.searchsorted(offsets, first, "right") - 1
+    return owner, anchor, first, windows[np.append(new[1:], len(windows)) - 1], hashes[anchor]
 
 
 def _seeds(batches) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in arrays.text_slices(batches):
+    for rows, data, offsets in arrays.text_slices(batches, _SLICE_BYTES):
         owner, anchor, _, _, hashes = _anchors(data, offsets)
         yield pa.RecordBatch.from_arrays(
             [rows.column(0).take(pa.array(owner)), pa.array((anchor - offsets[owner]).astype(np.int32)),
@@ -102,9 +123,63 @@ RUNS = ("part int, run long, number int, shared int, rest binary, before binary,
         "last int")
 
 
+def _chosen_anchors(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What ``_anchors`` finds, at the places that the rows list, and which of them have a very common seed."""
+    found = _anchors(data, offsets)
+    places = rows.column(2)
+    text = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy())
+    listed = places.flatten().to_numpy()
+    common = listed < 0
+    at = np.where(common, ~listed, listed) + offsets[text]
+    inside = at < offsets[text + 1]
+    wanted = np.zeros(len(data), np.int8)
+    wanted[at[inside]] = 1 + common[inside]
+    kind = wanted[found[1]]
+    return *(x[kind > 0] for x in found), kind[kind > 0] == 2
+
+
+def _spans(doc_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joins windows that begin at neighbouring places: document, first and last place."""
+    order = np.lexsort((start, doc_id))
+    doc_id, start = doc_id[order], start[order]
+    new = np.flatnonzero(np.append(True, (doc_id[1:] != doc_id[:-1]) | (start[1:] > start[:-1] + 1))[:len(start)])
+    return doc_id[new], start[new], start[np.append(new[1:], len(start))[:len(new)] - 1]
+
+
+class _CommonWindows:
+    """Windows of very common seeds, told apart by two hashes; of equal ones the earliest stays."""
+
+    def __init__(self):
+        self.size, self._held = 0, []
+
+    def add(self, ids: np.ndarray, data: np.ndarray, begin: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
+        """Adds the windows from ``first`` to ``last`` of some anchors, whose texts begin at ``begin``."""
+        count = last - first + 1
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        prefix, middle = arrays.prefix_hash(data), at + LENGTH // 2
+        self._held.append((np.repeat(ids, count), at - np.repeat(begin, count),
+                           arrays.span_hashes(prefix, at, middle), arrays.span_hashes(prefix, middle, at + LENGTH)))
+        self.size += len(at)
+
+    def take(self) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """The earliest of equal windows with their hashes, and the spans of all others; forgets both."""
+        if not self._held:
+            return (np.zeros(0, np.int64),) * 4, (np.zeros(0, np.int64),) * 3
+        doc_id, start, left, right = (np.concatenate(x) for x in zip(*self._held, strict=True))
+        order = np.lexsort((start, doc_id, right, left))
+        doc_id, start, left, right = (x[order] for x in (doc_id, start, left, right))
+        new = np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))
+        self.__init__()
+        return tuple(x[new] for x in (doc_id, start, left, right)), _spans(doc_id[~new], start[~new])
+
+
 def _sorted_runs(batches, parts: int) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted suffixes of this task; or, with part -1, windows already found to be repeated."""
+    """Front-coded sorted suffixes of this task; or, with part -1, windows already found to be repeated.
+
+    Windows of very common seeds have part -2 and their hashes as ``rest``.
+    """
     earliest: dict[tuple[bytes, bytes], tuple[int, int, int, int, int]] = {}
+    common = _CommonWindows()
     repeated, run = [], TaskContext.get().partitionId() << 32
     schema = pa.schema([("part", pa.int32()), ("run", pa.int64()), ("number", pa.int32()), ("shared", pa.int32()),
                         ("rest", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()), ("anchor", pa.int32()),
@@ -112,6 +187,16 @@ def _sorted_runs(batches, parts: int) -> Iterator[pa.RecordBatch]:
 
     def flush():
         nonlocal run
+        windows, spans = common.take()
+        repeated.extend((doc_id, p, p, q) for doc_id, p, q in zip(*(x.tolist() for x in spans), strict=True))
+        hashes = np.stack(windows[2:], axis=1).astype("<u8").tobytes()
+        for start in range(0, len(windows[0]), 100_000):
+            doc_id, first = (pa.array(x[start:start + 100_000], t) for x, t in zip(windows[:2], (pa.int64(), pa.int32()), strict=True))
+            n, none = len(doc_id), pa.nulls(len(doc_id), pa.int32())
+            keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), n, [None, pa.py_buffer(hashes[16 * start:16 * (start + n)])])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(n, -2, np.int32)), pa.nulls(n, pa.int64()), none, none, keys.cast(pa.binary()), pa.nulls(n, pa.binary()),
+                doc_id, none, first, first], schema=schema)
         order = sorted(earliest, key=lambda x: x[1])
         last: dict[int, tuple[int, bytes]] = {}
         rows = [(-1, run, 0, 0, b"", b"", *w) for w in repeated]
@@ -129,19 +214,21 @@ def _sorted_runs(batches, parts: int) -> Iterator[pa.RecordBatch]:
         run += 1
 
     for rows, texts in _unpacked(batches):
-        for doc_id, text, places in zip(rows.column(0).to_pylist(), texts, rows.column(2).to_pylist(), strict=True):
-            data = np.frombuffer(text, np.uint8)
-            _, anchor, first, last, hashes = _anchors(data, np.array([0, len(data)]))
-            chosen = np.isin(anchor, places)
-            for a, p, q, seed in zip(*(x[chosen].tolist() for x in (anchor, first, last, hashes)), strict=True):
-                key, window = (text[p:a], text[a:q + LENGTH]), (doc_id, a, p, q)
+        chosen = pa.RecordBatch.from_arrays([rows.column(0), pa.array(texts, pa.binary()), rows.column(2)], names=["doc_id", "text", "places"])
+        for part, data, offsets in arrays.text_slices([chosen], _SLICE_BYTES):
+            owner, *found, hot = _chosen_anchors(part, data, offsets)
+            ids, begin, content = part.column(0).to_numpy()[owner], offsets[owner], data.tobytes()
+            if hot.any():
+                common.add(ids[hot], data, begin[hot], found[1][hot], found[2][hot])
+            for doc_id, start, a, p, q, seed in zip(*(x[~hot].tolist() for x in (ids, begin, *found)), strict=True):
+                key, window = (content[p:a], content[a:q + LENGTH]), (doc_id, a - start, p - start, q - start)
                 held = earliest.get(key)
                 if held is None or window < held[1:]:
                     earliest[key] = (seed, *window)
                     window = held and held[1:]
                 if window:
                     repeated.append(window)
-        if len(earliest) + len(repeated) > 200_000:
+        if len(earliest) + len(repeated) > 200_000 or common.size > 2_000_000:
             yield from flush()
     yield from flush()
 
@@ -217,12 +304,8 @@ def _repeated_windows(rows: pa.Table) -> pa.Table:
         later[one] = False
         found.append(np.stack([own[later], anchor[own[later]] - back]))
     row, place = np.concatenate(found, axis=1)
-    order = np.lexsort((place, row))
-    row, place = row[order], place[order]
-    new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1))[:len(row)])
-    final = np.append(new[1:], len(row))[:len(new)] - 1
-    return pa.table({"doc_id": doc_id[row[new]], "start": place[new].astype(np.int32),
-                     "end": (place[final] + LENGTH).astype(np.int32)})
+    row, start, last_start = _spans(row, place)
+    return pa.table({"doc_id": doc_id[row], "start": start.astype(np.int32), "end": (last_start + LENGTH).astype(np.int32)})
 
 
 def _without_spans(batches) -> Iterator[pa.RecordBatch]:
@@ -282,13 +365,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     packed = texts.mapInArrow(_packed, "doc_id long, packed binary")
     seeds = texts.mapInArrow(_seeds, "doc_id long, place int, seed long")
-    held = seeds.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1")
-    places = stored(seeds.join(held, "seed").groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
+    held = seeds.withColumn("n", F.count("*").over(Window.partitionBy("seed"))).filter("n > 1")
+    marked = F.when(F.col("n") > COMMON, F.bitwise_not("place")).otherwise(F.col("place"))
+    places = stored(held.groupBy("doc_id").agg(F.collect_list(marked).alias("places")), "anchors")
     total = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
     runs = stored(packed.join(places, "doc_id").mapInArrow(
         functools.partial(_sorted_runs, parts=total // MERGED + 1), RUNS), "runs")
     merged = runs.filter("part >= 0").groupBy("part").applyInArrow(_repeated_windows, "doc_id long, start int, end int")
     settled = runs.filter("part = -1").select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-    spans = merged.union(settled).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    same = Window.partitionBy("rest").orderBy("doc_id", "first")
+    common = runs.filter("part = -2").withColumn("copy", F.row_number().over(same)).filter("copy > 1").select(
+        "doc_id", "first", F.col("first") + LENGTH)
+    spans = merged.union(settled).union(common).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return packed.join(spans, "doc_id", "left").mapInArrow(
         _without_spans, "doc_id long, n_bytes long, kept binary, spans array<struct<start: int, end: int>>")
