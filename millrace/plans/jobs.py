@@ -43,10 +43,12 @@ from millrace.sources.topics import (
 )
 from millrace.streaming import sensor_jobs, topic_jobs
 from millrace.streaming.runner import UNTIL_CAUGHT_UP
-from millrace.workspace import fresh_folder
+from millrace.workspace import fresh_folder, stored_bytes
 
 SENSOR_TOPIC = "sensor_topic"
 LABEL_TOPIC = "label_topic"
+#: Stored bytes of a topic that one task handles, about.
+PART_BYTES = 16 << 20
 
 
 def table_path(tables: str, name: str) -> str:
@@ -64,9 +66,17 @@ def topic(tables: str, name: str) -> TopicSource:
     return TopicSource.landed(table_path(tables, name))
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stream's state: one per task slot of the cluster."""
-    return spark.sparkContext.defaultParallelism
+def topic_parts(spark: SparkSession, tables: str, name: str) -> int:
+    """Into how many parts a landed topic is cut so that a task can sort one in memory."""
+    return max(1, -(-stored_bytes(spark, table_path(tables, name)) // PART_BYTES))
+
+
+def state_partitions(spark: SparkSession, tables: str, name: str) -> int:
+    """Partitions for a new stream's state: one per task slot of the cluster, or more for a large landed topic.
+
+    A first run takes the whole topic in one batch, so its tasks must not grow with the topic.
+    """
+    return max(spark.sparkContext.defaultParallelism, topic_parts(spark, tables, name))
 
 
 def run_stamp() -> dt.datetime:
@@ -158,7 +168,7 @@ def archive_sensor_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Archives the sensor topic by event day, each reading once, and reads the archive."""
     archive = ReadingArchive(spark, fresh_folder(spark, "sensor-archive"))
     sensor_jobs.archive_readings(spark, topic(tables, SENSOR_TOPIC), archive, fresh_folder(spark, "sensor-archive-checkpoint"),
-                                 trigger=UNTIL_CAUGHT_UP, state_partitions=state_partitions(spark))
+                                 trigger=UNTIL_CAUGHT_UP, state_partitions=state_partitions(spark, tables, SENSOR_TOPIC))
     return archive.read()
 
 
@@ -171,7 +181,7 @@ def stream_sensor_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     sensor_jobs.start_snapshot_stream(
         spark, topic(tables, SENSOR_TOPIC), snapshots_root, fresh_folder(spark, "sensor-snapshots-checkpoint"),
         stamp, trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, SENSOR_TOPIC),
     )
     return sensor_jobs.last_snapshot(spark, snapshots_root, stamp)
 
@@ -182,7 +192,7 @@ def stream_sensor_averages_keyed(spark: SparkSession, tables: str) -> DataFrame:
     sensor_jobs.start_keyed_average_stream(
         spark, topic(tables, SENSOR_TOPIC), root, fresh_folder(spark, "sensor-averages-checkpoint"),
         trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, SENSOR_TOPIC),
     )
     table = sensor_jobs.average_table(spark, root)
     if table.is_empty():  # no numeric readings
@@ -196,7 +206,7 @@ def stream_hourly_sensor_averages(spark: SparkSession, tables: str) -> DataFrame
     sensor_jobs.start_hourly_average_stream(
         spark, topic(tables, SENSOR_TOPIC), root, fresh_folder(spark, "sensor-hours-checkpoint"),
         trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, SENSOR_TOPIC),
     )
     return sensor_jobs.read_hourly_averages(spark, root)
 
@@ -207,7 +217,7 @@ def stream_sensor_averages_csv(spark: SparkSession, tables: str) -> DataFrame:
     sensor_jobs.start_csv_average_stream(
         spark, topic(tables, SENSOR_TOPIC), folder, fresh_folder(spark, "sensor-averages-csv-checkpoint"),
         trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, SENSOR_TOPIC),
     )
     return sensor_jobs.read_last_csv_batch(spark, folder)
 
@@ -281,7 +291,7 @@ def console_label_stream(spark: SparkSession, tables: str) -> DataFrame:
     capture = fresh_folder(spark, "console-capture")
     topic_jobs.start_console_stream(
         spark, topic(tables, LABEL_TOPIC), fresh_folder(spark, "console-checkpoint"), capture, trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, LABEL_TOPIC),
     )
     return spark.read.parquet(capture).drop("batch_id")
 
@@ -305,7 +315,7 @@ def count_labels_streaming(spark: SparkSession, tables: str) -> DataFrame:
     root = fresh_folder(spark, "label-counts")
     topic_jobs.start_label_count_stream(
         spark, topic(tables, LABEL_TOPIC), root, fresh_folder(spark, "label-counts-checkpoint"), trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, LABEL_TOPIC),
     )
     return VersionedTable(spark, root).read()
 
@@ -330,7 +340,7 @@ def stream_frequent_words(spark: SparkSession, tables: str) -> DataFrame:
     root = fresh_folder(spark, "frequent-words")
     topic_jobs.start_frequent_word_stream(
         spark, topic(tables, LABEL_TOPIC), root, fresh_folder(spark, "frequent-words-checkpoint"), trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, LABEL_TOPIC),
     )
     return VersionedTable(spark, root).read()
 
@@ -343,7 +353,7 @@ def stream_word_counts_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     topic_jobs.start_word_count_topic_stream(
         spark, topic(tables, LABEL_TOPIC), TopicSink.landed(out, "wordcounts"),
         fresh_folder(spark, "word-count-topic-checkpoint"), trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, LABEL_TOPIC),
     )
     return topic_jobs.latest_per_key(spark.read.parquet(out))
 
@@ -353,7 +363,7 @@ def stream_word_counts_to_view(spark: SparkSession, tables: str, view: str = "wo
     topic_jobs.start_word_count_view_stream(
         spark, topic(tables, LABEL_TOPIC), view, fresh_folder(spark, "word-count-view"),
         fresh_folder(spark, "word-count-view-checkpoint"), trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, LABEL_TOPIC),
     )
     return spark.sql(f"SELECT word, count FROM {view}")
 
@@ -363,7 +373,7 @@ def upsert_word_counts(spark: SparkSession, word_table: KeyedTable, tables: str)
     topic_jobs.start_word_count_upsert_stream(
         spark, topic(tables, LABEL_TOPIC), word_table, fresh_folder(spark, "word-upsert-checkpoint"),
         trigger=UNTIL_CAUGHT_UP,
-        state_partitions=state_partitions(spark),
+        state_partitions=state_partitions(spark, tables, LABEL_TOPIC),
     )
     return word_table.read()
 

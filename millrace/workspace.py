@@ -58,6 +58,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the file, the folder or everything that the glob ``path`` names."""
+    fs, jpath = _fs(spark, path)
+    return sum(fs.getContentSummary(status.getPath()).getLength() for status in fs.globStatus(jpath) or [])
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder this process created; callers pass only paths they made themselves."""
     fs, jpath = _fs(spark, path)
