@@ -27,8 +27,8 @@ from millrace.operators.sensors import (
     sensor_line_rejects,
     with_parse_result,
 )
-from millrace.sources.files import read_lines
-from millrace.sinks.topics import TopicSink, publish
+from millrace.sources.files import read_lines, read_lines_with_place
+from millrace.sinks.topics import TopicSink, publish, publish_in_order
 from millrace.sources.topics import MESSAGE_ID, TopicSource, distinct_messages, read_topic, spread_over_slots
 
 LOG = logging.getLogger("millrace")
@@ -157,8 +157,10 @@ def average_text_files(
 def replay_lines(spark: SparkSession, path: str, sink: TopicSink, partitions: int) -> None:
     """Publishes every line of the text files at ``path`` as one message without a key.
 
-    Lines are not interpreted. Spark reads the files in order of their splits and each
-    topic partition receives a run of consecutive lines, so file order holds per partition.
+    Lines are not interpreted. On a landed topic each partition receives a run of consecutive lines, from
+    file to file by name, so file order holds per partition.
     """
-    lines = read_lines(spark, path).select(F.lit(None).cast("string").alias("key"), "value")
-    publish(lines, sink, partitions)
+    if sink.format == "kafka":
+        publish(read_lines(spark, path).select(F.lit(None).cast("string").alias("key"), "value"), sink)
+    else:
+        publish_in_order(read_lines_with_place(spark, path), sink, partitions)

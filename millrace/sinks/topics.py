@@ -14,11 +14,11 @@ from dataclasses import dataclass, field
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sources.topics import TOPIC_SCHEMA
-from millrace.workspace import path_exists
+from millrace.workspace import fresh_folder, path_exists
 
 _LANDED_SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 
@@ -65,6 +65,16 @@ def _numbered(batches: Iterator[pd.DataFrame], topic: str, starts: dict[int, int
         next_offset += n
 
 
+def _ends(spark: SparkSession, sink: TopicSink) -> dict[int, int]:
+    """The next offset of each partition of a landed topic that holds messages."""
+    if not path_exists(spark, sink.path):
+        return {}
+    # One row per topic partition: bounded by the partition count.
+    stored = spark.read.schema(TOPIC_SCHEMA).parquet(sink.path)
+    ends = stored.groupBy("partition").agg(F.max("offset").alias("last")).collect()
+    return {row["partition"]: row["last"] + 1 for row in ends}
+
+
 def publish(messages: DataFrame, sink: TopicSink, partitions: int | None = None) -> None:
     """Publishes rows with ``key`` and ``value`` (text or bytes; key may be NULL) to the topic.
 
@@ -77,11 +87,33 @@ def publish(messages: DataFrame, sink: TopicSink, partitions: int | None = None)
         return
     if partitions is not None and rows.rdd.getNumPartitions() > partitions:
         rows = rows.coalesce(partitions)
-    starts: dict[int, int] = {}
-    if path_exists(messages.sparkSession, sink.path):
-        stored = messages.sparkSession.read.schema(TOPIC_SCHEMA).parquet(sink.path)
-        # One row per topic partition: bounded by the partition count.
-        ends = stored.groupBy("partition").agg(F.max("offset").alias("last")).collect()
-        starts = {row["partition"]: row["last"] + 1 for row in ends}
+    starts = _ends(messages.sparkSession, sink)
     landed = rows.mapInPandas(partial(_numbered, topic=sink.topic, starts=starts), _LANDED_SCHEMA)
     landed.write.mode("append").parquet(sink.path)
+
+
+def publish_in_order(lines: DataFrame, sink: TopicSink, partitions: int) -> None:
+    """Publishes lines without a key to a landed topic, in order of ``file``, ``block`` and ``row``.
+
+    Each of the ``partitions`` gets a run of consecutive blocks. Any number of tasks writes to a partition: the
+    lines are stored once with their places, and the number of lines in each block then tells where it begins.
+    """
+    spark = lines.sparkSession
+    folder = fresh_folder(spark, "lines")
+    lines.write.parquet(folder)
+    placed = spark.read.schema(lines.schema).parquet(folder)
+    # One row per block of a file, which a task reads at once.
+    blocks = placed.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("rows")).collect()
+    ends, shifts = _ends(spark, sink), []
+    used = min(partitions, len(blocks))
+    for number, block in enumerate(sorted(blocks, key=lambda b: (b["file"], b["block"]))):
+        partition = ((number + 1) * used - 1) // len(blocks)
+        begin = ends.get(partition, 0)
+        shifts.append((block["file"], block["block"], partition, begin - block["first"]))
+        ends[partition] = begin + block["rows"]
+    places = spark.createDataFrame(shifts, "file string, block long, partition int, shift long")
+    landed = placed.join(F.broadcast(places), ["file", "block"]).select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(sink.topic).alias("topic"),
+        "partition", (F.col("row") + F.col("shift")).alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    landed.write.mode("append").parquet(sink.path)

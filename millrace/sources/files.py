@@ -11,6 +11,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_lines_with_place(spark: SparkSession, path: str) -> DataFrame:
+    """The lines with their ``file``, the ``block`` of it that one task read, and a ``row`` that grows inside the block."""
+    return spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at ``path``: ``path`` and ``content``, the whole file as text.
 

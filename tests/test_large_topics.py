@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from millrace.plans import jobs
+from millrace.plans.sensor_batch import replay_lines
+from millrace.sinks.topics import TopicSink
+from millrace.workspace import fresh_folder
 from tests.conftest import data_dir
 
 
@@ -14,3 +19,26 @@ def test_streams_of_a_large_topic_have_more_partitions_than_slots(spark, monkeyp
     size = os.path.getsize(f"{tables}/sensor_topic.parquet")
     monkeypatch.setattr(jobs, "PART_BYTES", -(-size // (3 * slots)))
     assert jobs.state_partitions(spark, tables, jobs.SENSOR_TOPIC) == 3 * slots
+
+
+def test_files_of_any_size_are_replayed_in_order_by_many_tasks(spark, tmp_path):
+    lines = [f"line {i};" for i in range(3000)]
+    for file, (start, end) in enumerate([(0, 50), (50, 1900), (1900, 1910), (1910, 3000)]):
+        (tmp_path / f"part-{file}.txt").write_text("".join(f"{line}\n" for line in lines[start:end]))
+    sink = TopicSink.landed(fresh_folder(spark, "replayed"), "t")
+    settings = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "10"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for _ in range(2):  # the second time the topic goes on
+            replay_lines(spark, str(tmp_path), sink, 3)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    rows = spark.read.parquet(sink.path).select("partition", "offset", F.col("value").cast("string")).orderBy("partition", "offset").collect()
+    found = [[(r.offset, r.value) for r in rows if r.partition == p] for p in range(3)]
+    assert all([offset for offset, _ in part] == list(range(len(part))) for part in found)
+    halves = [[value for _, value in part] for part in found]
+    assert all(part[:len(part) // 2] == part[len(part) // 2:] for part in halves)
+    assert [value for part in halves for value in part[:len(part) // 2]] == lines
