@@ -20,6 +20,17 @@ _SCHEMA = ("topic string, partition int, offset long, NS string, SensorID string
            "event_day date, sends long")
 
 
+def merge_readings(rows: DataFrame) -> DataFrame:
+    """One row for equal lines of a day, with their first message and the number of all.
+
+    Ranges put a day into few files and still spread a large one over many tasks. Equal lines share a
+    range, so they are merged there without another shuffle.
+    """
+    dealt = rows.withColumn("_spread", F.xxhash64("line")).repartitionByRange("event_day", "_spread")
+    return dealt.groupBy("event_day", "_spread", "line").agg(
+        *(F.first(c).alias(c) for c in _READING), F.min("first").alias("first"), F.sum("sends").alias("sends")).drop("_spread")
+
+
 class ReadingArchive:
     """Readings of distinct lines, by event day."""
 
@@ -61,11 +72,7 @@ class ReadingArchive:
             before = self._stored([known[day] for day in days if day in known])
             if before is not None:
                 rows = rows.unionByName(before)
-            merged = rows.groupBy("event_day", "line").agg(
-                *(F.first(c).alias(c) for c in _READING), F.min("first").alias("first"), F.sum("sends").alias("sends"))
-            # Ranges put a day into few files and still spread a large one over many tasks.
-            merged.repartitionByRange("event_day", F.xxhash64("line")).write.mode("overwrite").partitionBy("event_day").parquet(
-                f"{self.root}/step={step:08d}")
+            merge_readings(rows).write.mode("overwrite").partitionBy("event_day").parquet(f"{self.root}/step={step:08d}")
         finally:
             readings.unpersist()
 

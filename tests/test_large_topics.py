@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from millrace.plans import jobs
 from millrace.plans.sensor_batch import replay_lines
+from millrace.sinks.archive import merge_readings
 from millrace.sinks.topics import TopicSink
 from millrace.workspace import fresh_folder
 from tests.conftest import data_dir
+from tests.test_plans import plan_of
 
 
 def test_streams_of_a_large_topic_have_more_partitions_than_slots(spark, monkeypatch):
@@ -42,3 +45,14 @@ def test_files_of_any_size_are_replayed_in_order_by_many_tasks(spark, tmp_path):
     halves = [[value for _, value in part] for part in found]
     assert all(part[:len(part) // 2] == part[len(part) // 2:] for part in halves)
     assert [value for part in halves for value in part[:len(part) // 2]] == lines
+
+
+def test_readings_are_merged_with_one_shuffle(spark):
+    now = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame(
+        [(now.date(), "a", "n", "s", "1", now, (now, "t", 0, i), 1) for i in (2, 1)],
+        "event_day date, line string, NS string, SensorID string, Value string, Timestamp timestamp, "
+        "first struct<broker_time: timestamp, topic: string, partition: int, offset: long>, sends long")
+    merged = merge_readings(rows)
+    assert plan_of(merged).count("Exchange ") == 1
+    assert [(r.first.offset, r.sends) for r in merged.collect()] == [(1, 2)]
