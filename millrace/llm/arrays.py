@@ -7,7 +7,8 @@ longest single text, never on the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import functools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
+#: Powers are taken as a product of one below ``_STEP`` and one of its multiples. So a long text needs no
+#: table of its own length, which a worker would keep until it ends.
+_STEP = 1 << 16
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.zeros(256, bool)
@@ -38,6 +41,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_KEYS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def frees_memory(function: Callable) -> Callable:
+    """For a ``mapInArrow`` function: gives the memory of its batches back to the system when a task ends.
+
+    Python workers outlive their tasks, and Arrow keeps freed memory for later use. Without this, workers that
+    wait for their next task take memory from those that run.
+    """
+    @functools.wraps(function)
+    def run(batches, *args, **settings):
+        yield from function(batches, *args, **settings)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES,
                 column: int = 1) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows, the bytes of their texts end to end, and each text's offsets; a NULL text is empty."""
@@ -60,26 +77,33 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
             first = last
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
-        table[0] = 1
-        np.cumprod(table, out=table)
-        _powers[base] = table
-    return table[:size]
+def _powers(base: int, count: int) -> np.ndarray:
+    """The powers of ``base``, modulo 2 ** 64, from 0 to ``count`` - 1."""
+    table = np.full(count, base & (1 << 64) - 1, np.uint64)
+    table[:1] = 1
+    return np.cumprod(table, out=table)
+
+
+_BASE_POWERS, _INVERSE_POWERS = _powers(_BASE, _STEP), _powers(_INVERSE, _STEP)
 
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Running polynomial hash of ``data``, from which ``span_hashes`` takes any span's hash."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    keys = sums[1:]
+    for start, power in zip(range(0, len(data), _STEP), _powers(pow(_BASE, _STEP, 1 << 64), len(data) // _STEP + 1)):
+        part = _BYTE_KEYS[data[start:start + _STEP]]
+        part *= _BASE_POWERS[:len(part)]
+        np.multiply(part, power, out=keys[start:start + _STEP])
+    np.cumsum(keys, out=keys)
     return sums
 
 
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans ``[start, end)``; equal spans have equal hashes anywhere."""
-    raw = (prefix[ends] - prefix[starts]) * _power_table(_INVERSE, len(prefix))[starts]
+    raw = prefix[ends] - prefix[starts]
+    raw *= _INVERSE_POWERS[starts % _STEP]
+    raw *= _powers(pow(_INVERSE, _STEP, 1 << 64), len(prefix) // _STEP + 1)[starts // _STEP]
     return mix(raw + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 

@@ -154,6 +154,7 @@ def send_ranks(docs: DataFrame, ranks_path: str) -> str:
     return ranks_path.rstrip("/").rsplit("/", 1)[-1]
 
 
+@arrays.frees_memory
 def _encode(batches, ranks: str) -> Iterator[pa.RecordBatch]:
     coder = byte_pairs(ranks)
     for rows, data, offsets in arrays.text_slices(batches, SLICE_BYTES, column=2):

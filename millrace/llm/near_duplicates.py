@@ -74,6 +74,7 @@ def _shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np
     return values[keep], sizes[bounds]
 
 
+@arrays.frees_memory
 def _sketch(batches, width: int):
     for rows, data, offsets in arrays.text_slices(batches):
         values, bounds = _shingle_sets(data, offsets, width)
@@ -89,6 +90,7 @@ def _sketch(batches, width: int):
         )
 
 
+@arrays.frees_memory
 def _full_sets(batches, width: int):
     for rows, data, offsets in arrays.text_slices(batches):
         values, bounds = _shingle_sets(data, offsets, width)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.llm import arrays
 from millrace.llm.byte_pairs import encode_texts
 from millrace.llm.tables import stored
 
@@ -128,6 +129,7 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> Slots:
     return Slots(*np.array(rows, np.int64).reshape(-1, 5).T)
 
 
+@arrays.frees_memory
 def _cut(batches, capacity: int, end_id: int):
     for batch in batches:
         lists = batch.column(1)
@@ -178,6 +180,7 @@ def pack_documents(
         "key", "doc_id", "length", (F.col("number") + F.col("before")).alias("number"))
     shared = docs.sparkSession.sparkContext.broadcast(slots)
 
+    @arrays.frees_memory
     def place(batches):
         slots = shared.value
         # Slots are sorted by length and first number, so one search finds a piece's slot.

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm import arrays
+
 _FEISTEL_ROUNDS = 8
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _HEX = "0123456789abcdef"
@@ -225,6 +227,7 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     return "".join([*parts, text[copied:]]), found
 
 
+@arrays.frees_memory
 def _replace(batches, key: bytes):
     for batch in batches:
         for start in range(0, len(batch), 512):

@@ -41,6 +41,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return (both >> np.uint64(46)).astype(np.int32), 2 * words
 
 
+@arrays.frees_memory
 def _training_rows(batches):
     for rows, data, offsets in arrays.text_slices(batches):
         features, bounds = _features(data, offsets)
@@ -107,6 +108,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
+    @arrays.frees_memory
     def score(batches):
         for rows, data, offsets in arrays.text_slices(batches):
             yield pa.RecordBatch.from_arrays(
@@ -120,6 +122,7 @@ def keep_good(docs: DataFrame, weights: np.ndarray, least: float = 0.5) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     column = docs.columns.index("text")
 
+    @arrays.frees_memory
     def keep(batches):
         for rows, data, offsets in arrays.text_slices(batches, column=column):
             yield rows.filter(pa.array(_scores(data, offsets, shared.value) >= least))

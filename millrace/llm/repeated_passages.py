@@ -83,6 +83,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return owner, anchor, first, windows[np.append(new[1:], len(windows)) - 1], hashes[anchor]
 
 
+@arrays.frees_memory
 def _seeds(batches) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in arrays.text_slices(batches, _SLICE_BYTES):
         owner, anchor, _, _, hashes = _anchors(data, offsets)
@@ -91,6 +92,7 @@ def _seeds(batches) -> Iterator[pa.RecordBatch]:
              pa.array(hashes.view(np.int64))], names=["doc_id", "place", "seed"])
 
 
+@arrays.frees_memory
 def _packed(batches) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
@@ -173,6 +175,7 @@ class _CommonWindows:
         return tuple(x[new] for x in (doc_id, start, left, right)), _spans(doc_id[~new], start[~new])
 
 
+@arrays.frees_memory
 def _sorted_runs(batches, parts: int) -> Iterator[pa.RecordBatch]:
     """Front-coded sorted suffixes of this task; or, with part -1, windows already found to be repeated.
 
@@ -305,9 +308,11 @@ def _repeated_windows(rows: pa.Table) -> pa.Table:
         found.append(np.stack([own[later], anchor[own[later]] - back]))
     row, place = np.concatenate(found, axis=1)
     row, start, last_start = _spans(row, place)
+    pa.default_memory_pool().release_unused()
     return pa.table({"doc_id": doc_id[row], "start": start.astype(np.int32), "end": (last_start + LENGTH).astype(np.int32)})
 
 
+@arrays.frees_memory
 def _without_spans(batches) -> Iterator[pa.RecordBatch]:
     for rows, texts in _unpacked(batches):
         kept, spans = [], []
@@ -329,6 +334,7 @@ def _without_spans(batches) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "kept", "spans"])
 
 
+@arrays.frees_memory
 def _whole_characters(batches) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         texts = []
