@@ -7,16 +7,16 @@ two neighbouring chunks have in common, both agree. The text is stitched there,
 between stitches are encoded in parallel. Where an overlap holds no common boundary (one
 pre-token covers it), the neighbours are encoded as one piece.
 
-Pre-tokenising is done on arrays of character classes, and every distinct pre-token of a slice
-is encoded once, so repeated words cost a lookup.
+Pre-tokenising is done on arrays of character classes. Every distinct pre-token of a slice is encoded
+once, and one call encodes them all.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
-from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,10 @@ from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 
+#: How texts are split; ``token_starts`` finds the same places.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 10
-#: Pre-tokens remembered by a task; the memory is cleared when it is full.
-REMEMBERED = 100_000
-
 #: Texts are encoded in slices of about this size, which bounds a task's arrays.
 SLICE_BYTES = 1 << 19
 
@@ -92,26 +90,27 @@ class BytePairs:
     """Encodes and decodes with the merge ranks of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._encode_piece = self._encoding._core_bpe.encode_single_piece
-        self._known: dict[bytes, bytes] = {}
+        # Pre-tokens are passed with zero bytes between them. The special token is never allowed, so it is plain text
+        # too; without any, the library would look for the empty string at every place.
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=r"[^\x00]+", mergeable_ranks=ranks, special_tokens={"<|unused|>": max(ranks.values()) + 1})
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-
-    def _encode_distinct(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece as 32-bit integers; short pieces are remembered."""
-        known, out = self._known, []
-        if len(known) + len(pieces) > REMEMBERED:
-            known.clear()
-        for piece in pieces:
-            ids = known.get(piece)
-            if ids is None:
-                ids = array("i", self._encode_piece(piece)).tobytes()
-                if len(piece) <= 64:
-                    known[piece] = ids
-            out.append(ids)
-        return out
+        self._sizes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
+
+    def _encode_distinct(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and the bounds of each piece's ids."""
+        _, ends, data = pieces.buffers()
+        ends = np.frombuffer(ends, np.int32)[:len(pieces) + 1].astype(np.int64)
+        data = np.frombuffer(data, np.uint8)[:ends[-1]]
+        if not data.all():  # the texts have zero bytes of their own
+            encoded = list(map(self._encoding._core_bpe.encode_single_piece, pieces.to_pylist()))
+            return np.fromiter(chain.from_iterable(encoded), np.int32), np.append(0, np.cumsum(list(map(len, encoded))))
+        text = np.insert(data, ends[1:-1], 0).tobytes().decode("utf-8")
+        ids = self._encoding.encode_to_numpy(text, disallowed_special=())
+        # No token crosses the end of a piece, so the sizes of the tokens tell where the pieces end.
+        return ids, np.searchsorted(np.append(0, np.cumsum(self._sizes[ids])), ends)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -125,14 +124,11 @@ class BytePairs:
         first = at[starts]
         last = np.append(first[1:], len(data))
         pieces, inverse = arrays.distinct_spans(data, last - first)
-        encoded = self._encode_distinct(pieces.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) >> 2
-        flat = np.frombuffer(b"".join(encoded), np.int32)
-        begin = np.cumsum(sizes) - sizes
-        lengths = sizes[inverse]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = flat[np.repeat(begin[inverse] - ends[:-1], lengths) + np.arange(ends[-1])]
-        return ids, ends[np.searchsorted(first, offsets)]
+        distinct, bounds = self._encode_distinct(pieces)
+        lengths = np.diff(bounds)[inverse]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = distinct[np.repeat(bounds[inverse] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return ids.astype(np.int32), ends[np.searchsorted(first, offsets)]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -229,6 +225,18 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     return short.mapInArrow(functools.partial(_encode, ranks=ranks), _ENCODED).select("doc_id", "ids").union(joined)
 
 
+def with_encoded(docs: DataFrame, ranks_path: str, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                 schema: str) -> DataFrame:
+    """``step`` over the rows of ``encode_texts(docs)``, in the process that encodes them."""
+    ranks = send_ranks(docs, ranks_path)
+
+    def from_texts(batches):
+        return step(rows.select(["doc_id", "ids"]) for rows in _encode(batches, ranks))
+
+    short, joined = _encoded_parts(docs, ranks)
+    return short.mapInArrow(from_texts, schema).union(joined.mapInArrow(step, schema))
+
+
 def round_trip(docs: DataFrame, ranks_path: str, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                schema: str) -> DataFrame:
     """``step`` over the rows of ``decode_ids(encode_texts(docs))``.
@@ -237,16 +245,7 @@ def round_trip(docs: DataFrame, ranks_path: str, step: Callable[[Iterator[pa.Rec
     ids nor bytes travel between processes.
     """
     ranks = send_ranks(docs, ranks_path)
-
-    def from_texts(batches):
-        encoded = (rows.select(["doc_id", "ids"]) for rows in _encode(batches, ranks))
-        return step(_decode(encoded, ranks))
-
-    def from_ids(batches):
-        return step(_decode(batches, ranks))
-
-    short, joined = _encoded_parts(docs, ranks)
-    return short.mapInArrow(from_texts, schema).union(joined.mapInArrow(from_ids, schema))
+    return with_encoded(docs, ranks_path, lambda batches: step(_decode(batches, ranks)), schema)
 
 
 def _decode(batches, ranks: str) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
-from millrace.llm.byte_pairs import encode_texts
+from millrace.llm.byte_pairs import with_encoded
 from millrace.llm.tables import stored
 
 ROUNDS = 400
@@ -162,8 +162,8 @@ def pack_documents(
     joined in the order of ``offset``, are the sequence.
     """
     cut = functools.partial(_cut, capacity=capacity, end_id=end_id)
-    pieces = stored(encode_texts(docs, ranks_path).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids array<int>",
+    pieces = stored(with_encoded(
+        docs, ranks_path, cut, "doc_id long, piece int, start long, length long, ids array<int>",
     ).withColumn("key", F.monotonically_increasing_id()), "pieces")
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     slots = plan_slots(histogram, capacity)
