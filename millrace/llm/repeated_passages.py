@@ -6,9 +6,9 @@ move a multiple of the corpus, so suffixes are taken at anchors only: each windo
 anchors at the same place inside them. The steps:
 
 1. Anchors whose seed is found once in the corpus can't be repeated and are left out.
-2. Each task sorts the suffixes at its other anchors and front-codes them: a suffix is sent as the
-   length of the prefix it shares with the one before, and the rest. Equal surroundings within a
-   task are settled there, so copies don't pile up.
+2. Each task sorts the suffixes at its other anchors and front-codes them: a suffix is kept as the
+   length of the prefix it shares with the one before, and the rest. What goes to one merge is sent
+   as one compressed run. Equal surroundings within a task are settled there, so copies don't pile up.
 3. Runs are merged with loser trees. A tree remembers the prefix that each waiting suffix shares
    with the last one that left, so known prefixes are never compared again.
 4. Two windows are equal if their suffixes share enough in the merged order and the bytes before
@@ -22,11 +22,11 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,8 +121,44 @@ def _shared(a: bytes, b: bytes, known: int) -> int:
     return end
 
 
-RUNS = ("part int, run long, number int, shared int, rest binary, before binary, doc_id long, anchor int, first int, "
-        "last int")
+RUNS = "part int, packed binary, doc_id long, first int, last int"
+#: Suffixes in one run at most.
+RUN = 50_000
+#: A suffix in a run: its document and place, the prefix it shares with the one before, and how many bytes
+#: follow that prefix and stand before the anchor. The windows of an anchor begin at most at the anchor, so a byte holds these.
+_SUFFIX = np.dtype([("doc_id", "<i8"), ("anchor", "<i4"), ("shared", "u1"), ("rest", "u1"), ("before", "u1")])
+
+
+def _packed_run(suffixes: list[tuple[int, int, bytes, bytes]]) -> bytes:
+    """A run of sorted suffixes, given as document, anchor, suffix and the bytes before it."""
+    doc_id, anchor, texts, before = zip(*suffixes, strict=True)
+    places = np.zeros(len(suffixes), _SUFFIX)
+    shared = [0, *map(_shared, texts, texts[1:], repeat(0))]
+    places["doc_id"], places["anchor"], places["shared"] = doc_id, anchor, shared
+    places["rest"] = np.fromiter(map(len, texts), np.int64) - shared
+    places["before"] = np.fromiter(map(len, before), np.int64)
+    # The first bytes of all entries come first, then the second ones: most of these rows hold one value.
+    columns = places.view(np.uint8).reshape(len(places), -1).T.tobytes()
+    rests = (text[start:] for text, start in zip(texts, shared, strict=True))
+    return zstandard.compress(b"".join([len(places).to_bytes(4, "little"), columns, *rests, *before]), 1)
+
+
+def _unpacked_run(packed: bytes) -> tuple[np.ndarray, list[tuple[int, bytes]], list[bytes]]:
+    """The places of a run's suffixes, each suffix with the prefix it shares, and the bytes before each."""
+    data = zstandard.decompress(packed)
+    count = int.from_bytes(data[:4], "little")
+    at = 4 + count * _SUFFIX.itemsize
+    columns = np.frombuffer(data[4:at], np.uint8).reshape(-1, count)
+    places = np.ascontiguousarray(columns.T).view(_SUFFIX)[:, 0]
+    run, before, previous = [], [], b""
+    for shared, size in zip(places["shared"].tolist(), places["rest"].tolist(), strict=True):
+        previous = previous[:shared] + data[at:at + size]
+        run.append((shared, previous))
+        at += size
+    for size in places["before"].tolist():
+        before.append(data[at:at + size])
+        at += size
+    return places, run, before
 
 
 def _chosen_anchors(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -177,44 +213,38 @@ class _CommonWindows:
 
 @arrays.frees_memory
 def _sorted_runs(batches, parts: int) -> Iterator[pa.RecordBatch]:
-    """Front-coded sorted suffixes of this task; or, with part -1, windows already found to be repeated.
+    """Sorted runs of this task's suffixes; or, with part -1, windows already found to be repeated.
 
-    Windows of very common seeds have part -2 and their hashes as ``rest``.
+    Windows of very common seeds have part -2 and their hashes as ``packed``.
     """
     earliest: dict[tuple[bytes, bytes], tuple[int, int, int, int, int]] = {}
     common = _CommonWindows()
-    repeated, run = [], TaskContext.get().partitionId() << 32
-    schema = pa.schema([("part", pa.int32()), ("run", pa.int64()), ("number", pa.int32()), ("shared", pa.int32()),
-                        ("rest", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()), ("anchor", pa.int32()),
-                        ("first", pa.int32()), ("last", pa.int32())])
+    repeated = []
+    schema = pa.schema([("part", pa.int32()), ("packed", pa.binary()), ("doc_id", pa.int64()), ("first", pa.int32()),
+                        ("last", pa.int32())])
 
     def flush():
-        nonlocal run
         windows, spans = common.take()
-        repeated.extend((doc_id, p, p, q) for doc_id, p, q in zip(*(x.tolist() for x in spans), strict=True))
+        repeated.extend((doc_id, None, p, q) for doc_id, p, q in zip(*(x.tolist() for x in spans), strict=True))
         hashes = np.stack(windows[2:], axis=1).astype("<u8").tobytes()
         for start in range(0, len(windows[0]), 100_000):
             doc_id, first = (pa.array(x[start:start + 100_000], t) for x, t in zip(windows[:2], (pa.int64(), pa.int32()), strict=True))
-            n, none = len(doc_id), pa.nulls(len(doc_id), pa.int32())
+            n = len(doc_id)
             keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), n, [None, pa.py_buffer(hashes[16 * start:16 * (start + n)])])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(n, -2, np.int32)), pa.nulls(n, pa.int64()), none, none, keys.cast(pa.binary()), pa.nulls(n, pa.binary()),
-                doc_id, none, first, first], schema=schema)
-        order = sorted(earliest, key=lambda x: x[1])
-        last: dict[int, tuple[int, bytes]] = {}
-        rows = [(-1, run, 0, 0, b"", b"", *w) for w in repeated]
-        for before, suffix in order:
-            seed, *window = earliest[before, suffix]
-            number, previous = last.get(seed % parts, (0, b""))
-            shared = _shared(previous, suffix, 0)
-            rows.append((seed % parts, run, number, shared, suffix[shared:], before, *window))
-            last[seed % parts] = number + 1, suffix
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, -2, np.int32)), keys.cast(pa.binary()), doc_id, first, first], schema=schema)
+        rows = [(-1, None, doc_id, p, q) for doc_id, _, p, q in repeated]
+        suffixes: dict[int, list[tuple[int, int, bytes, bytes]]] = {}
+        for before, suffix in sorted(earliest, key=lambda x: x[1]):
+            seed, doc_id, anchor, _, _ = earliest[before, suffix]
+            suffixes.setdefault(seed % parts, []).append((doc_id, anchor, suffix, before))
+        for part, held in suffixes.items():
+            rows.extend((part, _packed_run(held[i:i + RUN]), None, None, None) for i in range(0, len(held), RUN))
         for start in range(0, len(rows), 20_000):
             columns = zip(*rows[start:start + 20_000], strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
         earliest.clear()
         repeated.clear()
-        run += 1
 
     for rows, texts in _unpacked(batches):
         chosen = pa.RecordBatch.from_arrays([rows.column(0), pa.array(texts, pa.binary()), rows.column(2)], names=["doc_id", "text", "places"])
@@ -281,19 +311,14 @@ def merge_runs(runs: list[list[tuple[int, bytes]]]) -> Iterator[tuple[int, int,
 
 def _repeated_windows(rows: pa.Table) -> pa.Table:
     """Windows of one part that equal an earlier one, as spans ``[start, end)`` of bytes to remove."""
-    rows = rows.sort_by([("run", "ascending"), ("number", "ascending")])
-    starts = np.flatnonzero(np.append(True, np.diff(rows["run"].to_numpy()) != 0))
-    runs, previous = [], b""
-    for shared, rest, number in zip(*(rows[c].to_pylist() for c in ("shared", "rest", "number")), strict=True):
-        if number == 0:
-            runs.append([])
-            previous = b""
-        previous = previous[:shared] + rest
-        runs[-1].append((shared, previous))
+    places, runs, befores = zip(*(_unpacked_run(x.as_buffer()) for x in rows["packed"]), strict=True)
+    starts = np.cumsum([0, *map(len, runs)])
     merged = np.array([(starts[run] + i, shared) for run, i, shared in merge_runs(runs)], np.int64)
-    rows, shared = rows.take(merged[:, 0]), merged[:, 1]
-    doc_id, anchor, first, last = (rows[c].to_numpy().astype(np.int64) for c in ("doc_id", "anchor", "first", "last"))
-    before = rows["before"].to_pylist()
+    order, shared = merged.T
+    places, before = np.concatenate(places)[order], list(chain.from_iterable(befores))
+    before = [before[i] for i in order.tolist()]
+    doc_id, anchor, known, rest, lead = (places[c].astype(np.int64) for c in _SUFFIX.names)
+    first, last = anchor - lead, anchor + known + rest - LENGTH
     ends = np.cumsum(np.fromiter(map(len, before), np.int64, len(before)))
     prefix = arrays.prefix_hash(np.frombuffer(b"".join(before), np.uint8))
     age = np.lexsort((anchor, doc_id))
@@ -379,7 +404,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         functools.partial(_sorted_runs, parts=total // MERGED + 1), RUNS), "runs")
     merged = runs.filter("part >= 0").groupBy("part").applyInArrow(_repeated_windows, "doc_id long, start int, end int")
     settled = runs.filter("part = -1").select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-    same = Window.partitionBy("rest").orderBy("doc_id", "first")
+    same = Window.partitionBy("packed").orderBy("doc_id", "first")
     common = runs.filter("part = -2").withColumn("copy", F.row_number().over(same)).filter("copy > 1").select(
         "doc_id", "first", F.col("first") + LENGTH)
     spans = merged.union(settled).union(common).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
