sensor_state_intervals: shuffle state readings only, and only once

Symptom: the query wrote 436 MB of shuffle data and read 711 MB for 72 MB of stored messages.
Evidence: numbers travelled to the join that then dropped their sensors, and two uses of the same intervals shuffled and parsed the readings apart, because a NULL filter stood in only one of the plans.
Fix: numbers are left out before that join, and both uses now need the same rows, so Spark shuffles them once. Readings without a name, value or time are treated as before.
Effect: at 1 GB of input CPU 1153 -> 759 s, shuffle 4.68 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 741 -> 503 MB; at 6 GB of input CPU 5505 -> 3270 s, shuffle 30.12 -> 13.24 GB, spill 0.90 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 982 -> 805 MB; with hot keys, at 1 GB of input CPU 1227 -> 720 s, shuffle 4.68 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 741 -> 503 MB.

@@ -16,6 +16,7 @@ from millrace.functions.sensor_fields import is_java_double
 from millrace.operators.sensors import SENSOR_KEY
 
 HOUR = dt.timedelta(hours=1)
+_NO_TIME = -(1 << 63)  # the stretch of readings without a time, before all others
 
 
 def _micros(length: dt.timedelta) -> int:
@@ -24,9 +25,11 @@ def _micros(length: dt.timedelta) -> int:
 
 def state_readings(readings: DataFrame) -> DataFrame:
     """Readings with a value, of those sensors that never sent a number."""
-    told = readings.filter("Value <> ''")
-    numeric = told.groupBy(*SENSOR_KEY).agg(F.bool_or(is_java_double(F.col("Value"))).alias("numeric")).filter("numeric")
-    return told.join(numeric.select(*SENSOR_KEY), list(SENSOR_KEY), "left_anti")
+    is_number = is_java_double(F.col("Value"))
+    numeric = readings.filter(is_number).select(*SENSOR_KEY).distinct()
+    # A number is no state, so it needn't travel to the join that drops its sensor. A sensor with a NULL name equals none there.
+    unnamed = F.col("NS").isNull() | F.col("SensorID").isNull()
+    return readings.filter((F.col("Value") != "") & (~is_number | unnamed)).join(numeric, list(SENSOR_KEY), "left_anti")
 
 
 def state_intervals(readings: DataFrame, stretch: dt.timedelta = HOUR) -> DataFrame:
@@ -38,7 +41,9 @@ def state_intervals(readings: DataFrame, stretch: dt.timedelta = HOUR) -> DataFr
     interval goes on and how many came before.
     """
     part = [*SENSOR_KEY, "_stretch"]
-    placed = readings.withColumn("_stretch", F.floor(F.unix_micros("Timestamp") / F.lit(_micros(stretch))))
+    number = F.floor(F.unix_micros("Timestamp") / F.lit(_micros(stretch)))
+    # The pieces are read twice. Only without NULLs here do both plans shuffle the same rows, so that Spark does it once.
+    placed = readings.withColumn("_stretch", F.coalesce(number, F.lit(_NO_TIME)))
     order = Window.partitionBy(*part).orderBy("Timestamp", "topic", "partition", "offset")
     changed = placed.withColumn("_changed", F.when(F.lag("Value").over(order) == F.col("Value"), 0).otherwise(1))
     pieces = changed.withColumn("_piece", F.sum("_changed").over(order)).groupBy(*part, "_piece").agg(
@@ -56,7 +61,7 @@ def state_intervals(readings: DataFrame, stretch: dt.timedelta = HOUR) -> DataFr
     own = F.struct(position.alias("position"), "state", "readings", "start", F.lit(None).cast("timestamp").alias("end"))
     previous = F.struct((position - 1).alias("position"), F.lit(None).cast("string").alias("state"), F.lit(0).cast("long").alias("readings"),
                         F.lit(None).cast("timestamp").alias("start"), F.col("start").alias("end"))
-    told = pieces.join(lined_up, part).select(*SENSOR_KEY, F.inline(F.array(own, previous)))
+    told = pieces.join(lined_up, part).filter("start IS NOT NULL").select(*SENSOR_KEY, F.inline(F.array(own, previous)))
     return told.groupBy(*SENSOR_KEY, "position").agg(
         F.max("state").alias("state"), F.min("start").alias("start_time"), F.min("end").alias("end_time"),
         F.sum("readings").alias("readings")).filter("position > 0")

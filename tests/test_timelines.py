@@ -17,6 +17,7 @@ from millrace.streaming.runner import UNTIL_CAUGHT_UP
 from millrace.streaming.sensor_jobs import archive_readings
 from millrace.workspace import fresh_folder, list_children
 from tests.conftest import assert_same_rows, data_dir, spark_rows
+from tests.test_plans import plan_of
 
 READINGS = "topic string, partition int, offset long, NS string, SensorID string, Value string, Timestamp timestamp"
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -47,6 +48,36 @@ def test_sensors_that_ever_sent_a_number_have_no_states(spark):
     assert sorted((r.SensorID, r.Value) for r in left) == [("A", "x"), ("b", "true")]
 
 
+def test_numbers_are_left_out_before_the_join_that_drops_their_sensors(spark):
+    left = state_readings(spark.createDataFrame([("t", 0, 0, "n", "a", "RUN", START)], READINGS))
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert len(filters) == 2 and all("RLIKE" in line for line in filters)
+
+
+def test_intervals_shuffle_readings_once(spark):
+    readings = spark.createDataFrame([("t", 0, 0, "n", "a", "RUN", START)], READINGS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = plan_of(state_intervals(readings))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("ReusedExchange") == 1
+
+
+def test_states_of_readings_without_a_name_value_or_time(spark):
+    rows = [(None, "a", "1.5", START), (None, "a", "RUN", START), ("n", None, "2", START), ("n", "a", None, START),
+            ("n", "a", "RUN", None), ("n", "a", "RUN", START), ("n", "a", "STOP", START)]
+    left = state_readings(spark.createDataFrame([("t", 0, i, *row) for i, row in enumerate(rows)], READINGS))
+    assert sorted(r.offset for r in left.collect()) == [0, 1, 2, 4, 5, 6]
+    zero = START.replace(tzinfo=None)
+    assert sorted(map(tuple, state_intervals(left).collect())) == [("n", "a", 1, "RUN", zero, zero, 1), ("n", "a", 2, "STOP", zero, None, 1)]
+
+
 def test_silences_at_the_limit_and_to_the_end(spark):
     limit = dt.timedelta(seconds=10)
     sent = {"steady": [0, 10, 20, 30], "gap": [5, 16, 29], "stopped": [1, 2, 3], "twice": [0, 0, 25, 25]}
