sensor_reading_archive: no separate pass for the days of a first addition

Symptom: the query went over a batch of parsed readings three times: for its days, for the bounds of the ranges and for the merge.
Evidence: the days only serve to find what the archive already holds of them, and a new archive holds nothing.
Fix: days are looked up only when something is stored. Later additions work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 1590 s, shuffle 4.53 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 4.81 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 8463 -> 8187 s, shuffle 27.04 -> 23.46 GB, spill 0.00 -> 0.00 GB, read 48.07 -> 25.99 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1291 -> 1650 s, shuffle 4.53 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 4.81 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -63,15 +63,16 @@ class ReadingArchive:
             F.floor(F.unix_micros("Timestamp") / F.lit(86_400_000_000)).cast("int")))
         readings = readings.persist()
         try:
-            days = [str(row.event_day) for row in readings.select("event_day").distinct().collect()]
-            if not days:
-                return
             message = F.struct("broker_time", "topic", "partition", "offset")
             rows = readings.select("event_day", "line", *_READING, message.alias("first"), F.lit(1).cast("long").alias("sends"))
             known = self._days(before=step)
-            before = self._stored([known[day] for day in days if day in known])
-            if before is not None:
-                rows = rows.unionByName(before)
+            if known:  # the first addition has nothing to merge with, so it needn't look for its days
+                days = [str(row.event_day) for row in readings.select("event_day").distinct().collect()]
+                if not days:
+                    return
+                before = self._stored([known[day] for day in days if day in known])
+                if before is not None:
+                    rows = rows.unionByName(before)
             merge_readings(rows).write.mode("overwrite").partitionBy("event_day").parquet(f"{self.root}/step={step:08d}")
         finally:
             readings.unpersist()

@@ -113,3 +113,18 @@ def test_an_addition_stores_only_the_days_it_touches(spark):
         archive.add(spark.createDataFrame([("t", 0, 9, "n", "s", "1", after(86_400), after(-5), "line1")], kinds), 1)
     assert [n for n in list_children(spark, f"{root}/step=00000001") if "=" in n] == ["event_day=2026-03-03"]
     assert sorted((r.offset, r.sends) for r in archive.read().collect()) == [(0, 1), (3, 1), (9, 3)]
+
+
+def test_the_first_addition_needs_no_pass_for_its_days(spark, monkeypatch):
+    archive = ReadingArchive(spark, fresh_folder(spark, "archive"))
+    kinds = READINGS + ", broker_time timestamp, line string"
+    readings = spark.createDataFrame([("t", 0, 1, "n", "s", "1", START, START, "line")], kinds)
+    collected, collect = [], type(readings).collect
+    monkeypatch.setattr(type(readings), "collect", lambda df: collected.append(df.columns) or collect(df))
+    archive.add(readings.limit(0), 0)
+    archive.add(readings, 1)
+    assert collected == []
+    archive.add(readings, 2)
+    archive.add(readings.limit(0), 3)
+    assert collected == [["event_day"]] * 2
+    assert [(r.offset, r.sends) for r in archive.read().collect()] == [(1, 2)]
