sensor_reading_archive: merge readings by ranges of lines

Symptom: merging a batch of readings shuffled 303 MB for 72 MB of stored messages.
Evidence: each row carried a hash of its line for the ranges. Hashes hardly compress, and they scattered the readings of a sensor over all files.
Fix: the ranges are taken over the lines themselves, and one aggregate keeps the first message with its reading instead of five.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 1590 s, shuffle 4.53 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 4.81 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 8463 -> 8187 s, shuffle 27.04 -> 23.46 GB, spill 0.00 -> 0.00 GB, read 48.07 -> 25.99 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1291 -> 1650 s, shuffle 4.53 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 4.81 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -24,11 +24,12 @@ def merge_readings(rows: DataFrame) -> DataFrame:
     """One row for equal lines of a day, with their first message and the number of all.
 
     Ranges put a day into few files and still spread a large one over many tasks. Equal lines share a
-    range, so they are merged there without another shuffle.
+    range, so they are merged there without another shuffle. Lines start with their sensor, so its readings
+    lie together, which makes files smaller.
     """
-    dealt = rows.withColumn("_spread", F.xxhash64("line")).repartitionByRange("event_day", "_spread")
-    return dealt.groupBy("event_day", "_spread", "line").agg(
-        *(F.first(c).alias(c) for c in _READING), F.min("first").alias("first"), F.sum("sends").alias("sends")).drop("_spread")
+    merged = rows.repartitionByRange("event_day", "line").groupBy("event_day", "line").agg(
+        F.min(F.struct("first", *_READING)).alias("kept"), F.sum("sends").alias("sends"))
+    return merged.select("event_day", "line", *(f"kept.{c}" for c in (*_READING, "first")), "sends")
 
 
 class ReadingArchive:

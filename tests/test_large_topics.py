@@ -56,3 +56,15 @@ def test_readings_are_merged_with_one_shuffle(spark):
     merged = merge_readings(rows)
     assert plan_of(merged).count("Exchange ") == 1
     assert [(r.first.offset, r.sends) for r in merged.collect()] == [(1, 2)]
+
+
+def test_merged_readings_lie_in_the_order_of_their_lines(spark):
+    now = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    lines = [f"n;s{i % 7};{i % 50};" for i in range(700)]
+    rows = spark.createDataFrame(
+        [(now.date(), line, "n", line[2:4], None, now, (now, "t", 0, i), 1) for i, line in enumerate(lines)],
+        "event_day date, line string, NS string, SensorID string, Value string, Timestamp timestamp, "
+        "first struct<broker_time: timestamp, topic: string, partition: int, offset: long>, sends long")
+    found = merge_readings(rows).collect()
+    assert [r.line for r in found] == sorted(set(lines))
+    assert all((r.SensorID, r.Value, r.first.offset, r.sends) == (r.line[2:4], None, lines.index(r.line), lines.count(r.line)) for r in found)
